@@ -16,7 +16,7 @@ from cardwatch.functions import columns as fn
 from cardwatch.operators import current, features, metrics, reports, rules, split, triage
 from cardwatch.plans import monitoring
 from cardwatch.plans.scoring import ProductionData, split_rows
-from cardwatch.sources import tables
+from cardwatch.sources import csv_lines, tables
 
 CFG = FraudConfig()
 
@@ -402,3 +402,15 @@ def sql_hourly(spark: SparkSession, base_dir: str) -> DataFrame:
 def sql_amount_by_status(spark: SparkSession, base_dir: str) -> DataFrame:
     """Monitoring SQL: amount by alert status."""
     return _sql(spark, base_dir, "Amount by alert status")
+
+
+# ------------------------------------------------------------------ CSV exports
+
+def csv_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Typed rows of the valid lines of the raw CSV exports."""
+    return csv_lines.csv_ingest(tables.txn_csv_lines(spark, base_dir))
+
+
+def csv_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Invalid CSV export lines with a reason."""
+    return csv_lines.csv_quarantine(tables.txn_csv_lines(spark, base_dir))
