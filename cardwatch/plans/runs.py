@@ -20,7 +20,7 @@ from cardwatch import config as C
 from cardwatch.config import FraudConfig
 from cardwatch.functions import columns as fn
 from cardwatch.operators import current, features, metrics, model, reports, rules, split, triage
-from cardwatch.plans import monitoring
+from cardwatch.plans import incremental, monitoring
 from cardwatch.plans.scoring import ProductionData, split_rows
 from cardwatch.session import new_run_dir, shared_dir
 from cardwatch.sources import exports, tables
@@ -414,3 +414,12 @@ def dashboard_feed(spark: SparkSession, base_dir: str) -> DataFrame:
         back[name] = exports.read_csv(spark, path, schema)
         back[name].count()
     return back["threshold_validation"]
+
+
+# ------------------------------------------------------------------ incremental load
+
+def incremental_txn_load(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Load the feed batch by batch (a day of hourly batches per commit); the final target table."""
+    root = new_run_dir(spark, "txn-load")
+    table = incremental.load_feed(spark, tables.card_txns(spark, base_dir), root, batches_per_commit=24)
+    return table.target()
