@@ -428,3 +428,7 @@ SELECT alert_flag, CAST(count(*) AS BIGINT) AS transactions, round(avg(Amount),
        round(avg(fraud_probability), 6) AS avg_probability,
        {half_up('sum(actual_fraud)', 'count(*)')} AS fraud_rate
 FROM scored GROUP BY alert_flag"""
+
+CURRENT_ALERTS_SQL = SCORED_BASE + """
+SELECT txn_id, fraud_probability, risk_band, alert_reason, review_priority, recommended_action
+FROM scored WHERE alert_flag = 1"""
