@@ -6,15 +6,16 @@ and NULL when m = 0.
 
 ``exact_quantiles`` never holds a column in one buffer (Spark's exact
 ``percentile`` keeps every distinct value of a column in one task, which does
-not survive billions of rows). It works in three scans of the input:
+not survive billions of rows). It works in two scans of the input:
 
 1. one aggregate: the non-NULL count of each column and, from a bounded
    ``percentile_approx`` sketch, a value bracket [lo, hi] around each level;
-2. one aggregate: the exact number of values below each bracket, which
-   verifies that the bracket holds the two ranks needed (else it is widened);
-3. the values inside the brackets only (a 6/accuracy share of the rows) are
-   counted per distinct value and ranked by a window partitioned by
-   (column, level), which yields x_floor(h) and x_ceil(h).
+2. the values inside the brackets only (a 6/accuracy share of the rows) are
+   counted per distinct value, together with one group counting the values
+   below the bracket, and ranked by a window partitioned by (column, level):
+   the running counts are absolute ranks, which yield x_floor(h) and
+   x_ceil(h). A bracket that misses either rank (the sketch's guarantee
+   makes this rare) is widened to the whole column and ranked again.
 
 Only fitted numbers (two per column and level) reach the driver.
 
@@ -57,7 +58,7 @@ def exact_quantiles(
     names = list(dict.fromkeys(n for n, _ in specs))
     values = df.select(*[columns[n].cast("double").alias(f"c{i}") for i, n in enumerate(names)])
     idx = {n: i for i, n in enumerate(names)}
-    # The three passes read only these narrow columns: keep them for the fit
+    # The passes read only these narrow columns: keep them for the fit
     # (a lost block is recomputed from lineage) and release them afterwards.
     values = values.persist(StorageLevel.MEMORY_AND_DISK)
     try:
@@ -74,8 +75,8 @@ def _exact(values: DataFrame, specs: list[Spec], idx: dict[str, int]) -> dict[Sp
         aggs.append(F.percentile_approx(f"c{idx[n]}", band, SKETCH_ACCURACY).alias(f"b{j}"))
     first = values.agg(*aggs).collect()[0]
 
-    targets: dict[int, tuple[int, int, float, float | None, float | None]] = {}
     result: dict[Spec, float | None] = {}
+    pending: dict[int, tuple[int, int, float, float | None, float | None]] = {}
     for j, (n, q) in enumerate(specs):
         m = first[f"m{idx[n]}"]
         if not m:
@@ -83,68 +84,70 @@ def _exact(values: DataFrame, specs: list[Spec], idx: dict[str, int]) -> dict[Sp
             continue
         h = (m - 1) * q
         lo, hi = first[f"b{j}"]
-        targets[j] = (math.floor(h), math.ceil(h), h, lo, hi)
+        pending[j] = (math.floor(h), math.ceil(h), h, lo, hi)
 
-    # Pass 2: verify each bracket holds both ranks; widen the ones that do not
-    # (an unbounded bracket always holds them, so two rounds suffice).
-    pending, targets = targets, {}
+    # Pass 2: rank the values inside each bracket, after one group holding the
+    # count of values below it; a bracket that misses a needed rank is widened
+    # to the whole column and ranked again (an unbounded bracket cannot miss).
     for _attempt in range(2):
         if not pending:
             break
-        checks = []
-        for j, (_, _, _, lo, hi) in pending.items():
-            c = F.col(f"c{idx[specs[j][0]]}")
-            below = F.lit(0) if lo is None else F.count_if(c < F.lit(lo))
-            upto = F.count(c) if hi is None else F.count_if(c <= F.lit(hi))
-            checks += [below.alias(f"lo{j}"), upto.alias(f"hi{j}")]
-        row = values.agg(*checks).collect()[0]
-        widened = {}
-        for j, (r_lo, r_hi, h, lo, hi) in pending.items():
-            below, upto = row[f"lo{j}"], row[f"hi{j}"]
-            if below <= r_lo and upto > r_hi:
-                targets[j] = (r_lo - below, r_hi - below, h, lo, hi)
+        found = _rank_in_brackets(values, specs, idx, pending)
+        missed = {}
+        for j, (r_lo, r_hi, h, _, _) in pending.items():
+            got = found.get(j, {})
+            if "lo" in got and "hi" in got:
+                result[specs[j]] = _interpolate(got["lo"], got["hi"], h)
             else:
-                widened[j] = (r_lo, r_hi, h, None, None)
-        pending = widened
+                missed[j] = (r_lo, r_hi, h, None, None)
+        pending = missed
     if pending:
-        raise RuntimeError("quantile bracket verification did not converge")
-
-    if targets:
-        # Pass 3: rank the distinct values inside each bracket.
-        picks = []
-        for j, (_, _, _, lo, hi) in targets.items():
-            c = F.col(f"c{idx[specs[j][0]]}")
-            cond = c.isNotNull()
-            if lo is not None:
-                cond = cond & (c >= F.lit(lo))
-            if hi is not None:
-                cond = cond & (c <= F.lit(hi))
-            picks.append(F.when(cond, F.struct(F.lit(j).alias("k"), c.alias("x"))))
-        inside = (
-            values.select(F.explode(F.array(*picks)).alias("e"))
-            .where(F.col("e").isNotNull())
-            .select("e.k", "e.x")
-            .groupBy("k", "x").agg(F.count(F.lit(1)).alias("n"))
-        )
-        w = Window.partitionBy("k").orderBy("x").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        ranked = inside.withColumn("upto", F.sum("n").over(w)).withColumn("start", F.col("upto") - F.col("n"))
-        want = F.create_map(*[x for j, t in targets.items() for x in (F.lit(j), F.array(F.lit(t[0]), F.lit(t[1])))])
-        sel = ranked.withColumn("want", want[F.col("k")])
-        hit_lo = (F.col("start") <= F.col("want")[0]) & (F.col("want")[0] < F.col("upto"))
-        hit_hi = (F.col("start") <= F.col("want")[1]) & (F.col("want")[1] < F.col("upto"))
-        rows = sel.where(hit_lo | hit_hi).select("k", "x", hit_lo.alias("is_lo"), hit_hi.alias("is_hi")).collect()
-        found: dict[int, dict[str, float]] = {}
-        for r in rows:
-            slot = found.setdefault(r["k"], {})
-            if r["is_lo"]:
-                slot["lo"] = r["x"]
-            if r["is_hi"]:
-                slot["hi"] = r["x"]
-        for j, (_, _, h, _, _) in targets.items():
-            result[specs[j]] = _interpolate(found[j]["lo"], found[j]["hi"], h)
+        raise RuntimeError("quantile bracket search did not converge")
     return {s: result[s] for s in specs}
 
 
+def _rank_in_brackets(values: DataFrame, specs: list[Spec], idx: dict[str, int],
+                      targets: dict[int, tuple]) -> dict[int, dict[str, float]]:
+    """For each target, the values at its two absolute ranks, when they lie in its bracket."""
+    picks = []
+    for j, (_, _, _, lo, hi) in targets.items():
+        c = F.col(f"c{idx[specs[j][0]]}")
+        inside = c.isNotNull()
+        if lo is not None:
+            inside = inside & (c >= F.lit(lo))
+        if hi is not None:
+            inside = inside & (c <= F.lit(hi))
+        item = F.when(inside, F.struct(F.lit(j).alias("k"), F.lit(False).alias("below"), c.alias("x")))
+        if lo is not None:
+            below = F.struct(F.lit(j).alias("k"), F.lit(True).alias("below"),
+                             F.lit(None).cast("double").alias("x"))
+            item = F.when(c < F.lit(lo), below).otherwise(item)
+        picks.append(item)
+    counted = (
+        values.select(F.explode(F.array(*picks)).alias("e"))
+        .where(F.col("e").isNotNull())
+        .select("e.k", "e.below", "e.x")
+        .groupBy("k", "below", "x").agg(F.count(F.lit(1)).alias("n"))
+    )
+    # The below-bracket group sorts first, so running sums are absolute ranks.
+    w = Window.partitionBy("k").orderBy(F.col("below").desc(), F.col("x").asc()) \
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ranked = counted.withColumn("upto", F.sum("n").over(w)).withColumn("start", F.col("upto") - F.col("n"))
+    want = F.create_map(*[x for j, t in targets.items() for x in (F.lit(j), F.array(F.lit(t[0]), F.lit(t[1])))])
+    sel = ranked.where(~F.col("below")).withColumn("want", want[F.col("k")])
+    hit_lo = (F.col("start") <= F.col("want")[0]) & (F.col("want")[0] < F.col("upto"))
+    hit_hi = (F.col("start") <= F.col("want")[1]) & (F.col("want")[1] < F.col("upto"))
+    rows = sel.where(hit_lo | hit_hi).select("k", "x", hit_lo.alias("is_lo"), hit_hi.alias("is_hi")).collect()
+    found: dict[int, dict[str, float]] = {}
+    for r in rows:
+        slot = found.setdefault(r["k"], {})
+        if r["is_lo"]:
+            slot["lo"] = r["x"]
+        if r["is_hi"]:
+            slot["hi"] = r["x"]
+    return found
+
+
 def approx_quantiles(
     df: DataFrame,
     columns: Mapping[str, Column],
