@@ -143,12 +143,17 @@ def classification_report(confusion: DataFrame, digits: int = 4) -> DataFrame:
         return F.round(c, digits)
 
     null = F.lit(None).cast("double")
+
+    def item(label, prec, rec, f, support):
+        return F.struct(F.lit(label).alias("label"), prec.alias("precision"), rec.alias("recall"),
+                        f.alias("f1"), support.cast("long").alias("support"))
+
     items = F.array(
-        F.struct(F.lit("0").alias("label"), r(p0).alias("precision"), r(r0).alias("recall"), r(f0).alias("f1"), s0.alias("support")),
-        F.struct(F.lit("1"), r(p1), r(r1), r(f1), s1),
-        F.struct(F.lit("accuracy"), null, null, r(acc), rows),
-        F.struct(F.lit("macro avg"), r((p0 + p1) / 2), r((r0 + r1) / 2), r((f0 + f1) / 2), rows),
-        F.struct(F.lit("weighted avg"), r(wmean(p0, p1)), r(wmean(r0, r1)), r(wmean(f0, f1)), rows),
+        item("0", r(p0), r(r0), r(f0), s0),
+        item("1", r(p1), r(r1), r(f1), s1),
+        item("accuracy", null, null, r(acc), rows),
+        item("macro avg", r((p0 + p1) / 2), r((r0 + r1) / 2), r((f0 + f1) / 2), rows),
+        item("weighted avg", r(wmean(p0, p1)), r(wmean(r0, r1)), r(wmean(f0, f1)), rows),
     )
     return wide.select(F.inline(items))
 

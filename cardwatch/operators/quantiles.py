@@ -69,21 +69,26 @@ def exact_quantiles(
 
 def _exact(values: DataFrame, specs: list[Spec], idx: dict[str, int]) -> dict[Spec, float | None]:
     # Pass 1: counts and sketch brackets.
+    # One sketch per column, queried at both edges of every level's bracket.
+    edges: dict[str, list[float]] = {}
+    for n, q in specs:
+        edges.setdefault(n, []).extend([max(0.0, q - BRACKET_WIDTH), min(1.0, q + BRACKET_WIDTH)])
     aggs = [F.count(f"c{i}").alias(f"m{i}") for i in range(len(idx))]
-    for j, (n, q) in enumerate(specs):
-        band = [max(0.0, q - BRACKET_WIDTH), min(1.0, q + BRACKET_WIDTH)]
-        aggs.append(F.percentile_approx(f"c{idx[n]}", band, SKETCH_ACCURACY).alias(f"b{j}"))
+    aggs += [F.percentile_approx(f"c{idx[n]}", e, SKETCH_ACCURACY).alias(f"b{idx[n]}") for n, e in edges.items()]
     first = values.agg(*aggs).collect()[0]
 
     result: dict[Spec, float | None] = {}
     pending: dict[int, tuple[int, int, float, float | None, float | None]] = {}
+    seen: dict[str, int] = {}
     for j, (n, q) in enumerate(specs):
+        k = seen.get(n, 0)
+        seen[n] = k + 1
         m = first[f"m{idx[n]}"]
         if not m:
             result[(n, q)] = None
             continue
         h = (m - 1) * q
-        lo, hi = first[f"b{j}"]
+        lo, hi = first[f"b{idx[n]}"][2 * k], first[f"b{idx[n]}"][2 * k + 1]
         pending[j] = (math.floor(h), math.ceil(h), h, lo, hi)
 
     # Pass 2: rank the values inside each bracket, after one group holding the
