@@ -165,7 +165,12 @@ def _fit(train_rows: DataFrame, cfg: FraudConfig, approximate: bool) -> FraudMod
     rf = RandomForestClassifier(
         featuresCol="features", labelCol="Class", weightCol="_w", numTrees=cfg.num_trees,
         maxDepth=cfg.max_depth, minInstancesPerNode=cfg.min_rows_per_leaf,
-        featureSubsetStrategy="sqrt", maxBins=cfg.max_bins, seed=cfg.seed, maxMemoryInMB=512,
+        featureSubsetStrategy="sqrt", maxBins=cfg.max_bins, seed=cfg.seed,
+        # Keep each row's node ids between levels instead of re-walking every
+        # tree, and give each pass room for more nodes: fewer, cheaper passes
+        # over the training rows. The id cache is checkpointed every 10 levels
+        # when the session has a checkpoint folder, which bounds its lineage.
+        cacheNodeIds=True, maxMemoryInMB=1024, checkpointInterval=10,
     )
     try:
         shell.forest = rf.fit(inputs)
