@@ -290,12 +290,16 @@ def run_comparison(spark: SparkSession, base_dir: str) -> DataFrame:
     """Production against challenger on the valid transactions both scored."""
     d = _data(spark, base_dir)
     runs = [CFG.production_run, CFG.challenger_run]
-    cur = current.current_scores(d.scores_log.where(F.col("model_run").isin(*runs))) \
-        .where(F.col("fraud_probability").isNotNull())
-    both = cur.groupBy("txn_id").agg(F.count_distinct("model_run").alias("_runs")) \
-        .where(F.col("_runs") == len(runs)).select("txn_id")
-    rows = cur.join(both, "txn_id").join(d.valid.select("txn_id", "Class"), "txn_id") \
-        .withColumnRenamed("Class", "actual_fraud")
+    cur = current.current_scores(d.scores_log.where(F.col("model_run").isin(*runs)))
+    # One row per transaction with both runs' current scores side by side.
+    both = cur.groupBy("txn_id").agg(*[
+        F.max(F.when(F.col("model_run") == r, F.col("fraud_probability"))).alias(f"_p{i}")
+        for i, r in enumerate(runs)])
+    both = both.where(F.col("_p0").isNotNull() & F.col("_p1").isNotNull())
+    common = both.join(d.valid.select("txn_id", F.col("Class").alias("actual_fraud")), "txn_id")
+    rows = common.select("txn_id", "actual_fraud", F.inline(F.array(*[
+        F.struct(F.lit(r).alias("model_run"), F.col(f"_p{i}").alias("fraud_probability"))
+        for i, r in enumerate(runs)])))
     p, y = F.col("fraud_probability"), F.col("actual_fraud")
     counts = rows.groupBy("model_run").agg(
         F.count(F.lit(1)).alias("transactions"),

@@ -432,3 +432,78 @@ FROM scored GROUP BY alert_flag"""
 CURRENT_ALERTS_SQL = SCORED_BASE + """
 SELECT txn_id, fraud_probability, risk_band, alert_reason, review_priority, recommended_action
 FROM scored WHERE alert_flag = 1"""
+
+_FEATURE_EXPRS = (
+    [("Time", "Time")] + [(s, f"v[{j}]") for j, s in enumerate(SIGNALS, start=1)]
+    + [(c, c) for c in ("Amount", "log_amount", "is_high_amount", "is_very_high_amount",
+                        "is_micro_amount", "hour_proxy", "is_night_proxy")]
+    + [(f"{s}_extreme", f"v_extreme[{j}]") for j, s in enumerate(SIGNALS, start=1)]
+    + [("extreme_v_count", "extreme_v_count"), ("pca_anomaly_score", "pca_anomaly_score")]
+)
+
+_MEDIANS = "medians AS (" + " UNION ALL ".join(
+    f"SELECT {k} AS k, '{n}' AS feature, quantile_cont(CAST({e} AS DOUBLE), 0.5) AS median, "
+    f"CAST(count(*) FILTER (WHERE {e} IS NULL) AS BIGINT) AS nulls_filled FROM feat"
+    for k, (n, e) in enumerate(_FEATURE_EXPRS)) + ")"
+
+MEDIAN_IMPUTE_SQL = with_ctes(LATEST_TXNS, VALID, CUTOFFS, FEATURES, _MEDIANS) + \
+    "SELECT feature, median, nulls_filled FROM medians"
+
+STANDARD_SCALE_SQL = with_ctes(LATEST_TXNS, VALID, CUTOFFS, FEATURES, _MEDIANS) + ", stats AS (" + \
+    " UNION ALL ".join(
+        f"SELECT '{n}' AS feature, avg(coalesce(CAST({e} AS DOUBLE), m.median)) AS mean, "
+        f"stddev_pop(coalesce(CAST({e} AS DOUBLE), m.median)) AS std "
+        f"FROM feat CROSS JOIN (SELECT median FROM medians WHERE k = {k}) m"
+        for k, (n, e) in enumerate(_FEATURE_EXPRS)) + """)
+SELECT feature, mean, std, CASE WHEN std = 0 THEN 1.0 ELSE std END AS divisor FROM stats"""
+
+CLASS_WEIGHTS_SQL = with_ctes(LATEST_TXNS, VALID) + """
+SELECT Class, CAST(count(*) AS BIGINT) AS transactions,
+       (SELECT count(*) FROM valid) / (2.0 * count(*)) AS weight
+FROM valid GROUP BY Class"""
+
+RUN_COMPARISON_SQL = with_ctes(LATEST_TXNS, VALID, CURRENT_SCORES) + """,
+paired AS (
+  SELECT txn_id,
+         max(fraud_probability) FILTER (WHERE model_run = 'rf400_d10_v3') AS p3,
+         max(fraud_probability) FILTER (WHERE model_run = 'rf400_d10_v4') AS p4
+  FROM cur_scores GROUP BY txn_id
+),
+pairs AS (
+  SELECT 'rf400_d10_v3' AS model_run, b.p3 AS fraud_probability, v.Class AS actual_fraud
+  FROM paired b JOIN valid v USING (txn_id) WHERE b.p3 IS NOT NULL AND b.p4 IS NOT NULL
+  UNION ALL
+  SELECT 'rf400_d10_v4', b.p4, v.Class
+  FROM paired b JOIN valid v USING (txn_id) WHERE b.p3 IS NOT NULL AND b.p4 IS NOT NULL
+),
+ranked AS (
+  SELECT model_run, fraud_probability AS s,
+         count(*) FILTER (WHERE actual_fraud = 1) AS pos,
+         count(*) FILTER (WHERE actual_fraud <> 1) AS neg
+  FROM pairs GROUP BY model_run, fraud_probability
+),
+cum AS (
+  SELECT model_run, s, pos, neg,
+         sum(pos) OVER (PARTITION BY model_run ORDER BY s DESC ROWS UNBOUNDED PRECEDING) AS tp,
+         sum(neg) OVER (PARTITION BY model_run ORDER BY s DESC ROWS UNBOUNDED PRECEDING) AS fp,
+         sum(pos) OVER (PARTITION BY model_run) AS P, sum(neg) OVER (PARTITION BY model_run) AS N
+  FROM ranked
+),
+aucs AS (
+  SELECT model_run,
+         CASE WHEN max(P) > 0 AND max(N) > 0
+              THEN sum(CAST(neg AS DOUBLE) * (2.0 * tp - pos)) / (2.0 * max(P) * max(N)) END AS roc_auc,
+         CASE WHEN max(P) > 0 THEN sum(CAST(pos AS DOUBLE) * tp / (tp + fp)) / max(P) END AS average_precision
+  FROM cum GROUP BY model_run
+),
+counts AS (
+  SELECT model_run, CAST(count(*) AS BIGINT) AS transactions,
+         CAST(count(*) FILTER (WHERE actual_fraud = 1) AS BIGINT) AS frauds,
+         CAST(count(*) FILTER (WHERE fraud_probability >= 0.5) AS BIGINT) AS alerts,
+         CAST(count(*) FILTER (WHERE fraud_probability >= 0.5 AND actual_fraud = 1) AS BIGINT) AS frauds_caught
+  FROM pairs GROUP BY model_run
+)
+SELECT c.model_run, c.transactions, c.frauds, a.roc_auc, a.average_precision, c.alerts, c.frauds_caught,
+       """ + half_up("c.frauds_caught", "c.alerts") + """ AS precision,
+       """ + half_up("c.frauds_caught", "c.frauds") + """ AS recall
+FROM counts c JOIN aucs a USING (model_run)"""
