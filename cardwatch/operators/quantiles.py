@@ -17,6 +17,12 @@ not survive billions of rows). It works in two scans of the input:
    x_ceil(h). A bracket that misses either rank (the sketch's guarantee
    makes this rare) is widened to the whole column and ranked again.
 
+On very large inputs a bracket of 6/accuracy of the rows is still large, so
+brackets expected to exceed ``MAX_BRACKET_ROWS`` values are first narrowed by
+one more scan each: counts below and inside the bracket plus a sketch of the
+inside values, read at a fine grid, give a sub-bracket a few hundred times
+smaller.
+
 Only fitted numbers (two per column and level) reach the driver.
 
 ``approx_quantiles`` is the bounded-memory variant: the sketch answer alone,
@@ -35,6 +41,10 @@ from pyspark.sql import functions as F
 
 SKETCH_ACCURACY = 10000
 BRACKET_WIDTH = 3.0 / SKETCH_ACCURACY
+# Brackets expected to hold more values than this are narrowed first.
+MAX_BRACKET_ROWS = 2_000_000
+MAX_REFINEMENTS = 3
+REFINE_GRID = [i / 1000 for i in range(1001)]
 APPROX_ACCURACY = 20000
 # Below this many values the approximate answer is computed exactly: the
 # sketch's rank error m / accuracy is then too coarse for a +-0.001 level band.
@@ -51,9 +61,14 @@ def _interpolate(x_lo: float, x_hi: float, h: float) -> float:
 
 
 def exact_quantiles(
-    df: DataFrame, columns: Mapping[str, Column], specs: Sequence[Spec]
+    df: DataFrame, columns: Mapping[str, Column], specs: Sequence[Spec],
+    max_bracket_rows: int = MAX_BRACKET_ROWS,
 ) -> dict[Spec, float | None]:
-    """Exact interpolated quantiles for every (column name, level) in ``specs``."""
+    """Exact interpolated quantiles for every (column name, level) in ``specs``.
+
+    Brackets expected to hold more than ``max_bracket_rows`` values are
+    narrowed by further sketch passes before the ranked pass.
+    """
     specs = list(dict.fromkeys(specs))
     names = list(dict.fromkeys(n for n, _ in specs))
     values = df.select(*[columns[n].cast("double").alias(f"c{i}") for i, n in enumerate(names)])
@@ -62,12 +77,13 @@ def exact_quantiles(
     # (a lost block is recomputed from lineage) and release them afterwards.
     values = values.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        return _exact(values, specs, idx)
+        return _exact(values, specs, idx, max_bracket_rows)
     finally:
         values.unpersist()
 
 
-def _exact(values: DataFrame, specs: list[Spec], idx: dict[str, int]) -> dict[Spec, float | None]:
+def _exact(values: DataFrame, specs: list[Spec], idx: dict[str, int],
+           max_bracket_rows: int) -> dict[Spec, float | None]:
     # Pass 1: counts and sketch brackets.
     # One sketch per column, queried at both edges of every level's bracket.
     edges: dict[str, list[float]] = {}
@@ -79,6 +95,7 @@ def _exact(values: DataFrame, specs: list[Spec], idx: dict[str, int]) -> dict[Sp
 
     result: dict[Spec, float | None] = {}
     pending: dict[int, tuple[int, int, float, float | None, float | None]] = {}
+    size: dict[int, float] = {}
     seen: dict[str, int] = {}
     for j, (n, q) in enumerate(specs):
         k = seen.get(n, 0)
@@ -90,6 +107,16 @@ def _exact(values: DataFrame, specs: list[Spec], idx: dict[str, int]) -> dict[Sp
         h = (m - 1) * q
         lo, hi = first[f"b{idx[n]}"][2 * k], first[f"b{idx[n]}"][2 * k + 1]
         pending[j] = (math.floor(h), math.ceil(h), h, lo, hi)
+        size[j] = m * 2 * (BRACKET_WIDTH + 1.0 / SKETCH_ACCURACY)
+
+    # Narrow brackets that would still hold too many values (very large inputs).
+    for _round in range(MAX_REFINEMENTS):
+        wide = {j: t for j, t in pending.items() if size[j] > max_bracket_rows and t[3] is not None}
+        if not wide:
+            break
+        for j, (t, est) in _refine(values, specs, idx, wide).items():
+            pending[j] = t
+            size[j] = est
 
     # Pass 2: rank the values inside each bracket, after one group holding the
     # count of values below it; a bracket that misses a needed rank is widened
@@ -111,6 +138,40 @@ def _exact(values: DataFrame, specs: list[Spec], idx: dict[str, int]) -> dict[Sp
     return {s: result[s] for s in specs}
 
 
+def _refine(values: DataFrame, specs: list[Spec], idx: dict[str, int], wide: dict[int, tuple]
+            ) -> dict[int, tuple[tuple, float]]:
+    """One pass: counts below and inside each bracket and a sketch of the values inside it.
+
+    The inside sketch, read at a fine grid of levels, gives a sub-bracket
+    around the target ranks; its expected size shrinks by a factor of several
+    hundred. A bracket that turns out to miss its ranks is widened to the
+    whole column (the ranked pass then still finds them exactly).
+    """
+    aggs = []
+    for j, (_, _, _, lo, hi) in wide.items():
+        c = F.col(f"c{idx[specs[j][0]]}")
+        inside = (c >= F.lit(lo)) & (c <= F.lit(hi))
+        aggs += [F.count_if(c < F.lit(lo)).alias(f"below{j}"), F.count_if(inside).alias(f"in{j}"),
+                 F.percentile_approx(F.when(inside, c), REFINE_GRID, SKETCH_ACCURACY).alias(f"g{j}")]
+    row = values.agg(*aggs).collect()[0]
+    out = {}
+    steps = len(REFINE_GRID) - 1
+    for j, (r_lo, r_hi, h, lo, hi) in wide.items():
+        below, inside, grid = row[f"below{j}"], row[f"in{j}"], row[f"g{j}"]
+        t_lo, t_hi = r_lo - below, r_hi - below
+        if t_lo < 0 or t_hi >= inside or not grid:
+            out[j] = ((r_lo, r_hi, h, None, None), float("inf"))
+            continue
+        slack = 2.0 / SKETCH_ACCURACY
+        q_lo = max(0.0, t_lo / max(inside - 1, 1) - slack)
+        q_hi = min(1.0, t_hi / max(inside - 1, 1) + slack)
+        i_lo = max(0, math.floor(q_lo * steps))
+        i_hi = min(steps, math.ceil(q_hi * steps))
+        est = inside * ((i_hi - i_lo) / steps + 2 * slack)
+        out[j] = ((r_lo, r_hi, h, grid[i_lo], grid[i_hi]), est)
+    return out
+
+
 def _rank_in_brackets(values: DataFrame, specs: list[Spec], idx: dict[str, int],
                       targets: dict[int, tuple]) -> dict[int, dict[str, float]]:
     """For each target, the values at its two absolute ranks, when they lie in its bracket."""

@@ -89,3 +89,14 @@ def test_approx_quantiles_stay_within_a_thousandth_of_the_level(spark):
         got = approx_quantiles(df, {"x": F.col("x")}, [("x", q) for q in levels])
         for q in levels:
             assert _brute(xs, q - 0.001) <= got[("x", q)] <= _brute(xs, q + 0.001), (n, q)
+
+
+def test_bracket_refinement_keeps_quantiles_exact(spark):
+    rng = random.Random(5)
+    xs = [rng.choice([0.0, 9.99, rng.gauss(50, 20)]) for _ in range(40_000)]
+    df = spark.createDataFrame([(x,) for x in xs], "x double")
+    specs = [("x", q) for q in (0.05, 0.5, 0.95, 0.99)]
+    # A tiny bracket limit forces the narrowing passes.
+    got = exact_quantiles(df, {"x": F.col("x")}, specs, max_bracket_rows=5)
+    for c, q in specs:
+        assert math.isclose(got[(c, q)], _brute(xs, q), rel_tol=1e-12, abs_tol=1e-12), q
