@@ -288,15 +288,8 @@ def approx_roc_auc(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def run_comparison(spark: SparkSession, base_dir: str) -> DataFrame:
     """Production against challenger on the valid transactions both scored."""
-    d = _data(spark, base_dir)
     runs = [CFG.production_run, CFG.challenger_run]
-    cur = current.current_scores(d.scores_log.where(F.col("model_run").isin(*runs)))
-    # One row per transaction with both runs' current scores side by side.
-    both = cur.groupBy("txn_id").agg(*[
-        F.max(F.when(F.col("model_run") == r, F.col("fraud_probability"))).alias(f"_p{i}")
-        for i, r in enumerate(runs)])
-    both = both.where(F.col("_p0").isNotNull() & F.col("_p1").isNotNull())
-    common = both.join(d.valid.select("txn_id", F.col("Class").alias("actual_fraud")), "txn_id")
+    common = _paired_scores(_data(spark, base_dir))
     rows = common.select("txn_id", "actual_fraud", F.inline(F.array(*[
         F.struct(F.lit(r).alias("model_run"), F.col(f"_p{i}").alias("fraud_probability"))
         for i, r in enumerate(runs)])))
@@ -315,6 +308,58 @@ def run_comparison(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+def _paired_scores(d: ProductionData) -> DataFrame:
+    """Valid transactions with a non-NULL current score from both runs: txn_id, label, _p0, _p1."""
+    runs = [CFG.production_run, CFG.challenger_run]
+    cur = current.current_scores(d.scores_log.where(F.col("model_run").isin(*runs)))
+    both = cur.groupBy("txn_id").agg(*[
+        F.max(F.when(F.col("model_run") == r, F.col("fraud_probability"))).alias(f"_p{i}")
+        for i, r in enumerate(runs)])
+    both = both.where(F.col("_p0").isNotNull() & F.col("_p1").isNotNull())
+    return both.join(d.valid.select("txn_id", F.col("Class").alias("actual_fraud")), "txn_id")
+
+
+def run_alert_agreement(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Where production and challenger disagree at the operating threshold, and how often it is fraud.
+
+    Four rows over the valid transactions both runs scored: each pair of
+    (production alert, challenger alert) with its transactions and frauds.
+    """
+    paired = _paired_scores(_data(spark, base_dir))
+    t = F.lit(CFG.alert_threshold)
+    a0, a1 = F.col("_p0") >= t, F.col("_p1") >= t
+    y = F.col("actual_fraud") == 1
+    counts = paired.agg(*[
+        agg for x in (0, 1) for z in (0, 1) for agg in (
+            F.count_if((a0 == bool(x)) & (a1 == bool(z))).alias(f"n{x}{z}"),
+            F.count_if((a0 == bool(x)) & (a1 == bool(z)) & y).alias(f"f{x}{z}"))])
+    cells = F.array(*[
+        F.struct(F.lit(x).alias("production_alert"), F.lit(z).alias("challenger_alert"),
+                 F.col(f"n{x}{z}").alias("transactions"), F.col(f"f{x}{z}").alias("frauds"))
+        for x in (0, 1) for z in (0, 1)])
+    return counts.select(F.inline(cells))
+
+
+def score_drift(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Daily profile of the scores each model run wrote: volume, missing scores, mean, alert share.
+
+    Every logged score counts once (exact copies collapse); re-scores count on
+    the day they were written. Watching these per day shows a run drifting
+    between retrainings.
+    """
+    log = tables.txn_scores(spark, base_dir).dropDuplicates(["txn_id", "model_run", "scored_at"])
+    p = fn.nan_to_null(F.col("fraud_probability"))
+    return log.groupBy("model_run", F.to_date("scored_at").alias("score_date")).agg(
+        F.count(p).alias("scores"),
+        F.count_if(p.isNull()).alias("null_scores"),
+        F.avg(p).alias("mean_score"),
+        F.try_divide(F.count_if(p >= F.lit(CFG.alert_threshold)).cast("double"), F.count(p))
+        .alias("alert_share"),
+        F.try_divide(F.count_if(p >= F.lit(CFG.reason_gate)).cast("double"), F.count(p))
+        .alias("high_risk_share"),
+    )
+
+
 # ------------------------------------------------------------------ monitoring reports
 
 def risk_band_summary(spark: SparkSession, base_dir: str) -> DataFrame:

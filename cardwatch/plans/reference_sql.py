@@ -507,3 +507,35 @@ SELECT c.model_run, c.transactions, c.frauds, a.roc_auc, a.average_precision, c.
        """ + half_up("c.frauds_caught", "c.alerts") + """ AS precision,
        """ + half_up("c.frauds_caught", "c.frauds") + """ AS recall
 FROM counts c JOIN aucs a USING (model_run)"""
+
+RUN_ALERT_AGREEMENT_SQL = with_ctes(LATEST_TXNS, VALID, CURRENT_SCORES) + """,
+paired AS (
+  SELECT p.txn_id, v.Class AS actual_fraud,
+         CASE WHEN p.p3 >= 0.5 THEN 1 ELSE 0 END AS a3, CASE WHEN p.p4 >= 0.5 THEN 1 ELSE 0 END AS a4
+  FROM (
+    SELECT txn_id,
+           max(fraud_probability) FILTER (WHERE model_run = 'rf400_d10_v3') AS p3,
+           max(fraud_probability) FILTER (WHERE model_run = 'rf400_d10_v4') AS p4
+    FROM cur_scores GROUP BY txn_id
+  ) p JOIN valid v USING (txn_id)
+  WHERE p.p3 IS NOT NULL AND p.p4 IS NOT NULL
+)
+SELECT x.production_alert, z.challenger_alert,
+       CAST((SELECT count(*) FROM paired WHERE a3 = x.production_alert AND a4 = z.challenger_alert) AS BIGINT)
+         AS transactions,
+       CAST((SELECT count(*) FROM paired WHERE a3 = x.production_alert AND a4 = z.challenger_alert
+             AND actual_fraud = 1) AS BIGINT) AS frauds
+FROM (VALUES (0), (1)) x(production_alert) CROSS JOIN (VALUES (0), (1)) z(challenger_alert)"""
+
+SCORE_DRIFT_SQL = """
+WITH logged AS (SELECT DISTINCT txn_id, model_run, scored_at, fraud_probability FROM txn_scores),
+clean AS (
+  SELECT model_run, CAST(scored_at AS DATE) AS score_date,
+         CASE WHEN isnan(fraud_probability) THEN NULL ELSE fraud_probability END AS p
+  FROM logged
+)
+SELECT model_run, score_date, CAST(count(p) AS BIGINT) AS scores,
+       CAST(count(*) FILTER (WHERE p IS NULL) AS BIGINT) AS null_scores, avg(p) AS mean_score,
+       CASE WHEN count(p) > 0 THEN count(*) FILTER (WHERE p >= 0.5) / count(p) END AS alert_share,
+       CASE WHEN count(p) > 0 THEN count(*) FILTER (WHERE p >= 0.7) / count(p) END AS high_risk_share
+FROM clean GROUP BY model_run, score_date"""
