@@ -87,7 +87,7 @@ def fit_cutoffs(
 ) -> Cutoffs:
     """Fit amount cutoffs and per-signal tail cutoffs on all rows of ``df``.
 
-    ``approximate`` trades exactness for bounded memory (rank error 1/20000).
+    ``approximate`` trades exactness for bounded memory (rank error at most 1/4000).
     """
     levels = dict(levels or C.AMOUNT_LEVELS)
     columns, specs, signals = _cutoff_specs(df, levels, tail_level)

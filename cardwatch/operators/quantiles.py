@@ -39,13 +39,13 @@ from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-SKETCH_ACCURACY = 10000
+SKETCH_ACCURACY = 1000
 BRACKET_WIDTH = 3.0 / SKETCH_ACCURACY
 # Brackets expected to hold more values than this are narrowed first.
 MAX_BRACKET_ROWS = 2_000_000
 MAX_REFINEMENTS = 3
 REFINE_GRID = [i / 1000 for i in range(1001)]
-APPROX_ACCURACY = 20000
+APPROX_ACCURACY = 4000
 # Below this many values the approximate answer is computed exactly: the
 # sketch's rank error m / accuracy is then too coarse for a +-0.001 level band.
 APPROX_EXACT_BELOW = 20000

@@ -228,14 +228,7 @@ def detector_scorecard(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def rules_vs_model(spark: SparkSession, base_dir: str) -> DataFrame:
     """Rules baseline against the model at its operating threshold."""
-    return _rules_vs_model(_data(spark, base_dir).scored(), CFG.alert_threshold)
-
-
-def _rules_vs_model(scored: DataFrame, threshold: float) -> DataFrame:
-    scored = rules.with_rules(scored)
-    label = f"Model (threshold={threshold:.2f})"
-    return metrics.detector_scorecard(
-        scored, {"Rules baseline": F.col("rules_alert"), label: F.col("alert_flag")})
+    return rules.rules_vs_model(_data(spark, base_dir).scored(), CFG.alert_threshold)
 
 
 def threshold_tradeoff(spark: SparkSession, base_dir: str) -> DataFrame:

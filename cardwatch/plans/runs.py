@@ -16,10 +16,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import (DoubleType, IntegerType, LongType, StringType, StructField,
                                StructType)
 
-from cardwatch import config as C
 from cardwatch.config import FraudConfig
 from cardwatch.functions import columns as fn
-from cardwatch.operators import current, features, metrics, model, reports, rules, split, triage
+from cardwatch.operators import current, features, metrics, model, reports, rules, triage
 from cardwatch.plans import incremental, monitoring
 from cardwatch.plans.scoring import ProductionData, split_rows
 from cardwatch.session import new_run_dir, shared_dir
@@ -218,13 +217,6 @@ def _queue_tables(scored: DataFrame, out: str) -> dict[str, DataFrame]:
     return written
 
 
-def _rules_vs_model(scored: DataFrame, threshold: float) -> DataFrame:
-    scored = rules.with_rules(scored)
-    return metrics.detector_scorecard(
-        scored, {"Rules baseline": F.col("rules_alert"),
-                 f"Model (threshold={threshold:.2f})": F.col("alert_flag")})
-
-
 def alert_triage_run(spark: SparkSession, base_dir: str) -> DataFrame:
     """Logged production scores to the investigator queue and monitoring tables, no retraining."""
     out = new_run_dir(spark, "alert-triage")
@@ -232,7 +224,7 @@ def alert_triage_run(spark: SparkSession, base_dir: str) -> DataFrame:
     written = _queue_tables(data.scored(), out)
     s = written["scored_transactions"]
     exports.write_table(metrics.threshold_sweep(s, CFG.thresholds), f"{out}/threshold_sweep")
-    exports.write_table(_rules_vs_model(s, CFG.alert_threshold), f"{out}/rules_vs_model")
+    exports.write_table(rules.rules_vs_model(s, CFG.alert_threshold), f"{out}/rules_vs_model")
     return written["alert_queue"]
 
 
@@ -265,7 +257,7 @@ def run_fraud_alerts(spark: SparkSession, base_dir: str, cfg: FraudConfig = CFG)
     written["dashboard_threshold_val"] = validation_sweep.withColumn(
         "monitoring_mode", fn.monitoring_mode(F.col("threshold")))
     written["threshold_analysis_test"] = split_rows(sweeps, "test").drop("split")
-    written["rules_vs_model"] = exports.write_table(_rules_vs_model(s, threshold), f"{out}/rules_vs_model")
+    written["rules_vs_model"] = exports.write_table(rules.rules_vs_model(s, threshold), f"{out}/rules_vs_model")
     imp = t.model.importances()
     written["feature_importance"] = exports.write_table(
         spark.createDataFrame(sorted(imp, key=lambda x: -x[1]), "feature string, importance double"),
@@ -402,7 +394,7 @@ def dashboard_feed(spark: SparkSession, base_dir: str) -> DataFrame:
         "threshold_validation": (split_rows(sweeps, "validation").drop("split").withColumn(
             "monitoring_mode", fn.monitoring_mode(F.col("threshold"))), VALIDATION_FEED),
         "threshold_test": (split_rows(sweeps, "test").drop("split"), SWEEP_FEED),
-        "rules_vs_model": (_rules_vs_model(scored, CFG.alert_threshold), COMPARISON_FEED),
+        "rules_vs_model": (rules.rules_vs_model(scored, CFG.alert_threshold), COMPARISON_FEED),
     }
     queue = triage.alert_queue(scored)
     queue_cols = exports.flat_for_csv(queue).columns
