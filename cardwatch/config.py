@@ -11,11 +11,6 @@ from dataclasses import dataclass, field
 # Signal columns of the card feed: anonymised principal components V1..V28.
 SIGNAL_COLUMNS: tuple[str, ...] = tuple(f"V{j}" for j in range(1, 29))
 
-# Raw columns of the transaction feed, in table order.
-TXN_COLUMNS: tuple[str, ...] = (
-    ("txn_id", "Time") + SIGNAL_COLUMNS + ("Amount", "Class", "batch_id", "ingested_at")
-)
-
 # Candidate alert thresholds of the sweep, as exact decimal literals.
 SWEEP_THRESHOLDS: tuple[float, ...] = (0.30, 0.40, 0.50, 0.60, 0.70, 0.80, 0.90)
 

@@ -26,14 +26,6 @@ MODEL_FEATURES: tuple[str, ...] = (
     + ("extreme_v_count", "pca_anomaly_score")
 )
 
-# Columns of the feature table, with the two blocks kept as arrays.
-FEATURE_TABLE_COLUMNS: tuple[str, ...] = (
-    "txn_id", "Time", "v", "Amount", "log_amount", "is_high_amount", "is_very_high_amount",
-    "is_micro_amount", "hour_proxy", "is_night_proxy", "v_extreme", "extreme_v_count",
-    "pca_anomaly_score",
-)
-
-
 @dataclass(frozen=True)
 class Cutoffs:
     """Fitted feature cutoffs: three amount cutoffs and one tail cutoff per signal."""
@@ -181,20 +173,3 @@ def feature_table(df: DataFrame, cut: Cutoffs, keep: Sequence[str] = ("Class",))
     ]
     out += [F.col(k) for k in keep if k in cols]
     return df.select(*out)
-
-
-def spread_features(features: DataFrame) -> DataFrame:
-    """Replace the v and v_extreme arrays by the 56 named columns of the model features."""
-    rest = [c for c in features.columns if c not in ("v", "v_extreme")]
-    spread = {}
-    for j, s in enumerate(C.SIGNAL_COLUMNS):
-        spread[s] = F.col("v")[j].alias(s)
-        spread[f"{s}_extreme"] = F.col("v_extreme")[j].alias(f"{s}_extreme")
-    ordered = []
-    for name in rest:
-        ordered.append(F.col(name))
-        if name == "Time":
-            ordered += [spread[s] for s in C.SIGNAL_COLUMNS]
-        if name == "is_night_proxy":
-            ordered += [spread[f"{s}_extreme"] for s in C.SIGNAL_COLUMNS]
-    return features.select(*ordered)

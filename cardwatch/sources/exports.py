@@ -54,8 +54,3 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | str | None = N
     else:
         reader = reader.option("inferSchema", False)
     return reader.csv(path)
-
-
-def csv_header(spark: SparkSession, path: str) -> list[str]:
-    """Column names in the header of a CSV folder written by ``write_csv``."""
-    return spark.read.option("header", True).csv(path).columns

@@ -75,3 +75,19 @@ def test_export_tables(spark, data_root, folder):
     if not os.path.isdir(base):
         pytest.skip(f"no {folder} tables")
     _check(spark, tables.txn_csv_lines(spark, base))
+
+
+def test_read_whole_csv_files(spark):
+    from cardwatch.session import new_run_dir
+    from cardwatch.sources.csv_files import read_transactions_csv
+
+    folder = new_run_dir(spark, "csv-files")
+    # Made-up export rows: one with NaN signals.
+    header = "Time," + ",".join(f"V{j}" for j in range(1, 29)) + ",Amount,Class"
+    rows = [",".join(["10"] + ["0.1"] * 28 + ["5.5", "0"]), ",".join(["20"] + ["NaN"] * 28 + ["1e2", "1"])]
+    spark.createDataFrame([(header,)] + [(r,) for r in rows], "value string").coalesce(1) \
+        .write.mode("overwrite").text(folder)
+    got = read_transactions_csv(spark, folder).orderBy("Time").collect()
+    assert [(r.Time, r.Amount, r.Class) for r in got] == [(10.0, 5.5, 0), (20.0, 100.0, 1)]
+    assert got[1].V1 is None and got[0].V28 == 0.1
+    assert len({r.txn_id for r in got}) == 2
