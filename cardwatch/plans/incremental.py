@@ -3,21 +3,24 @@
 Layout of a load folder (any Hadoop file system, normally below the shared
 checkpoint folder):
 
-``snapshots/<n>/target``      current valid version of every transaction after commit n
-``snapshots/<n>/quarantine``  transactions whose current version has a bad label
-``commits``                   one row per loaded batch: (commit, batch_id, ingested_at)
-
-A commit merges a group of pending batches (in load-time order) into the
-previous snapshot: the union of stored and new versions is reduced to the
-latest version per txn_id (exact copies collapse), then split by label
-validity. The snapshot is written first and the commit rows appended after,
-so the commit log is the point of no return: a stop anywhere leaves either
-the old state or the new one, and a restart continues with the batches that
-the log does not hold. Re-running a logged batch is skipped; merging it again
-would change nothing anyway, since its versions are already stored.
-
-Each commit rewrites the current state (a Parquet table cannot be updated in
-place); grouping batches per commit bounds that cost when catching up.
+``changes/epoch=<n>``          latest version per txn_id among the batches of commit n
+``commits``                    one row per loaded batch: (commit, batch_id, ingested_at)
+``target/upto=<n>``            current valid version of every transaction, as of commit n
+``quarantine/upto=<n>``        current versions with a missing or invalid label, as of commit n
+
+A commit reduces its group of pending batches (in load-time order) to the
+latest version per txn_id and writes only those rows, so its cost follows the
+batches, not the table. The commit rows are appended after the change rows
+are written: the commit log is the point of no return, a stop anywhere leaves
+either the old state or the new one, and a restart continues with the
+batches the log does not hold (re-writing an unlogged commit's folder, which
+is idempotent). Re-running a logged batch is skipped; merging it again would
+change nothing anyway, because the current version of a key is the one with
+the latest load time, whatever order the versions are merged in.
+
+``compact`` (run at the end of every ``load_feed``) folds the newest target
+and quarantine with the later change folders into new target and quarantine
+tables, split by label validity.
 """
 
 from __future__ import annotations
@@ -28,6 +31,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardwatch.operators.current import label_is_valid, latest_version, nan_as_null
+from cardwatch.streaming.changelog import committed_folders
 
 
 @dataclass
@@ -44,7 +48,7 @@ def _exists(spark: SparkSession, path: str) -> bool:
 
 
 class CurrentStateTable:
-    """A current-state table of the feed, its quarantine and its commit log, in one folder."""
+    """A current-state table of the feed, its quarantine, change folders and commit log."""
 
     def __init__(self, spark: SparkSession, root: str, schema):
         self.spark = spark
@@ -55,40 +59,86 @@ class CurrentStateTable:
         log = f"{self.root}/commits"
         if not _exists(self.spark, f"{log}/_SUCCESS"):
             return LoadState(0, set())
+        # One row per loaded batch: a small table.
         rows = self.spark.read.parquet(log).agg(
             F.max("commit").alias("c"), F.collect_set("batch_id").alias("b")).collect()[0]
         return LoadState(int(rows["c"] or 0), set(int(b) for b in rows["b"]))
 
-    def _snapshot(self, commit: int, part: str) -> DataFrame:
-        if commit == 0:
-            return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.parquet(f"{self.root}/snapshots/{commit}/{part}")
+    def _compacted(self) -> int:
+        done = committed_folders(self.spark, f"{self.root}/target", "upto=")
+        return done[-1] if done else 0
+
+    def _current_versions(self, upto: int) -> tuple[DataFrame, int]:
+        """Every current version (valid or not) as of commit ``upto``, and the compaction it starts from."""
+        base = self._compacted()
+        parts = [] if base == 0 else [
+            self.spark.read.parquet(f"{self.root}/target/upto={base}"),
+            self.spark.read.parquet(f"{self.root}/quarantine/upto={base}"),
+        ]
+        for n in range(base + 1, upto + 1):
+            parts.append(self.spark.read.parquet(f"{self.root}/changes/epoch={n}"))
+        if not parts:
+            return self.spark.createDataFrame([], self.schema), base
+        merged = parts[0]
+        for p in parts[1:]:
+            merged = merged.unionByName(p)
+        if len(parts) == 1:
+            return merged, base
+        return latest_version(merged, ["txn_id"], "ingested_at"), base
 
     def target(self) -> DataFrame:
         """The current valid version of every loaded transaction (NaN as NULL)."""
-        return nan_as_null(self._snapshot(self.state().commit, "target"))
+        st = self.state()
+        if self._compacted() == st.commit and st.commit > 0:
+            return nan_as_null(self.spark.read.parquet(f"{self.root}/target/upto={st.commit}"))
+        cur, _ = self._current_versions(st.commit)
+        return nan_as_null(cur.where(label_is_valid()))
 
     def quarantine(self) -> DataFrame:
         """Loaded transactions whose current version has a missing or invalid label."""
-        return self._snapshot(self.state().commit, "quarantine").select(
-            "txn_id", "batch_id", "ingested_at", "Class")
-
-    def commit(self, feed: DataFrame, batches: list[tuple[int, object]]) -> None:
-        """Merge the given (batch_id, ingested_at) batches of ``feed`` as one commit."""
         st = self.state()
+        if self._compacted() == st.commit and st.commit > 0:
+            q = self.spark.read.parquet(f"{self.root}/quarantine/upto={st.commit}")
+        else:
+            q = self._current_versions(st.commit)[0].where(~label_is_valid())
+        return q.select("txn_id", "batch_id", "ingested_at", "Class")
+
+    def commit(self, feed: DataFrame, batches: list[tuple[int, object]],
+               known: LoadState | None = None) -> LoadState:
+        """Load the given (batch_id, ingested_at) batches of ``feed`` as one commit.
+
+        ``known`` is the state as of the caller's last commit (read from the log
+        when not given); the new state is returned.
+        """
+        st = known if known is not None else self.state()
         pending = [(b, at) for b, at in batches if b not in st.loaded]
         if not pending:
-            return
+            return st
         n = st.commit + 1
-        stored = self._snapshot(st.commit, "target").unionByName(self._snapshot(st.commit, "quarantine"))
         new = feed.where(F.col("batch_id").isin([b for b, _ in pending])).select(*self.schema.names)
-        merged = latest_version(stored.unionByName(new), ["txn_id"], "ingested_at")
-        merged.where(label_is_valid()).write.mode("overwrite").parquet(f"{self.root}/snapshots/{n}/target")
-        merged.where(~label_is_valid()).write.mode("overwrite").parquet(
-            f"{self.root}/snapshots/{n}/quarantine")
+        latest_version(new, ["txn_id"], "ingested_at").write.mode("overwrite") \
+            .parquet(f"{self.root}/changes/epoch={n}")
         log = self.spark.createDataFrame(
             [(n, b, at) for b, at in pending], "commit int, batch_id bigint, ingested_at timestamp_ntz")
         log.coalesce(1).write.mode("append").parquet(f"{self.root}/commits")
+        return LoadState(n, st.loaded | {b for b, _ in pending})
+
+    def compact(self) -> int:
+        """Write target and quarantine tables as of the last commit; that commit's number."""
+        st = self.state()
+        if st.commit == 0 or self._compacted() == st.commit:
+            return st.commit
+        cur, _ = self._current_versions(st.commit)
+        cur = cur.persist()
+        try:
+            # Quarantine first: the target folder marks the compaction as complete.
+            cur.where(~label_is_valid()).write.mode("overwrite").parquet(
+                f"{self.root}/quarantine/upto={st.commit}")
+            cur.where(label_is_valid()).write.mode("overwrite").parquet(
+                f"{self.root}/target/upto={st.commit}")
+        finally:
+            cur.unpersist()
+        return st.commit
 
 
 def pending_batches(feed: DataFrame, loaded: set[int]) -> list[tuple[int, object]]:
@@ -100,15 +150,17 @@ def pending_batches(feed: DataFrame, loaded: set[int]) -> list[tuple[int, object
 
 def load_feed(spark: SparkSession, feed: DataFrame, root: str, batches_per_commit: int = 24,
               max_commits: int | None = None) -> CurrentStateTable:
-    """Load every pending batch of ``feed`` into the table at ``root``, oldest first.
+    """Load every pending batch of ``feed`` into the table at ``root``, oldest first, then compact.
 
     ``max_commits`` stops early (the next call resumes where this one stopped).
     """
     table = CurrentStateTable(spark, root, feed.schema)
-    pending = pending_batches(feed, table.state().loaded)
+    st = table.state()
+    pending = pending_batches(feed, st.loaded)
     groups = [pending[i:i + batches_per_commit] for i in range(0, len(pending), batches_per_commit)]
     for k, group in enumerate(groups):
         if max_commits is not None and k >= max_commits:
             break
-        table.commit(feed, group)
+        st = table.commit(feed, group, st)
+    table.compact()
     return table
