@@ -84,7 +84,7 @@ class FraudConfig:
     amount_levels: dict[str, float] = field(default_factory=lambda: dict(AMOUNT_LEVELS))
     tail_level: float = TAIL_LEVEL
     queue_size: int = 100
-    # Random forest of the reference job: 400 trees, depth 10, 2 rows per leaf.
+    # Random forest: 400 trees, depth at most 10, at least 2 rows per leaf.
     num_trees: int = 400
     max_depth: int = 10
     min_rows_per_leaf: int = 2

@@ -1,4 +1,4 @@
-"""Sweeps, threshold choice, curves and reports: golden values and brute-force checks."""
+"""Sweeps, threshold choice, curves and reports: known values and brute-force checks."""
 
 from __future__ import annotations
 
@@ -9,9 +9,8 @@ from pyspark.sql import functions as F
 
 from cardwatch.operators import metrics
 
-# Score histograms whose cells reproduce a published 284,807-row run's
-# validation and test sweeps: (score, validation frauds, validation legitimate,
-# test frauds, test legitimate).
+# Score histograms of a 284,807-row run with a known validation and test sweep:
+# (score, validation frauds, validation legitimate, test frauds, test legitimate).
 HISTOGRAM = [
     (0.95, 54, 6, 60, 4), (0.85, 10, 2, 12, 1), (0.75, 5, 4, 6, 4), (0.65, 1, 2, 1, 1),
     (0.55, 4, 0, 3, 2), (0.45, 3, 12, 1, 5), (0.35, 3, 20, 4, 21), (0.05, 18, 56817, 12, 56825),
@@ -31,7 +30,7 @@ def _scored(spark):
     return spark.createDataFrame(rows, "split string, fraud_probability double, actual_fraud int")
 
 
-def test_golden_sweeps_and_pick(spark):
+def test_known_sweeps_and_pick(spark):
     sweep = metrics.threshold_sweep(_scored(spark), by=["split"])
     got = {(r.split, round(r.threshold, 2)): r for r in sweep.collect()}
     assert len(got) == 14
@@ -46,7 +45,7 @@ def test_golden_sweeps_and_pick(spark):
     assert (pick.threshold, pick.monitoring_mode, pick.fallback) == (0.5, "Balanced", False)
 
 
-def test_golden_classification_report(spark):
+def test_known_classification_report(spark):
     test = _scored(spark).where(F.col("split") == "test").withColumn(
         "alert_flag", (F.col("fraud_probability") >= 0.5).cast("int"))
     rep = {r.label: r for r in metrics.classification_report(metrics.confusion_matrix(test)).collect()}
@@ -56,7 +55,7 @@ def test_golden_classification_report(spark):
 
 
 def test_scorecard_rates(spark):
-    # TP 31, FP 1,200, FN 68, TN 55,663 as in a published rules baseline.
+    # TP 31, FP 1,200, FN 68, TN 55,663: a rules baseline with known rates.
     rows = [(1, 1)] * 31 + [(1, 0)] * 1200 + [(0, 1)] * 68 + [(0, 0)] * 55663
     df = spark.createDataFrame(rows, "rule int, actual_fraud int")
     r = metrics.detector_scorecard(df, {"Rules baseline": F.col("rule")}).first()

@@ -34,7 +34,7 @@ def test_split_sizes_match_the_rule(spark):
         assert counts.get(("test", cls), 0) == n - train - val
 
 
-def test_published_class_sizes(spark):
+def test_class_sizes_of_a_full_run(spark):
     # The sizes of a 284,807-row run: 492 frauds, 284,315 legitimate.
     rows = [(i, 1 if i < 492 else 0) for i in range(284_807)]
     df = spark.createDataFrame(rows, "txn_id long, Class int")
