@@ -1 +1 @@
-"""functions."""
+"""Column builders for the row-level rules: flags, bands, reasons, routing, rounding."""

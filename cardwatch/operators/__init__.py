@@ -1 +1 @@
-"""operators."""
+"""DataFrame operators: current versions, split, quantiles, features, model, metrics, triage, reports."""

@@ -1 +1 @@
-"""streaming."""
+"""Structured Streaming jobs and their idempotent epoch-keyed sinks."""
