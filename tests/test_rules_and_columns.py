@@ -141,3 +141,20 @@ def test_queue_order_puts_null_amounts_last(spark):
     top = triage.top_alerts(df, 2).orderBy("queue_rank").collect()
     assert [r.txn_id for r in top] == [4, 2]
     assert not math.isnan(q[0].fraud_probability)
+
+
+def test_global_rank_spans_many_partitions(spark):
+    # Made-up alerts with many tied scores and amounts, spread over several partitions.
+    rows = [(i, (i % 37) / 37.0, float(i % 11) if i % 13 else None) for i in range(6000)]
+    df = spark.createDataFrame(rows, "txn_id long, fraud_probability double, Amount double") \
+        .repartition(9)
+    # Keep the sort's partitions apart, as on a cluster.
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        ranked = triage.global_rank(df, triage.queue_order()).collect()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    by_rank = sorted(ranked, key=lambda r: r.queue_rank)
+    assert [r.queue_rank for r in by_rank] == list(range(1, 6001))
+    expected = sorted(rows, key=lambda r: (-r[1], r[2] is None, -(r[2] or 0.0), r[0]))
+    assert [r.txn_id for r in by_rank] == [r[0] for r in expected]
