@@ -7,7 +7,7 @@ logic lives in ``cardwatch.operators``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cardwatch import config as C
@@ -353,6 +353,37 @@ def score_drift(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+# Review order of the priorities when analyst capacity is short.
+PRIORITY_ORDER = ("Immediate", "Same Day", "Queue", "Monitor")
+DAILY_REVIEW_CAPACITY = 20
+
+
+def queue_capacity(spark: SparkSession, base_dir: str, capacity: int = DAILY_REVIEW_CAPACITY) -> DataFrame:
+    """Alerts per scoring day and review priority against a daily analyst capacity.
+
+    Alerts are dated by when their production score was written. Each day the
+    capacity goes to the priorities in review order; ``unreviewed`` is what a
+    team of that capacity would leave for later.
+    """
+    d = _data(spark, base_dir)
+    dates = current.current_scores(d.scores_log.where(F.col("model_run") == CFG.production_run)) \
+        .select("txn_id", F.to_date("scored_at").alias("score_date"))
+    alerts = d.scored().where(F.col("alert_flag") == 1).join(dates, "txn_id")
+    rank = F.coalesce(*[F.when(F.col("review_priority") == p, F.lit(i)) for i, p in enumerate(PRIORITY_ORDER)],
+                      F.lit(len(PRIORITY_ORDER)))
+    per = alerts.groupBy("score_date", "review_priority").agg(
+        F.count(F.lit(1)).alias("alerts"), F.sum("actual_fraud").cast("long").alias("actual_frauds"))
+    # At most four rows per day: the window runs over a bounded group.
+    ahead = Window.partitionBy("score_date").orderBy(rank.asc(), F.col("review_priority").asc()) \
+        .rowsBetween(Window.unboundedPreceding, -1)
+    before = F.coalesce(F.sum("alerts").over(ahead), F.lit(0))
+    left = F.greatest(F.lit(capacity) - before, F.lit(0))
+    reviewed = F.least(F.col("alerts"), left)
+    return per.select("score_date", "review_priority", "alerts", "actual_frauds",
+                      reviewed.cast("long").alias("reviewed"),
+                      (F.col("alerts") - reviewed).cast("long").alias("unreviewed"))
+
+
 # ------------------------------------------------------------------ monitoring reports
 
 def risk_band_summary(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -539,3 +539,24 @@ SELECT model_run, score_date, CAST(count(p) AS BIGINT) AS scores,
        CASE WHEN count(p) > 0 THEN count(*) FILTER (WHERE p >= 0.5) / count(p) END AS alert_share,
        CASE WHEN count(p) > 0 THEN count(*) FILTER (WHERE p >= 0.7) / count(p) END AS high_risk_share
 FROM clean GROUP BY model_run, score_date"""
+
+QUEUE_CAPACITY_SQL = SCORED_BASE + """,
+per AS (
+  SELECT CAST(c.scored_at AS DATE) AS score_date, s.review_priority,
+         CAST(count(*) AS BIGINT) AS alerts, CAST(sum(s.actual_fraud) AS BIGINT) AS actual_frauds
+  FROM scored s JOIN cur_scores c ON s.txn_id = c.txn_id AND c.model_run = 'rf400_d10_v3'
+  WHERE s.alert_flag = 1
+  GROUP BY 1, 2
+),
+ranked AS (
+  SELECT *, coalesce(sum(alerts) OVER (
+           PARTITION BY score_date
+           ORDER BY CASE review_priority WHEN 'Immediate' THEN 0 WHEN 'Same Day' THEN 1
+                    WHEN 'Queue' THEN 2 WHEN 'Monitor' THEN 3 ELSE 4 END, review_priority
+           ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS before
+  FROM per
+)
+SELECT score_date, review_priority, alerts, actual_frauds,
+       CAST(least(alerts, greatest(20 - before, 0)) AS BIGINT) AS reviewed,
+       CAST(alerts - least(alerts, greatest(20 - before, 0)) AS BIGINT) AS unreviewed
+FROM ranked"""
