@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .common import per_batch
+from .common import per_batch, text_bytes
 from .tokens import word_tokenizer
 
 TOKENS = 4096
@@ -46,8 +46,8 @@ def pieces(docs: DataFrame, tokenizer: str, max_tokens: int = TOKENS, end_id: in
     def step(batch: pa.RecordBatch) -> pa.RecordBatch:
         encode = word_tokenizer(tokenizer).encode
         of, number, parts = [], [], []
-        for i, text in enumerate(batch.column("text")):
-            data = encode(text.as_py() or "") + end
+        for i, text in enumerate(text_bytes(batch.column("text"))):
+            data = encode(text) + end
             cuts = range(0, len(data), width)
             of += [i] * len(cuts)
             number += range(len(cuts))

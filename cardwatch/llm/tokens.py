@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from functools import lru_cache
 
 import numpy as np
@@ -9,23 +10,26 @@ from tokenizers import Tokenizer
 
 #: Longest chunk, in characters, whose ids are remembered, and how many are.
 CHUNK_CHARS = 40
-CHUNKS = 400_000
+CHUNKS = 1_000_000
+#: A single stop or comma after a letter or digit is a token by itself.
+MARK = re.compile(r"(?<=[^\W_])([.,])(?=[ \n]|$)")
 
 
 class WordTokenizer:
-    """Ids of a tokenizer that drops white space, as little-endian unsigned 32-bit bytes.
+    """Ids of a word-level tokenizer, as little-endian unsigned 32-bit bytes.
 
-    Such a tokenizer encodes what stands between two spaces alone, so the ids
-    of a text are those of its chunks in a row. Not for tokenizers whose tokens
-    hold spaces.
+    For tokenizers that drop white space, fold case, and split words from
+    marks: they encode what stands between two spaces alone, so the ids of a
+    text are those of its chunks in a row. Chunks are told apart after
+    lower-casing A-Z and splitting off a last stop or comma, which leaves fewer.
     """
 
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
         self.known: dict[str, bytes] = {"": b""}
 
-    def encode(self, text: str) -> bytes:
-        chunks = text.replace("\n", " ").split(" ")
+    def encode(self, text: bytes) -> bytes:
+        chunks = MARK.sub(r" \1", text.lower().decode()).replace("\n", " ").split(" ")
         known = self.known
         try:
             return b"".join(map(known.__getitem__, chunks))
