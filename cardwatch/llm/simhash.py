@@ -136,7 +136,9 @@ def near_copies(docs: DataFrame, width: int = SHINGLE_WORDS, max_distance: int =
     """
     prints = with_fingerprints(docs, width).checkpoint()
     nodes = prints.groupBy("fingerprint").agg(F.min(F.struct("doc_id", "row")).alias("first"))
-    met = nodes.select("fingerprint", F.explode(variants(F.col("fingerprint"), max_distance)).alias("variant"))
+    # The table is narrow, so few tasks would hold it; its variants are many times larger.
+    spread = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    met = nodes.select("fingerprint").repartition(spread).select("fingerprint", F.explode(variants(F.col("fingerprint"), max_distance)).alias("variant"))
     links = (met.repartition("variant").sortWithinPartitions("variant")
              .mapInArrow(links_between(max_distance), "a long, b long"))
     roots = components(links)
