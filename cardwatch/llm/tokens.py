@@ -11,8 +11,8 @@ from tokenizers import Tokenizer
 #: Longest chunk, in characters, whose ids are remembered, and how many are.
 CHUNK_CHARS = 40
 CHUNKS = 1_000_000
-#: A single stop or comma after a letter or digit is a token by itself.
-MARK = re.compile(r"(?<=[^\W_])([.,])(?=[ \n]|$)")
+#: A single stop or comma after a Latin letter or digit is a token by itself.
+MARK = re.compile(r"(?<=[a-z0-9ß-öø-ÿ])([.,])(?=[ \n]|$)")
 
 
 class WordTokenizer:
