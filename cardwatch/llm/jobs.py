@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cardwatch.sources.tables import read_table
 
-from . import exact_dedup, mixing, packing, sharding, simhash, text_rules, warc
+from . import exact_dedup, licences, mixing, packing, rule_ensemble, sharding, simhash, text_rules, toxicity, warc
 
 
 def packed_sequences(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -42,3 +42,18 @@ def text_quality_rules(spark: SparkSession, base_dir: str) -> DataFrame:
 def corpus_shards(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each document's place in 40 shards of near-equal size."""
     return sharding.byte_shards(read_table(spark, base_dir, "documents"))
+
+
+def quality_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each document's probability of good quality, learnt from the labelled ones."""
+    return rule_ensemble.score_quality(read_table(spark, base_dir, "documents"), read_table(spark, base_dir, "labels"))
+
+
+def licence_notices(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every licence notice in the documents, with its family."""
+    return licences.find_licences(read_table(spark, base_dir, "documents"))
+
+
+def toxicity_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each document's probability of being toxic, learnt from the labelled ones."""
+    return toxicity.score_toxicity(read_table(spark, base_dir, "documents"), read_table(spark, base_dir, "labels"))
