@@ -20,10 +20,10 @@ from .common import per_batch, text_bytes
 
 #: From this many bytes on, the least and greatest ratio of prose at zstandard level 3.
 #: Shorter texts hold too little for a ratio to tell.
-BANDS = ((0, 0.0, 9.9), (128, 0.50, 1.1), (256, 0.48, 0.95), (512, 0.45, 0.80), (1024, 0.42, 0.70), (2048, 0.40, 0.65),
-         (4096, 0.38, 0.62), (8192, 0.36, 0.60), (16384, 0.34, 0.60), (65536, 0.30, 0.60))
+BANDS = ((0, 0.0, 9.9), (128, 0.50, 1.1), (256, 0.48, 0.95), (512, 0.45, 0.86), (1024, 0.42, 0.80), (2048, 0.40, 0.76),
+         (4096, 0.38, 0.72), (8192, 0.36, 0.70), (16384, 0.34, 0.70), (65536, 0.30, 0.70))
 CHUNK = 4096
-CHUNK_BAND = (0.33, 0.65)
+CHUNK_BAND = (0.33, 0.74)
 #: Share of a text's chunks that may lie outside their band.
 ODD_CHUNKS = 0.25
 
