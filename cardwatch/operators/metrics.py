@@ -168,7 +168,8 @@ def _score_buckets(df: DataFrame, score: str, buckets: int) -> DataFrame:
     """
     probs = [i / buckets for i in range(1, buckets)]
     edges = df.select(F.percentile_approx(score, probs, 10 * buckets).alias("e")).collect()[0]["e"] or []
-    splits = [float("-inf")] + sorted(set(float(e) for e in edges)) + [float("inf")]
+    inner = sorted(set(float(e) for e in edges)) or [0.0]  # no scores still need one inner edge
+    splits = [float("-inf"), *inner, float("inf")]
     return Bucketizer(splits=splits, inputCol=score, outputCol="_b", handleInvalid="keep").transform(df)
 
 

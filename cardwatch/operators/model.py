@@ -128,6 +128,10 @@ class FraudModel:
         )
 
 
+#: Training rows in one partition.
+ROWS_PER_PART = 200_000
+
+
 def fit_forest(train_rows: DataFrame, cfg: FraudConfig = FraudConfig(), approximate: bool = False) -> FraudModel:
     """Fit cutoffs, medians, scaling and the class-weighted forest on training rows.
 
@@ -135,7 +139,10 @@ def fit_forest(train_rows: DataFrame, cfg: FraudConfig = FraudConfig(), approxim
     The rows are kept (memory, then disk) while the preparation statistics and
     the forest read them several times, and released afterwards.
     """
-    train_rows = train_rows.persist(StorageLevel.MEMORY_AND_DISK)
+    # Bootstrap draws follow the place of each row, so the places are set by the data alone.
+    parts = max(8, train_rows.count() // ROWS_PER_PART)
+    train_rows = (train_rows.repartition(parts, "txn_id").sortWithinPartitions("txn_id")
+                  .persist(StorageLevel.MEMORY_AND_DISK))
     try:
         return _fit(train_rows, cfg, approximate)
     finally:

@@ -64,15 +64,18 @@ class Training:
 
 
 def train(spark: SparkSession, base_dir: str, cfg: FraudConfig = CFG) -> Training:
-    """Fit (or load, when this feed's model is already saved) the model on the train split."""
+    """Fit the model on the train split and save it.
+
+    The first model of a feed is saved where batch and stream scoring look for
+    it; later ones go to folders of their own, named in the result.
+    """
     data = ProductionData.load(spark, base_dir, cfg)
     rows = data.valid.join(data.split().select("txn_id", "split"), "txn_id")
     path = model_dir(spark, base_dir, cfg)
-    if _exists(spark, f"{path}/params"):
-        fitted = model.FraudModel.load(spark, path)
-    else:
-        fitted = model.fit_forest(split_rows(rows, "train").drop("split"), cfg)
-        fitted.save(spark, path)
+    if _exists(spark, path):
+        path = new_run_dir(spark, "model")
+    fitted = model.fit_forest(split_rows(rows, "train").drop("split"), cfg)
+    fitted.save(spark, path)
     return Training(data, rows, fitted, path)
 
 
@@ -124,7 +127,7 @@ def score_new_transactions(spark: SparkSession, base_dir: str) -> DataFrame:
     """Batch scoring: current version of every transaction, labelled or not, saved model, triage."""
     path = model_dir(spark, base_dir)
     if not _exists(spark, f"{path}/params"):
-        train(spark, base_dir)
+        path = train(spark, base_dir).path
     saved = model.FraudModel.load(spark, path)
     return score_with(saved, tables.card_txns(spark, base_dir))
 

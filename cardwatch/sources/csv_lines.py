@@ -70,7 +70,9 @@ def _classified(lines: DataFrame) -> DataFrame:
         F.col("_header").isNull() | (F.col("_text") != F.col("_header")))
     # Parse only lines whose field count matches their header: the rest fail
     # anyway, and this bounds the parser's work on long junk lines.
-    data = data.withColumn("_fits", field_count(F.col("_text")) == F.col("_hn"))
+    # A quote that is never closed would swallow what follows it, so it fails too.
+    closed = F.length(F.regexp_replace("_text", '[^"]', "")) % 2 == 0
+    data = data.withColumn("_fits", (field_count(F.col("_text")) == F.col("_hn")) & closed)
     data = data.withColumn(
         "_p", F.when(F.col("_fits"), F.from_csv(F.col("_text"), schema, {"mode": "PERMISSIVE"})))
     data = data.withColumn("_f", F.array(*[F.col("_p")[f"f{i}"] for i in range(width)])).drop("_p")

@@ -122,3 +122,8 @@ def test_one_class_gives_null_auc(spark):
     df = spark.createDataFrame([(0.9, 0), (0.5, 0)], "fraud_probability double, actual_fraud int")
     r = metrics.ranking_metrics(df).first()
     assert r.roc_auc is None and r.average_precision is None
+
+
+def test_ranking_metrics_of_no_rows_are_null(spark):
+    none = spark.createDataFrame([], "fraud_probability double, actual_fraud int")
+    assert metrics.score_table(none).count() == 0

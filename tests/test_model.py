@@ -77,3 +77,14 @@ def test_one_class_training_is_rejected(spark, data_root):
     valid = current.valid_txns(tables.card_txns(spark, os.path.join(data_root, "sf0.001")))
     with pytest.raises(ValueError):
         model.fit_forest(valid.where(F.col("Class") == 0), SMALL)
+
+
+def test_the_same_rows_and_seed_give_the_same_scores(spark, sf0001):
+    rows = current.valid_txns(tables.card_txns(spark, sf0001))
+    cfg = FraudConfig(num_trees=5, max_depth=4)
+    found = []
+    for parts in (3, 7):
+        fitted = model.fit_forest(rows.repartition(parts), cfg)
+        scored = fitted.score_features(fitted.featurize(rows, keep=()), ["txn_id"])
+        found.append({r.txn_id: round(r.fraud_probability, 9) for r in scored.collect()})
+    assert found[0] == found[1]
