@@ -4,241 +4,147 @@ Definition: for the m sorted non-NULL values x_0..x_{m-1} and level q, with
 h = (m - 1) q, the quantile is x_floor(h) + (h - floor(h)) (x_ceil(h) - x_floor(h)),
 and NULL when m = 0.
 
-``exact_quantiles`` never holds a column in one buffer (Spark's exact
-``percentile`` keeps every distinct value of a column in one task, which does
-not survive billions of rows). It works in two scans of the input:
-
-1. one aggregate: the non-NULL count of each column and, from a bounded
-   ``percentile_approx`` sketch, a value bracket [lo, hi] around each level;
-2. the values inside the brackets only (a 6/accuracy share of the rows) are
-   counted per distinct value, together with one group counting the values
-   below the bracket, and ranked by a window partitioned by (column, level):
-   the running counts are absolute ranks, which yield x_floor(h) and
-   x_ceil(h). A bracket that misses either rank (the sketch's guarantee
-   makes this rare) is widened to the whole column and ranked again.
-
-On very large inputs a bracket of 6/accuracy of the rows is still large, so
-brackets expected to exceed ``MAX_BRACKET_ROWS`` values are first narrowed by
-one more scan each: counts below and inside the bracket plus a sketch of the
-inside values, read at a fine grid, give a sub-bracket a few hundred times
-smaller.
-
-Only fitted numbers (two per column and level) reach the driver.
-
-``approx_quantiles`` is the bounded-memory variant: the sketch answer alone,
-with a rank error of at most m / accuracy; columns with few values, where
-that error would exceed a whole rank, are answered exactly.
+``exact_quantiles`` narrows an open value interval around the two ranks of each
+quantile. Every pass is one aggregate over the input: it counts the values up to
+either end of the interval, which settles the ranks exactly, and sketches the
+values inside, which gives the next interval, hundreds of times smaller. Nothing
+is sorted or copied, each pass shrinks every open interval whatever the ties, and
+the number of passes grows with the logarithm of the row count (three for
+thousands of rows, five or six for 10^11).
+
+``approx_quantiles`` counts the values and then reads one fine sketch at the two
+ranks. The sketch is off by at most one in ten thousand ranks.
+
+Only counts and sketch readings reach the driver.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 
+import numpy as np
 from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-SKETCH_ACCURACY = 1000
-BRACKET_WIDTH = 3.0 / SKETCH_ACCURACY
-# Brackets expected to hold more values than this are narrowed first.
-MAX_BRACKET_ROWS = 2_000_000
-MAX_REFINEMENTS = 3
-REFINE_GRID = [i / 1000 for i in range(1001)]
-APPROX_ACCURACY = 4000
-# Below this many values the approximate answer is computed exactly: the
-# sketch's rank error m / accuracy is then too coarse for a +-0.001 level band.
-APPROX_EXACT_BELOW = 20000
+#: Readings taken of the values inside an interval, and the accuracy of their sketch.
+STEPS = 2000
+APPROX_ACCURACY = 10_000
 
 Spec = tuple[str, float]
 
 
-def _interpolate(x_lo: float, x_hi: float, h: float) -> float:
-    frac = h - math.floor(h)
-    if frac == 0.0 or x_lo == x_hi:
-        return float(x_lo)
-    return float(x_lo + frac * (x_hi - x_lo))
-
-
-def exact_quantiles(
-    df: DataFrame, columns: Mapping[str, Column], specs: Sequence[Spec],
-    max_bracket_rows: int = MAX_BRACKET_ROWS,
-) -> dict[Spec, float | None]:
-    """Exact interpolated quantiles for every (column name, level) in ``specs``.
-
-    Brackets expected to hold more than ``max_bracket_rows`` values are
-    narrowed by further sketch passes before the ranked pass.
-    """
-    specs = list(dict.fromkeys(specs))
-    names = list(dict.fromkeys(n for n, _ in specs))
-    values = df.select(*[columns[n].cast("double").alias(f"c{i}") for i, n in enumerate(names)])
-    idx = {n: i for i, n in enumerate(names)}
+@dataclass(frozen=True)
+class Interval:
+    """The values of one column strictly between ``lo`` and ``hi`` (None: unbounded)."""
+
+    column: str
+    lo: float | None = None
+    hi: float | None = None
+
+    def aggregates(self, i: int, levels: Column) -> list[Column]:
+        c = F.col(self.column)
+        above = c.isNotNull() if self.lo is None else c > self.lo
+        below = c.isNotNull() if self.hi is None else c < self.hi
+        return [
+            F.count(c).alias(f"all{i}"),
+            F.count_if(F.lit(False) if self.lo is None else c < self.lo).alias(f"below_lo{i}"),
+            F.count_if(F.lit(False) if self.lo is None else c <= self.lo).alias(f"to_lo{i}"),
+            F.count_if(below).alias(f"below_hi{i}"),
+            F.count_if(below if self.hi is None else c <= self.hi).alias(f"to_hi{i}"),
+            F.min(F.when(above, c)).alias(f"first{i}"),
+            F.max(F.when(below, c)).alias(f"last{i}"),
+            F.percentile_approx(F.when(above & below, c), levels, STEPS).alias(f"inside{i}"),
+        ]
+
+
+def _ranks(count: int, level: float) -> tuple[int, int, float]:
+    h = (count - 1) * level
+    return math.floor(h), math.ceil(h), h - math.floor(h)
+
+
+def _between(x_lo: float, x_hi: float, share: float) -> float:
+    return float(x_lo) if share == 0 or x_lo == x_hi else float(x_lo + share * (x_hi - x_lo))
+
+
+def _value_at(rank: int, at: Interval, seen: dict) -> float | None:
+    """The value at a rank of the whole column, if this pass settles it."""
+    if seen["below_lo"] <= rank < seen["to_lo"]:
+        return at.lo
+    if rank == seen["to_lo"]:
+        return seen["first"]
+    if rank == seen["below_hi"] - 1:
+        return seen["last"]
+    if seen["below_hi"] <= rank < seen["to_hi"]:
+        return at.hi
+    return None
+
+
+def _narrowed(r_lo: int, r_hi: int, at: Interval, seen: dict) -> Interval:
+    """A smaller interval that should hold both ranks; the next pass checks that it does."""
+    if r_lo < seen["to_lo"]:
+        return Interval(at.column, None, seen["first"])
+    if r_hi >= seen["below_hi"]:
+        return Interval(at.column, seen["last"], None)
+    size = seen["below_hi"] - seen["to_lo"]
+    # The sketch's error and half a step between readings; it is exact for few values.
+    margin = 0 if 2 * size < STEPS else 2 * size // STEPS + 1
+    first = round((r_lo - seen["to_lo"] - margin - 0.5) / size * STEPS)
+    last = round((r_hi - seen["to_lo"] + margin + 1.5) / size * STEPS)
+    return Interval(at.column, seen["inside"][first] if first >= 0 else at.lo,
+                    seen["inside"][last] if last <= STEPS else at.hi)
+
+
+def exact_quantiles(df: DataFrame, columns: Mapping[str, Column], specs: Sequence[Spec]
+                    ) -> dict[Spec, float | None]:
+    """Exact interpolated quantiles for every (column name, level) in ``specs``."""
+    values, names = _narrow(df, columns, specs)
+    levels = F.lit(np.linspace(0, 1, STEPS + 1))
+    found: dict[Spec, float | None] = {}
+    search = {s: Interval(names[s[0]]) for s in specs}
     # The passes read only these narrow columns: keep them for the fit
     # (a lost block is recomputed from lineage) and release them afterwards.
     values = values.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        return _exact(values, specs, idx, max_bracket_rows)
+        while search:
+            intervals = list(dict.fromkeys(search.values()))
+            row = values.agg(*[a for i, at in enumerate(intervals) for a in at.aggregates(i, levels)]).first()
+            seen = {at: {k: row[f"{k}{i}"] for k in ("all", "below_lo", "to_lo", "below_hi", "to_hi",
+                                                     "first", "last", "inside")}
+                    for i, at in enumerate(intervals)}
+            for spec, at in list(search.items()):
+                count = seen[at]["all"]
+                r_lo, r_hi, share = _ranks(count, spec[1])
+                x_lo, x_hi = (_value_at(r, at, seen[at]) if count else None for r in (r_lo, r_hi))
+                if count and (x_lo is None or x_hi is None):
+                    search[spec] = _narrowed(r_lo, r_hi, at, seen[at])
+                else:
+                    found[spec] = _between(x_lo, x_hi, share) if count else None
+                    del search[spec]
     finally:
         values.unpersist()
-
-
-def _exact(values: DataFrame, specs: list[Spec], idx: dict[str, int],
-           max_bracket_rows: int) -> dict[Spec, float | None]:
-    # Pass 1: counts and sketch brackets.
-    # One sketch per column, queried at both edges of every level's bracket.
-    edges: dict[str, list[float]] = {}
-    for n, q in specs:
-        edges.setdefault(n, []).extend([max(0.0, q - BRACKET_WIDTH), min(1.0, q + BRACKET_WIDTH)])
-    aggs = [F.count(f"c{i}").alias(f"m{i}") for i in range(len(idx))]
-    aggs += [F.percentile_approx(f"c{idx[n]}", e, SKETCH_ACCURACY).alias(f"b{idx[n]}") for n, e in edges.items()]
-    first = values.agg(*aggs).collect()[0]
-
-    result: dict[Spec, float | None] = {}
-    pending: dict[int, tuple[int, int, float, float | None, float | None]] = {}
-    size: dict[int, float] = {}
-    seen: dict[str, int] = {}
-    for j, (n, q) in enumerate(specs):
-        k = seen.get(n, 0)
-        seen[n] = k + 1
-        m = first[f"m{idx[n]}"]
-        if not m:
-            result[(n, q)] = None
-            continue
-        h = (m - 1) * q
-        lo, hi = first[f"b{idx[n]}"][2 * k], first[f"b{idx[n]}"][2 * k + 1]
-        pending[j] = (math.floor(h), math.ceil(h), h, lo, hi)
-        size[j] = m * 2 * (BRACKET_WIDTH + 1.0 / SKETCH_ACCURACY)
-
-    # Narrow brackets that would still hold too many values (very large inputs).
-    for _round in range(MAX_REFINEMENTS):
-        wide = {j: t for j, t in pending.items() if size[j] > max_bracket_rows and t[3] is not None}
-        if not wide:
-            break
-        for j, (t, est) in _refine(values, specs, idx, wide).items():
-            pending[j] = t
-            size[j] = est
-
-    # Pass 2: rank the values inside each bracket, after one group holding the
-    # count of values below it; a bracket that misses a needed rank is widened
-    # to the whole column and ranked again (an unbounded bracket cannot miss).
-    for _attempt in range(2):
-        if not pending:
-            break
-        found = _rank_in_brackets(values, specs, idx, pending)
-        missed = {}
-        for j, (r_lo, r_hi, h, _, _) in pending.items():
-            got = found.get(j, {})
-            if "lo" in got and "hi" in got:
-                result[specs[j]] = _interpolate(got["lo"], got["hi"], h)
-            else:
-                missed[j] = (r_lo, r_hi, h, None, None)
-        pending = missed
-    if pending:
-        raise RuntimeError("quantile bracket search did not converge")
-    return {s: result[s] for s in specs}
-
-
-def _refine(values: DataFrame, specs: list[Spec], idx: dict[str, int], wide: dict[int, tuple]
-            ) -> dict[int, tuple[tuple, float]]:
-    """One pass: counts below and inside each bracket and a sketch of the values inside it.
-
-    The inside sketch, read at a fine grid of levels, gives a sub-bracket
-    around the target ranks; its expected size shrinks by a factor of several
-    hundred. A bracket that turns out to miss its ranks is widened to the
-    whole column (the ranked pass then still finds them exactly).
-    """
-    aggs = []
-    for j, (_, _, _, lo, hi) in wide.items():
-        c = F.col(f"c{idx[specs[j][0]]}")
-        inside = (c >= F.lit(lo)) & (c <= F.lit(hi))
-        aggs += [F.count_if(c < F.lit(lo)).alias(f"below{j}"), F.count_if(inside).alias(f"in{j}"),
-                 F.percentile_approx(F.when(inside, c), REFINE_GRID, SKETCH_ACCURACY).alias(f"g{j}")]
-    row = values.agg(*aggs).collect()[0]
-    out = {}
-    steps = len(REFINE_GRID) - 1
-    for j, (r_lo, r_hi, h, lo, hi) in wide.items():
-        below, inside, grid = row[f"below{j}"], row[f"in{j}"], row[f"g{j}"]
-        t_lo, t_hi = r_lo - below, r_hi - below
-        if t_lo < 0 or t_hi >= inside or not grid:
-            out[j] = ((r_lo, r_hi, h, None, None), float("inf"))
-            continue
-        slack = 2.0 / SKETCH_ACCURACY
-        q_lo = max(0.0, t_lo / max(inside - 1, 1) - slack)
-        q_hi = min(1.0, t_hi / max(inside - 1, 1) + slack)
-        i_lo = max(0, math.floor(q_lo * steps))
-        i_hi = min(steps, math.ceil(q_hi * steps))
-        est = inside * ((i_hi - i_lo) / steps + 2 * slack)
-        out[j] = ((r_lo, r_hi, h, grid[i_lo], grid[i_hi]), est)
-    return out
-
-
-def _rank_in_brackets(values: DataFrame, specs: list[Spec], idx: dict[str, int],
-                      targets: dict[int, tuple]) -> dict[int, dict[str, float]]:
-    """For each target, the values at its two absolute ranks, when they lie in its bracket."""
-    picks = []
-    for j, (_, _, _, lo, hi) in targets.items():
-        c = F.col(f"c{idx[specs[j][0]]}")
-        inside = c.isNotNull()
-        if lo is not None:
-            inside = inside & (c >= F.lit(lo))
-        if hi is not None:
-            inside = inside & (c <= F.lit(hi))
-        item = F.when(inside, F.struct(F.lit(j).alias("k"), F.lit(False).alias("below"), c.alias("x")))
-        if lo is not None:
-            below = F.struct(F.lit(j).alias("k"), F.lit(True).alias("below"),
-                             F.lit(None).cast("double").alias("x"))
-            item = F.when(c < F.lit(lo), below).otherwise(item)
-        picks.append(item)
-    counted = (
-        values.select(F.explode(F.array(*picks)).alias("e"))
-        .where(F.col("e").isNotNull())
-        .select("e.k", "e.below", "e.x")
-        .groupBy("k", "below", "x").agg(F.count(F.lit(1)).alias("n"))
-    )
-    # The below-bracket group sorts first, so running sums are absolute ranks.
-    w = Window.partitionBy("k").orderBy(F.col("below").desc(), F.col("x").asc()) \
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    ranked = counted.withColumn("upto", F.sum("n").over(w)).withColumn("start", F.col("upto") - F.col("n"))
-    want = F.create_map(*[x for j, t in targets.items() for x in (F.lit(j), F.array(F.lit(t[0]), F.lit(t[1])))])
-    sel = ranked.where(~F.col("below")).withColumn("want", want[F.col("k")])
-    hit_lo = (F.col("start") <= F.col("want")[0]) & (F.col("want")[0] < F.col("upto"))
-    hit_hi = (F.col("start") <= F.col("want")[1]) & (F.col("want")[1] < F.col("upto"))
-    rows = sel.where(hit_lo | hit_hi).select("k", "x", hit_lo.alias("is_lo"), hit_hi.alias("is_hi")).collect()
-    found: dict[int, dict[str, float]] = {}
-    for r in rows:
-        slot = found.setdefault(r["k"], {})
-        if r["is_lo"]:
-            slot["lo"] = r["x"]
-        if r["is_hi"]:
-            slot["hi"] = r["x"]
-    return found
-
-
-def approx_quantiles(
-    df: DataFrame,
-    columns: Mapping[str, Column],
-    specs: Sequence[Spec],
-    accuracy: int = APPROX_ACCURACY,
-) -> dict[Spec, float | None]:
-    """Quantiles within m / accuracy ranks of the exact ones, in bounded memory."""
-    specs = list(dict.fromkeys(specs))
-    names = list(dict.fromkeys(n for n, _ in specs))
-    values = df.select(*[columns[n].cast("double").alias(f"c{i}") for i, n in enumerate(names)])
-    idx = {n: i for i, n in enumerate(names)}
-    aggs = [F.count(f"c{i}").alias(f"m{i}") for i in range(len(names))]
-    for j, (n, q) in enumerate(specs):
-        aggs.append(F.percentile_approx(f"c{idx[n]}", q, accuracy).alias(f"a{j}"))
-    row = values.agg(*aggs).collect()[0]
-    result: dict[Spec, float | None] = {}
-    small = []
-    for j, (n, q) in enumerate(specs):
-        m = row[f"m{idx[n]}"]
-        if not m:
-            result[(n, q)] = None
-        elif m < APPROX_EXACT_BELOW:
-            small.append((n, q))
-        else:
-            result[(n, q)] = float(row[f"a{j}"])
-    if small:
-        result.update(exact_quantiles(df, columns, small))
-    return {s: result[s] for s in specs}
+    return {s: found[s] for s in specs}
+
+
+def _narrow(df: DataFrame, columns: Mapping[str, Column], specs: Sequence[Spec]) -> tuple[DataFrame, dict[str, str]]:
+    """Only the columns that ``specs`` name, as doubles, and what each is called."""
+    names = {n: f"c{i}" for i, n in enumerate(dict.fromkeys(n for n, _ in specs))}
+    return df.select(*[columns[n].cast("double").alias(c) for n, c in names.items()]), names
+
+
+def approx_quantiles(df: DataFrame, columns: Mapping[str, Column], specs: Sequence[Spec],
+                     accuracy: int = APPROX_ACCURACY) -> dict[Spec, float | None]:
+    """Quantiles within about m / accuracy ranks of the exact ones, in bounded memory and two scans."""
+    values, names = _narrow(df, columns, specs)
+    counts = values.agg(*[F.count(c).alias(c) for c in names.values()]).first()
+    ranks = {s: _ranks(counts[names[s[0]]], s[1]) for s in specs if counts[names[s[0]]]}
+    if not ranks:
+        return dict.fromkeys(specs)
+    # A level half a rank above r / m is read as the value at rank r.
+    row = values.agg(*[
+        F.percentile_approx(names[n], [(r + 0.5) / counts[names[n]] for r in ranks[n, q][:2]], accuracy).alias(f"q{i}")
+        for i, (n, q) in enumerate(ranks)]).first()
+    found = {s: _between(*row[f"q{i}"], ranks[s][2]) for i, s in enumerate(ranks)}
+    return {s: found.get(s) for s in specs}

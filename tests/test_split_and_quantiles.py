@@ -60,7 +60,7 @@ def test_split_plan_has_no_single_partition_window(spark):
 
 def test_exact_quantiles_match_brute_force(spark):
     rng = random.Random(7)
-    for n in (0, 1, 2, 7, 500, 30_000):
+    for n in (0, 1, 2, 7, 500, 2_500, 50_000):
         # Heavy ties (0, 1, 9.99) and NULLs, as in real amounts.
         a = [rng.choice([None, 0.0, 1.0, 9.99, rng.expovariate(0.01)]) for _ in range(n)]
         b = [rng.gauss(0, 1) for _ in range(n)]
@@ -82,21 +82,23 @@ def test_median_of_even_count_is_mean_of_middle_values(spark):
 
 def test_approx_quantiles_stay_within_a_thousandth_of_the_level(spark):
     rng = random.Random(3)
-    for n in (40, 3000, 50_000):
+    for n in (0, 1, 40, 3000, 50_000):
         xs = [rng.lognormvariate(3, 1.5) for _ in range(n)]
         df = spark.createDataFrame([(x,) for x in xs], "x double")
         levels = [0.05, 0.5, 0.95, 0.99]
         got = approx_quantiles(df, {"x": F.col("x")}, [("x", q) for q in levels])
+        if not n:
+            assert set(got.values()) == {None}
+            continue
         for q in levels:
             assert _brute(xs, q - 0.001) <= got[("x", q)] <= _brute(xs, q + 0.001), (n, q)
 
 
-def test_bracket_refinement_keeps_quantiles_exact(spark):
-    rng = random.Random(5)
-    xs = [rng.choice([0.0, 9.99, rng.gauss(50, 20)]) for _ in range(40_000)]
-    df = spark.createDataFrame([(x,) for x in xs], "x double")
-    specs = [("x", q) for q in (0.05, 0.5, 0.95, 0.99)]
-    # A tiny bracket limit forces the narrowing passes.
-    got = exact_quantiles(df, {"x": F.col("x")}, specs, max_bracket_rows=5)
-    for c, q in specs:
-        assert math.isclose(got[(c, q)], _brute(xs, q), rel_tol=1e-12, abs_tol=1e-12), q
+def test_quantiles_between_large_groups_of_equal_values(spark):
+    # Almost all values are one of two; the middle ranks fall on, between and beside them.
+    for left, right in ((20_000, 20_000), (20_001, 19_999), (19_998, 20_000)):
+        xs = [1.0] * left + [2.0] * right + [1.5, 1.25]
+        df = spark.createDataFrame([(x,) for x in xs], "x double")
+        specs = [("x", q) for q in (0.0, 0.4999, 0.5, 0.50001, 1.0)]
+        got = exact_quantiles(df, {"x": F.col("x")}, specs)
+        assert [got[s] for s in specs] == [_brute(xs, q) for _, q in specs]
