@@ -17,14 +17,15 @@ from cardwatch import config as C
 from cardwatch.functions.columns import flag, hour_of_day, is_night
 from cardwatch.operators.quantiles import approx_quantiles, exact_quantiles
 
-# The 66 model features in table order, with the signal and flag blocks spread.
-MODEL_FEATURES: tuple[str, ...] = (
-    ("Time",) + C.SIGNAL_COLUMNS
-    + ("Amount", "log_amount", "is_high_amount", "is_very_high_amount", "is_micro_amount",
-       "hour_proxy", "is_night_proxy")
-    + tuple(f"{v}_extreme" for v in C.SIGNAL_COLUMNS)
-    + ("extreme_v_count", "pca_anomaly_score")
-)
+def model_features(signals: Sequence[str] = C.SIGNAL_COLUMNS) -> tuple[str, ...]:
+    """Names of the model features in table order: 66 for 28 signals, with both arrays spread."""
+    return ("Time", *signals, "Amount", "log_amount", "is_high_amount", "is_very_high_amount", "is_micro_amount",
+            "hour_proxy", "is_night_proxy", *[f"{v}_extreme" for v in signals], "extreme_v_count",
+            "pca_anomaly_score")
+
+
+MODEL_FEATURES = model_features()
+
 
 @dataclass(frozen=True)
 class Cutoffs:
@@ -57,8 +58,8 @@ class Cutoffs:
 
 
 def signal_columns(columns: Sequence[str]) -> list[str]:
-    """Signal columns of a frame: names that start with an upper-case V and a digit."""
-    return [c for c in columns if len(c) > 1 and c[0] == "V" and c[1:].isdigit()]
+    """Signal columns of a frame, an upper-case V and a number, in the order of the numbers."""
+    return sorted((c for c in columns if c[0] == "V" and c[1:].isdecimal()), key=lambda c: int(c[1:]))
 
 
 def _cutoff_specs(df: DataFrame, levels: dict[str, float], tail_level: float):
@@ -146,15 +147,16 @@ def anomaly_features(columns: Sequence[str], cut: Cutoffs) -> dict[str, Column]:
 
 
 def feature_table(df: DataFrame, cut: Cutoffs, keep: Sequence[str] = ("Class",)) -> DataFrame:
-    """The feature table: txn_id, the 66 features (signals and flags as arrays), plus ``keep``.
+    """The feature table: txn_id, the features (signals and flags as arrays), plus ``keep``.
 
+    The arrays hold the signals that ``cut`` was fitted on, in the order of their numbers.
     Raw values are kept as given; NULL stays NULL. One projection.
     """
     cols = df.columns
     amount = amount_features(F.col("Amount"), cut)
     time = time_features(cols)
     anomaly = anomaly_features(cols, cut)
-    signals = [s for s in C.SIGNAL_COLUMNS]
+    signals = signal_columns(cut.signals)
     v = F.array(*[F.col(s).cast("double") if s in cols else F.lit(None).cast("double") for s in signals])
     flags = dict(extreme_flags(cols, cut))
     v_extreme = F.array(*[flags.get(f"{s}_extreme", F.lit(0)) for s in signals])

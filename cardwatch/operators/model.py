@@ -11,6 +11,7 @@ means and divisors, two weights, the trees) ever reach the driver.
 from __future__ import annotations
 
 import json
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
@@ -20,41 +21,36 @@ from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from cardwatch import config as C
 from cardwatch.config import FraudConfig
 from cardwatch.operators import features as feat
 from cardwatch.operators.quantiles import approx_quantiles, exact_quantiles
 
 
-def feature_columns(featured: DataFrame) -> dict[str, Column]:
-    """The 66 model features of a feature table, as named double columns."""
-    cols: dict[str, Column] = {}
-    arrays = {"v": [f"{s}" for s in feat.C.SIGNAL_COLUMNS],
-              "v_extreme": [f"{s}_extreme" for s in feat.C.SIGNAL_COLUMNS]}
-    for name in feat.MODEL_FEATURES:
-        if name in featured.columns:
-            cols[name] = F.col(name).cast("double")
-    for arr, names in arrays.items():
-        for j, n in enumerate(names):
-            cols[n] = F.col(arr)[j].cast("double")
-    return {n: cols[n] for n in feat.MODEL_FEATURES}
+def feature_columns(featured: DataFrame, signals: Sequence[str] = C.SIGNAL_COLUMNS) -> dict[str, Column]:
+    """The model features of a feature table with these signals, as named double columns."""
+    spread = {s: F.col("v")[j] for j, s in enumerate(signals)}
+    spread |= {f"{s}_extreme": F.col("v_extreme")[j] for j, s in enumerate(signals)}
+    return {n: spread.get(n, F.col(n)).cast("double") for n in feat.model_features(signals)}
 
 
-def fit_medians(featured: DataFrame, approximate: bool = False) -> tuple[dict[str, float | None], dict[str, int]]:
+def fit_medians(featured: DataFrame, approximate: bool = False, signals: Sequence[str] = C.SIGNAL_COLUMNS
+                ) -> tuple[dict[str, float | None], dict[str, int]]:
     """Median (interpolated at 0.5) of every feature over its non-NULL values, and NULL counts."""
-    cols = feature_columns(featured)
+    cols = feature_columns(featured, signals)
     fit = approx_quantiles if approximate else exact_quantiles
     q = fit(featured, cols, [(n, 0.5) for n in cols])
     nulls = featured.agg(*[F.count_if(c.isNull()).alias(n) for n, c in cols.items()]).collect()[0]
     return {n: q[(n, 0.5)] for n in cols}, {n: int(nulls[n]) for n in cols}
 
 
-def fit_scaling(featured: DataFrame, medians: dict[str, float | None]
+def fit_scaling(featured: DataFrame, medians: dict[str, float | None], signals: Sequence[str] = C.SIGNAL_COLUMNS
                 ) -> dict[str, tuple[float, float, float]]:
     """(mean, population std, divisor) per feature after median filling; divisor 1 when std is 0.
 
     Features with no values at all (NULL median) are skipped.
     """
-    cols = feature_columns(featured)
+    cols = feature_columns(featured, signals)
     usable = [n for n in cols if medians.get(n) is not None]
     filled = {n: F.coalesce(cols[n], F.lit(medians[n])) for n in usable}
     row = featured.agg(*[agg for n in usable for agg in (
@@ -84,17 +80,21 @@ class FraudModel:
     scaling: dict[str, tuple[float, float, float]]
     forest: RandomForestClassificationModel
 
+    @property
+    def signals(self) -> list[str]:
+        return feat.signal_columns(self.cutoffs.signals)
+
     @property
     def inputs(self) -> list[str]:
-        return [n for n in feat.MODEL_FEATURES if n in self.scaling]
+        return [n for n in feat.model_features(self.signals) if n in self.scaling]
 
     def model_inputs(self, featured: DataFrame, keep: list[str]) -> DataFrame:
         """``keep`` columns plus the assembled, imputed and scaled feature vector."""
-        cols = feature_columns(featured)
-        scaled = [((F.coalesce(cols[n], F.lit(self.medians[n])) - F.lit(self.scaling[n][0]))
-                   / F.lit(self.scaling[n][2])).alias(n) for n in self.inputs]
-        projected = featured.select(*[F.col(k) for k in keep], *scaled)
-        return VectorAssembler(inputCols=self.inputs, outputCol="features").transform(projected) \
+        cols = feature_columns(featured, self.signals)
+        scaled = {f"_in_{n}": (F.coalesce(cols[n], F.lit(self.medians[n])) - F.lit(self.scaling[n][0]))
+                  / F.lit(self.scaling[n][2]) for n in self.inputs}
+        projected = featured.select(*keep, *[c.alias(n) for n, c in scaled.items()])
+        return VectorAssembler(inputCols=list(scaled), outputCol="features").transform(projected) \
             .select(*keep, "features")
 
     def score_features(self, featured: DataFrame, keep: list[str]) -> DataFrame:
@@ -106,9 +106,9 @@ class FraudModel:
         return feat.feature_table(rows, self.cutoffs, keep=keep)
 
     def importances(self) -> list[tuple[str, float]]:
-        """(feature, importance) for all 66 features in table order; dropped features get 0."""
+        """(feature, importance) for every feature in table order; dropped features get 0."""
         imp = dict(zip(self.inputs, self.forest.featureImportances.toArray().tolist()))
-        return [(n, float(imp.get(n, 0.0))) for n in feat.MODEL_FEATURES]
+        return [(n, float(imp.get(n, 0.0))) for n in feat.model_features(self.signals)]
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Write the forest and the fitted numbers under ``path`` (any Hadoop file system)."""
@@ -157,8 +157,9 @@ def _fit(train_rows: DataFrame, cfg: FraudConfig, approximate: bool) -> FraudMod
     total = sum(counts.values())
     cut = feat.fit_cutoffs(train_rows, cfg.amount_levels, cfg.tail_level, approximate)
     featured = feat.feature_table(train_rows, cut, keep=("Class",))
-    medians, _ = fit_medians(featured, approximate)
-    scaling = fit_scaling(featured, medians)
+    signals = feat.signal_columns(cut.signals)
+    medians, _ = fit_medians(featured, approximate, signals)
+    scaling = fit_scaling(featured, medians, signals)
     if not scaling:
         raise ValueError("no feature has a value on the training rows")
     weight = None

@@ -9,8 +9,8 @@ quantile. Every pass is one aggregate over the input: it counts the values up to
 either end of the interval, which settles the ranks exactly, and sketches the
 values inside, which gives the next interval, hundreds of times smaller. Nothing
 is sorted or copied, each pass shrinks every open interval whatever the ties, and
-the number of passes grows with the logarithm of the row count (three for
-thousands of rows, five or six for 10^11).
+the number of passes grows with the logarithm of the row count (two for
+thousands of rows, five for 10^11).
 
 ``approx_quantiles`` counts the values and then reads one fine sketch at the two
 ranks. The sketch is off by at most one in ten thousand ranks.
@@ -30,7 +30,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 #: Readings taken of the values inside an interval, and the accuracy of their sketch.
-STEPS = 2000
+STEPS = 500
 APPROX_ACCURACY = 10_000
 
 Spec = tuple[str, float]
@@ -44,20 +44,24 @@ class Interval:
     lo: float | None = None
     hi: float | None = None
 
-    def aggregates(self, i: int, levels: Column) -> list[Column]:
+    def aggregates(self, levels: Column) -> dict[str, Column]:
+        """What a pass reads: values up to either end, their neighbours, and a sketch of the inside."""
         c = F.col(self.column)
         above = c.isNotNull() if self.lo is None else c > self.lo
         below = c.isNotNull() if self.hi is None else c < self.hi
-        return [
-            F.count(c).alias(f"all{i}"),
-            F.count_if(F.lit(False) if self.lo is None else c < self.lo).alias(f"below_lo{i}"),
-            F.count_if(F.lit(False) if self.lo is None else c <= self.lo).alias(f"to_lo{i}"),
-            F.count_if(below).alias(f"below_hi{i}"),
-            F.count_if(below if self.hi is None else c <= self.hi).alias(f"to_hi{i}"),
-            F.min(F.when(above, c)).alias(f"first{i}"),
-            F.max(F.when(below, c)).alias(f"last{i}"),
-            F.percentile_approx(F.when(above & below, c), levels, STEPS).alias(f"inside{i}"),
-        ]
+        read = {"inside": F.percentile_approx(F.when(above & below, c), levels, STEPS)}
+        if self.lo is not None:
+            read |= {"below_lo": F.count_if(c < self.lo), "to_lo": F.count_if(c <= self.lo),
+                     "first": F.min(F.when(above, c))}
+        if self.hi is not None:
+            read |= {"below_hi": F.count_if(below), "to_hi": F.count_if(c <= self.hi),
+                     "last": F.max(F.when(below, c))}
+        return read
+
+    def unbounded(self, count: int, inside: list[float] | None) -> dict:
+        """The readings that follow without a scan where an end is open."""
+        first, last = (inside[0], inside[-1]) if inside else (None, None)
+        return {"below_lo": 0, "to_lo": 0, "first": first, "below_hi": count, "to_hi": count, "last": last}
 
 
 def _ranks(count: int, level: float) -> tuple[int, int, float]:
@@ -79,6 +83,9 @@ def _value_at(rank: int, at: Interval, seen: dict) -> float | None:
         return seen["last"]
     if seen["below_hi"] <= rank < seen["to_hi"]:
         return at.hi
+    size = seen["below_hi"] - seen["to_lo"]
+    if seen["to_lo"] < rank < seen["below_hi"] and 2 * size < STEPS:  # the sketch still holds every value
+        return seen["inside"][round((rank - seen["to_lo"] + 0.5) / size * STEPS)]
     return None
 
 
@@ -89,8 +96,7 @@ def _narrowed(r_lo: int, r_hi: int, at: Interval, seen: dict) -> Interval:
     if r_hi >= seen["below_hi"]:
         return Interval(at.column, seen["last"], None)
     size = seen["below_hi"] - seen["to_lo"]
-    # The sketch's error and half a step between readings; it is exact for few values.
-    margin = 0 if 2 * size < STEPS else 2 * size // STEPS + 1
+    margin = 2 * size // STEPS + 1  # the sketch's error and half a step between readings
     first = round((r_lo - seen["to_lo"] - margin - 0.5) / size * STEPS)
     last = round((r_hi - seen["to_lo"] + margin + 1.5) / size * STEPS)
     return Interval(at.column, seen["inside"][first] if first >= 0 else at.lo,
@@ -102,26 +108,29 @@ def exact_quantiles(df: DataFrame, columns: Mapping[str, Column], specs: Sequenc
     """Exact interpolated quantiles for every (column name, level) in ``specs``."""
     values, names = _narrow(df, columns, specs)
     levels = F.lit(np.linspace(0, 1, STEPS + 1))
-    found: dict[Spec, float | None] = {}
     search = {s: Interval(names[s[0]]) for s in specs}
     # The passes read only these narrow columns: keep them for the fit
     # (a lost block is recomputed from lineage) and release them afterwards.
     values = values.persist(StorageLevel.MEMORY_AND_DISK)
     try:
+        counts = values.agg(*[F.count(c).alias(c) for c in names.values()]).first()
+        found = {s: None for s, at in search.items() if not counts[at.column]}
+        search = {s: at for s, at in search.items() if s not in found}
         while search:
-            intervals = list(dict.fromkeys(search.values()))
-            row = values.agg(*[a for i, at in enumerate(intervals) for a in at.aggregates(i, levels)]).first()
-            seen = {at: {k: row[f"{k}{i}"] for k in ("all", "below_lo", "to_lo", "below_hi", "to_hi",
-                                                     "first", "last", "inside")}
-                    for i, at in enumerate(intervals)}
+            reads = [(at, k, c) for at in dict.fromkeys(search.values()) for k, c in at.aggregates(levels).items()]
+            row = values.agg(*[c.alias(f"r{i}") for i, (_, _, c) in enumerate(reads)]).first()
+            seen: dict[Interval, dict] = {}
+            for (at, k, _), value in zip(reads, row, strict=True):
+                if k == "inside":
+                    seen[at] = at.unbounded(counts[at.column], value)
+                seen[at][k] = value
             for spec, at in list(search.items()):
-                count = seen[at]["all"]
-                r_lo, r_hi, share = _ranks(count, spec[1])
-                x_lo, x_hi = (_value_at(r, at, seen[at]) if count else None for r in (r_lo, r_hi))
-                if count and (x_lo is None or x_hi is None):
+                r_lo, r_hi, share = _ranks(counts[at.column], spec[1])
+                x_lo, x_hi = (_value_at(r, at, seen[at]) for r in (r_lo, r_hi))
+                if x_lo is None or x_hi is None:
                     search[spec] = _narrowed(r_lo, r_hi, at, seen[at])
                 else:
-                    found[spec] = _between(x_lo, x_hi, share) if count else None
+                    found[spec] = _between(x_lo, x_hi, share)
                     del search[spec]
     finally:
         values.unpersist()

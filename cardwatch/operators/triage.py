@@ -17,18 +17,23 @@ SCORED_COLUMNS: tuple[str, ...] = (
 )
 
 
-def triage_columns(columns, p: Column, threshold: float, gate: float = 0.70) -> list[Column]:
-    """alert_flag, risk_band, alert_reason, review_priority, recommended_action for a score."""
+def score_columns(p: Column, threshold: float) -> list[Column]:
+    """alert_flag, risk_band, review_priority and recommended_action: what the score alone decides."""
     band = fn.risk_band(p)
     return [
         fn.alert_flag(p, threshold).alias("alert_flag"),
         band.alias("risk_band"),
-        fn.alert_reason(columns, p, gate).alias("alert_reason"),
         fn.review_priority(band).alias("review_priority"),
         fn.recommended_action(band).alias("recommended_action"),
     ]
 
 
+def triage_columns(columns, p: Column, threshold: float, gate: float = 0.70) -> list[Column]:
+    """alert_flag, risk_band, alert_reason, review_priority, recommended_action for a score."""
+    alert, band, *routing = score_columns(p, threshold)
+    return [alert, band, fn.alert_reason(columns, p, gate).alias("alert_reason"), *routing]
+
+
 def triage(df: DataFrame, threshold: float = 0.50, gate: float = 0.70,
            score: str = "fraud_probability") -> DataFrame:
     """Append the five triage columns to a frame holding features and a score."""
@@ -58,7 +63,7 @@ def investigator_order(columns) -> list[str]:
     return front + rest + (["txn_id"] if "txn_id" in columns else [])
 
 
-def global_rank(df: DataFrame, order: list[Column], name: str = "queue_rank") -> DataFrame:
+def global_rank(df: DataFrame, order: list[Column], name: str = "queue_rank", kind: str = "int") -> DataFrame:
     """Number rows 1..n in a total order without a single-partition window.
 
     The frame is range-partitioned and sorted once and checkpointed to the
@@ -82,7 +87,7 @@ def global_rank(df: DataFrame, order: list[Column], name: str = "queue_rank") ->
     within = F.col("_mid") - F.shiftleft(F.col("_pid").cast("long"), 33)
     return (
         ordered.join(F.broadcast(offsets), "_pid")
-        .withColumn(name, (F.col("_off") + within + F.lit(1)).cast("int"))
+        .withColumn(name, (F.col("_off") + within + F.lit(1)).cast(kind))
         .drop("_pid", "_mid", "_off")
     )
 

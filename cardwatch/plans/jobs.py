@@ -16,7 +16,8 @@ from cardwatch.functions import columns as fn
 from cardwatch.operators import current, features, metrics, reports, rules, split, triage
 from cardwatch.plans import monitoring
 from cardwatch.plans.scoring import ProductionData, split_rows
-from cardwatch.sources import csv_lines, tables
+from cardwatch.session import new_run_dir
+from cardwatch.sources import csv_lines, exports, tables
 
 CFG = FraudConfig()
 
@@ -110,8 +111,7 @@ def approx_tail_cutoffs(spark: SparkSession, base_dir: str) -> DataFrame:
 def train_cutoffs(spark: SparkSession, base_dir: str) -> DataFrame:
     """Amount and signal cutoffs fitted on the training split only."""
     d = _data(spark, base_dir)
-    train = d.valid.join(split_rows(d.split(), "train").select("txn_id"), "txn_id")
-    cut = features.fit_cutoffs(train)
+    cut = features.fit_cutoffs(split_rows(d.rows_with_split(), "train"))
     return spark.createDataFrame(cut.rows(), "cutoff_name string, cutoff double")
 
 
@@ -128,7 +128,8 @@ def amount_features(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def time_features(spark: SparkSession, base_dir: str) -> DataFrame:
     """Hour of day and the off-hours flag."""
-    return _data(spark, base_dir).features().select("txn_id", "Time", "hour_proxy", "is_night_proxy")
+    valid = _data(spark, base_dir).valid
+    return valid.select("txn_id", "Time", *[c.alias(n) for n, c in features.time_features(valid.columns).items()])
 
 
 def extreme_flags(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -157,12 +158,12 @@ def scored_transactions(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def alert_flag(spark: SparkSession, base_dir: str) -> DataFrame:
     """Alert at the operating threshold, inclusive."""
-    return _data(spark, base_dir).scored().select("txn_id", "fraud_probability", "alert_flag")
+    return _data(spark, base_dir).graded().select("txn_id", "fraud_probability", "alert_flag")
 
 
 def risk_band(spark: SparkSession, base_dir: str) -> DataFrame:
     """Fixed risk band of every score."""
-    return _data(spark, base_dir).scored().select("txn_id", "fraud_probability", "risk_band")
+    return _data(spark, base_dir).graded().select("txn_id", "fraud_probability", "risk_band")
 
 
 def alert_reason(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -172,13 +173,14 @@ def alert_reason(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def review_routing(spark: SparkSession, base_dir: str) -> DataFrame:
     """Review priority and recommended action per band."""
-    return _data(spark, base_dir).scored().select("txn_id", "risk_band", "review_priority",
+    return _data(spark, base_dir).graded().select("txn_id", "risk_band", "review_priority",
                                                   "recommended_action")
 
 
 def alert_queue(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The prioritised investigator queue of all alerts."""
-    return triage.alert_queue(_data(spark, base_dir).scored())
+    """Write the prioritised investigator queue of all alerts and return it."""
+    return exports.write_table(triage.alert_queue(_data(spark, base_dir).scored()),
+                               f"{new_run_dir(spark, 'alert-queue')}/alert_queue")
 
 
 def top_alerts(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -190,11 +192,11 @@ def top_alerts(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def threshold_sweep(spark: SparkSession, base_dir: str) -> DataFrame:
     """Alert volume and quality at each candidate threshold."""
-    return metrics.threshold_sweep(_data(spark, base_dir).scored(), CFG.thresholds)
+    return metrics.threshold_sweep(_data(spark, base_dir).graded(), CFG.thresholds)
 
 
 def _holdout_sweep(d: ProductionData) -> DataFrame:
-    scored = d.scored_with_split().where(F.col("split").isin("validation", "test"))
+    scored = d.graded_with_split().where(F.col("split").isin("validation", "test"))
     return metrics.threshold_sweep(scored, CFG.thresholds, by=["split"])
 
 
@@ -204,7 +206,7 @@ def threshold_sweep_by_split(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def _selection(d: ProductionData) -> DataFrame:
-    val = split_rows(d.scored_with_split(), "validation")
+    val = split_rows(d.graded_with_split(), "validation")
     return metrics.select_threshold(metrics.threshold_sweep(val, CFG.thresholds), CFG.precision_floor)
 
 
@@ -215,7 +217,7 @@ def threshold_selection(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def monitoring_mode(spark: SparkSession, base_dir: str) -> DataFrame:
     """Monitoring posture of each candidate threshold."""
-    sweep = metrics.threshold_sweep(_data(spark, base_dir).scored(), CFG.thresholds)
+    sweep = metrics.threshold_sweep(_data(spark, base_dir).graded(), CFG.thresholds)
     return sweep.select("threshold", fn.monitoring_mode(F.col("threshold")).alias("monitoring_mode"))
 
 
@@ -238,16 +240,16 @@ def threshold_tradeoff(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def roc_auc(spark: SparkSession, base_dir: str) -> DataFrame:
     """Exact ROC AUC of the production score."""
-    return metrics.roc_auc(_data(spark, base_dir).scored())
+    return metrics.roc_auc(_data(spark, base_dir).graded())
 
 
 def average_precision(spark: SparkSession, base_dir: str) -> DataFrame:
     """Step-wise average precision of the production score."""
-    return metrics.average_precision(_data(spark, base_dir).scored())
+    return metrics.average_precision(_data(spark, base_dir).graded())
 
 
 def _auc_by_split(d: ProductionData) -> DataFrame:
-    scored = d.scored_with_split().where(F.col("split").isin("validation", "test"))
+    scored = d.graded_with_split().where(F.col("split").isin("validation", "test"))
     sizes = scored.groupBy("split").agg(F.count(F.lit(1)).alias("transactions"),
                                         F.count_if(F.col("actual_fraud") == 1).alias("frauds"))
     return sizes.join(metrics.ranking_metrics(scored, by=["split"]), "split") \
@@ -261,22 +263,22 @@ def auc_by_split(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def pr_curve(spark: SparkSession, base_dir: str) -> DataFrame:
     """Precision-recall curve, one point per distinct score."""
-    return metrics.pr_curve(_data(spark, base_dir).scored())
+    return metrics.pr_curve(_data(spark, base_dir).graded())
 
 
 def confusion_matrix(spark: SparkSession, base_dir: str) -> DataFrame:
     """Actual label by model alert, four cells."""
-    return metrics.confusion_matrix(_data(spark, base_dir).scored())
+    return metrics.confusion_matrix(_data(spark, base_dir).graded())
 
 
 def classification_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per-class and averaged precision, recall and F1 of the model alerts."""
-    return metrics.classification_report(metrics.confusion_matrix(_data(spark, base_dir).scored()))
+    return metrics.classification_report(metrics.confusion_matrix(_data(spark, base_dir).graded()))
 
 
 def approx_roc_auc(spark: SparkSession, base_dir: str) -> DataFrame:
     """ROC AUC from a bounded score histogram."""
-    return metrics.approx_roc_auc(_data(spark, base_dir).scored())
+    return metrics.approx_roc_auc(_data(spark, base_dir).graded())
 
 
 def run_comparison(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -368,7 +370,7 @@ def queue_capacity(spark: SparkSession, base_dir: str, capacity: int = DAILY_REV
     d = _data(spark, base_dir)
     dates = current.current_scores(d.scores_log.where(F.col("model_run") == CFG.production_run)) \
         .select("txn_id", F.to_date("scored_at").alias("score_date"))
-    alerts = d.scored().where(F.col("alert_flag") == 1).join(dates, "txn_id")
+    alerts = d.graded().where(F.col("alert_flag") == 1).join(dates, "txn_id")
     rank = F.coalesce(*[F.when(F.col("review_priority") == p, F.lit(i)) for i, p in enumerate(PRIORITY_ORDER)],
                       F.lit(len(PRIORITY_ORDER)))
     per = alerts.groupBy("score_date", "review_priority").agg(
@@ -388,12 +390,12 @@ def queue_capacity(spark: SparkSession, base_dir: str, capacity: int = DAILY_REV
 
 def risk_band_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per risk band: volume, mean score, frauds, fraud rate, mean amount."""
-    return reports.risk_band_summary(_data(spark, base_dir).scored())
+    return reports.risk_band_summary(_data(spark, base_dir).graded())
 
 
 def queue_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     """Alert workload per priority and band."""
-    return reports.queue_summary(_data(spark, base_dir).scored())
+    return reports.queue_summary(_data(spark, base_dir).graded())
 
 
 def reason_summary(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -403,12 +405,12 @@ def reason_summary(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def hourly_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     """Volume, alerts and fraud per known hour of day."""
-    return reports.hourly_summary(_data(spark, base_dir).scored())
+    return reports.hourly_summary(_data(spark, base_dir).graded())
 
 
 def operations_overview(spark: SparkSession, base_dir: str) -> DataFrame:
     """One operations line at the operating threshold."""
-    return reports.operations_overview(_data(spark, base_dir).scored(), CFG.alert_threshold)
+    return reports.operations_overview(_data(spark, base_dir).graded(), CFG.alert_threshold)
 
 
 def run_summary(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -436,8 +438,7 @@ def methodology_summary(spark: SparkSession, base_dir: str) -> DataFrame:
             F.max(F.when(F.col("split") == s, F.col("transactions"))).alias(f"{s}_rows"),
             F.max(F.when(F.col("split") == s, F.col("frauds"))).alias(f"{s}_frauds"))
     ])
-    train = d.valid.join(split_rows(d.split(), "train").select("txn_id"), "txn_id")
-    cut = features.fit_cutoffs(train)
+    cut = features.fit_cutoffs(split_rows(d.rows_with_split(), "train"))
     cuts = _one_row(spark, "amount_high double, amount_very_high double, amount_micro double",
                     (cut.amount_high, cut.amount_very_high, cut.amount_micro))
     sel = _selection(d).select("threshold")
@@ -449,7 +450,7 @@ def methodology_summary(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def _sql(spark: SparkSession, base_dir: str, title: str) -> DataFrame:
-    return monitoring.monitoring_on(_data(spark, base_dir).scored(), title)
+    return monitoring.monitoring_on(_data(spark, base_dir).graded(), title)
 
 
 def sql_band_rates(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -464,7 +465,7 @@ def sql_priority_alerts(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def sql_top_reasons(spark: SparkSession, base_dir: str) -> DataFrame:
     """Monitoring SQL: top alert reasons."""
-    return _sql(spark, base_dir, "Top alert reasons")
+    return monitoring.monitoring_on(_data(spark, base_dir).scored(), "Top alert reasons")
 
 
 def sql_hourly(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -480,10 +481,18 @@ def sql_amount_by_status(spark: SparkSession, base_dir: str) -> DataFrame:
 # ------------------------------------------------------------------ CSV exports
 
 def csv_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Typed rows of the valid lines of the raw CSV exports."""
-    return csv_lines.csv_ingest(tables.txn_csv_lines(spark, base_dir))
+    """Typed rows of the valid lines of the raw CSV exports; the invalid ones are set aside."""
+    return csv_load(spark, base_dir)[0]
 
 
 def csv_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Invalid CSV export lines with a reason."""
-    return csv_lines.csv_quarantine(tables.txn_csv_lines(spark, base_dir))
+    """Invalid CSV export lines with a reason, read from the quarantine table of a load."""
+    return csv_load(spark, base_dir)[1]
+
+
+def csv_load(spark: SparkSession, base_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Parse each export line once, write the quarantine table, and return typed rows and quarantined lines."""
+    lines = csv_lines.classified(tables.txn_csv_lines(spark, base_dir))
+    out = exports.write_table(lines, f"{new_run_dir(spark, 'csv-load')}/lines")
+    quarantine = exports.write_table(csv_lines.rejected(out.where("not valid")), f"{new_run_dir(spark, 'csv-quarantine')}/lines")
+    return csv_lines.typed_rows(out.where("valid")), quarantine

@@ -560,3 +560,33 @@ SELECT score_date, review_priority, alerts, actual_frauds,
        CAST(least(alerts, greatest(20 - before, 0)) AS BIGINT) AS reviewed,
        CAST(alerts - least(alerts, greatest(20 - before, 0)) AS BIGINT) AS unreviewed
 FROM ranked"""
+
+LATE_ARRIVAL_SQL = """
+WITH starts AS (SELECT DISTINCT batch_id, window_start FROM load_batches),
+rows_in AS (
+    SELECT t.batch_id, t.ingested_at, s.window_start,
+           CASE WHEN isfinite(t."Time") THEN CAST(floor(t."Time" / 3600) AS BIGINT) + 1 END AS hours
+    FROM card_txns t LEFT JOIN starts s USING (batch_id))
+SELECT batch_id,
+       CAST(floor((epoch_us(ingested_at) - epoch_us(window_start) - hours * 3600000000) / 3600000000.0) AS BIGINT)
+           AS hours_late,
+       count(*) AS rows
+FROM rows_in GROUP BY ALL
+"""
+
+_CONTENT = ["Time", *SIGNALS, "Amount"]
+TXN_VERSIONS_SQL = f"""
+WITH deliveries AS (
+    SELECT DISTINCT txn_id, ingested_at, "Class",
+           {", ".join(f'CASE WHEN NOT isnan("{c}") THEN "{c}" + 0.0 END AS "{c}"' for c in _CONTENT)}
+    FROM card_txns),
+marked AS (
+    SELECT *, [{", ".join(f'"{c}"' for c in [*_CONTENT, 'Class'])}] AS content FROM deliveries),
+changed AS (
+    SELECT *, lag(content) OVER by_time AS before, row_number() OVER by_time AS nth FROM marked
+    WINDOW by_time AS (PARTITION BY txn_id ORDER BY ingested_at))
+SELECT txn_id, CAST(row_number() OVER by_time AS INTEGER) AS version, ingested_at AS valid_from,
+       lead(ingested_at) OVER by_time AS valid_to, {", ".join(f'"{c}"' for c in _CONTENT)}, "Class"
+FROM changed WHERE nth = 1 OR content IS DISTINCT FROM before
+WINDOW by_time AS (PARTITION BY txn_id ORDER BY ingested_at)
+"""

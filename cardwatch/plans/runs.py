@@ -18,8 +18,8 @@ from pyspark.sql.types import (DoubleType, IntegerType, LongType, StringType, St
 
 from cardwatch.config import FraudConfig
 from cardwatch.functions import columns as fn
-from cardwatch.operators import current, features, metrics, model, reports, rules, triage
-from cardwatch.plans import incremental, monitoring
+from cardwatch.operators import current, features, metrics, model, reports, rules, split, triage
+from cardwatch.plans import incremental, jobs, monitoring
 from cardwatch.plans.scoring import ProductionData, split_rows
 from cardwatch.session import new_run_dir, shared_dir
 from cardwatch.sources import exports, tables
@@ -57,33 +57,36 @@ def _exists(spark: SparkSession, path: str) -> bool:
 class Training:
     """Valid rows with their split, and the model fitted on the train rows."""
 
-    data: ProductionData
     rows: DataFrame
     model: model.FraudModel
     path: str
 
 
 def train(spark: SparkSession, base_dir: str, cfg: FraudConfig = CFG) -> Training:
-    """Fit the model on the train split and save it.
+    """Fit the model on the train split of the feed below ``base_dir`` and save it.
 
     The first model of a feed is saved where batch and stream scoring look for
     it; later ones go to folders of their own, named in the result.
     """
-    data = ProductionData.load(spark, base_dir, cfg)
-    rows = data.valid.join(data.split().select("txn_id", "split"), "txn_id")
     path = model_dir(spark, base_dir, cfg)
     if _exists(spark, path):
         path = new_run_dir(spark, "model")
+    return train_on(spark, current.valid_txns(tables.card_txns(spark, base_dir)), cfg, path)
+
+
+def train_on(spark: SparkSession, valid: DataFrame, cfg: FraudConfig = CFG, path: str | None = None) -> Training:
+    """Split labelled transactions (``txn_id``, signals, Time, Amount, Class), fit on train, save at ``path``."""
+    path = path or new_run_dir(spark, "model")
+    rows = split.assign_splits(valid, seed=cfg.seed, train_percent=cfg.train_percent)
     fitted = model.fit_forest(split_rows(rows, "train").drop("split"), cfg)
     fitted.save(spark, path)
-    return Training(data, rows, fitted, path)
+    return Training(rows, fitted, path)
 
 
 def _scored_all(t: Training) -> DataFrame:
     """Every valid row with split, label, features (train cutoffs) and the forest's score."""
     featured = t.model.featurize(t.rows, keep=("Class", "split"))
-    scores = t.model.score_features(featured, ["txn_id"])
-    return featured.join(scores, "txn_id").withColumnRenamed("Class", "actual_fraud")
+    return t.model.score_features(featured, featured.columns).withColumnRenamed("Class", "actual_fraud")
 
 
 def model_scores(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -116,20 +119,21 @@ def model_save_reload(spark: SparkSession, base_dir: str) -> DataFrame:
     t = train(spark, base_dir)
     other = spark.newSession()
     reloaded = model.FraudModel.load(other, t.path)
-    featured = t.model.featurize(t.data.valid, keep=())
-    first = t.model.score_features(featured, ["txn_id"])
-    second = reloaded.score_features(featured, ["txn_id"]).withColumnRenamed(
-        "fraud_probability", "reloaded_probability")
-    return first.join(second, "txn_id")
+    featured = t.model.featurize(t.rows, keep=())
+    first = t.model.score_features(featured, featured.columns).withColumnRenamed("fraud_probability", "first")
+    both = reloaded.score_features(first, ["txn_id", "first"])
+    return both.select("txn_id", F.col("first").alias("fraud_probability"),
+                       F.col("fraud_probability").alias("reloaded_probability"))
 
 
 def score_new_transactions(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Batch scoring: current version of every transaction, labelled or not, saved model, triage."""
+    """Score and triage every transaction's current version, labelled or not, with the saved model; write it."""
     path = model_dir(spark, base_dir)
     if not _exists(spark, f"{path}/params"):
         path = train(spark, base_dir).path
     saved = model.FraudModel.load(spark, path)
-    return score_with(saved, tables.card_txns(spark, base_dir))
+    return exports.write_table(score_with(saved, tables.card_txns(spark, base_dir)),
+                               f"{new_run_dir(spark, 'batch-scores')}/scored")
 
 
 def score_with(saved: model.FraudModel, card_txns: DataFrame, threshold: float = CFG.alert_threshold
@@ -137,7 +141,7 @@ def score_with(saved: model.FraudModel, card_txns: DataFrame, threshold: float =
     """Score and triage the current versions of a feed with a saved model; never reads Class."""
     cur = current.current_transactions(card_txns.drop("Class"))
     featured = saved.featurize(cur, keep=())
-    scored = featured.join(saved.score_features(featured, ["txn_id"]), "txn_id")
+    scored = saved.score_features(featured, featured.columns)
     return triage.triage(scored, threshold, CFG.reason_gate).select(
         "txn_id", "fraud_probability", "alert_flag", "risk_band", "alert_reason",
         "review_priority", "recommended_action")
@@ -179,16 +183,12 @@ def class_weights(spark: SparkSession, base_dir: str) -> DataFrame:
 
 # ------------------------------------------------------------------ tuning
 
-def _tune(t: Training, out: str | None) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """(all scored rows, holdout sweeps, selection row), written below ``out`` when given."""
-    scored = _scored_all(t)
-    if out:
-        scored = exports.write_table(scored, f"{out}/scored_all", partition_by=("split",))
-    sweeps = metrics.threshold_sweep(
-        scored.where(F.col("split").isin("validation", "test")), CFG.thresholds, by=["split"])
-    if out:
-        sweeps = exports.write_table(sweeps, f"{out}/threshold_sweeps")
-    selection = metrics.select_threshold(split_rows(sweeps, "validation").drop("split"), CFG.precision_floor)
+def _tune(t: Training, out: str, cfg: FraudConfig = CFG) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """(all scored rows, holdout sweeps, selection row); the first two are written below ``out``."""
+    scored = exports.write_table(_scored_all(t), f"{out}/scored_all", partition_by=("split",))
+    sweeps = exports.write_table(metrics.threshold_sweep(
+        scored.where(F.col("split").isin("validation", "test")), cfg.thresholds, by=["split"]), f"{out}/threshold_sweeps")
+    selection = metrics.select_threshold(split_rows(sweeps, "validation").drop("split"), cfg.precision_floor)
     return scored, sweeps, selection
 
 
@@ -203,13 +203,13 @@ def model_training_run(spark: SparkSession, base_dir: str) -> DataFrame:
 
 # ------------------------------------------------------------------ full runs
 
-def _queue_tables(scored: DataFrame, out: str) -> dict[str, DataFrame]:
+def _queue_tables(scored: DataFrame, out: str, cfg: FraudConfig = CFG) -> dict[str, DataFrame]:
     """Write the scored table, queue, top 100, summaries, sweep and comparison; return them re-read."""
     written = {"scored_transactions": exports.write_table(scored, f"{out}/scored_transactions")}
     s = written["scored_transactions"]
     written["alert_queue"] = exports.write_table(triage.alert_queue(s), f"{out}/alert_queue")
     written["top_alerts"] = exports.write_table(
-        triage.top_alerts(s, CFG.queue_size), f"{out}/top_alerts")
+        triage.top_alerts(s, cfg.queue_size), f"{out}/top_alerts")
     for name, frame in (
         ("risk_band_summary", reports.risk_band_summary(s)),
         ("queue_summary", reports.queue_summary(s)),
@@ -244,16 +244,19 @@ class AlertRun:
 def run_fraud_alerts(spark: SparkSession, base_dir: str, cfg: FraudConfig = CFG) -> AlertRun:
     """Validate, split, fit, tune on validation, triage the test split, write every output."""
     out = new_run_dir(spark, "fraud-alert")
-    card = tables.card_txns(spark, base_dir)
-    exports.write_table(current.txn_quarantine(card), f"{out}/txn_quarantine")
-    t = train(spark, base_dir, cfg)
-    exports.write_table(t.data.split(), f"{out}/split_assignment")
-    scored_all, sweeps, selection = _tune(t, out)
+    exports.write_table(current.txn_quarantine(tables.card_txns(spark, base_dir)), f"{out}/txn_quarantine")
+    return alerts_of(spark, train(spark, base_dir, cfg), out, cfg)
+
+
+def alerts_of(spark: SparkSession, t: Training, out: str, cfg: FraudConfig = CFG) -> AlertRun:
+    """Tune a trained model, triage its test split, and write every table and the model's evaluation."""
+    exports.write_table(t.rows.select("txn_id", "Class", "split"), f"{out}/split_assignment")
+    scored_all, sweeps, selection = _tune(t, out, cfg)
     chosen = selection.collect()[0]
     threshold, mode = float(chosen["threshold"]), chosen["monitoring_mode"]
     test = split_rows(scored_all, "test").drop("split")
     scored_test = triage.triage(test, threshold, cfg.reason_gate).select(*triage.SCORED_COLUMNS)
-    written = _queue_tables(scored_test, out)
+    written = _queue_tables(scored_test, out, cfg)
     s = written["scored_transactions"]
     validation_sweep = split_rows(sweeps, "validation").drop("split")
     written["threshold_analysis_validation"] = validation_sweep
@@ -265,10 +268,72 @@ def run_fraud_alerts(spark: SparkSession, base_dir: str, cfg: FraudConfig = CFG)
     written["feature_importance"] = exports.write_table(
         spark.createDataFrame(sorted(imp, key=lambda x: -x[1]), "feature string, importance double"),
         f"{out}/feature_importance")
+    written |= evaluate(scored_all, threshold, out)
     publish_scored(spark, s, f"{out}/published")
     return AlertRun(out, threshold, mode, written)
 
 
+def evaluate(scored_all: DataFrame, threshold: float, out: str) -> dict[str, DataFrame]:
+    """Write how a model does on its own test split: curve, confusion matrix, report and a run summary."""
+    test = split_rows(scored_all, "test").withColumn("alert_flag", fn.alert_flag(F.col("fraud_probability"), threshold))
+    matrix = exports.write_table(metrics.confusion_matrix(test), f"{out}/test_confusion_matrix")
+    labels = scored_all.select("split", F.col("actual_fraud").alias("Class"))
+    sizes = split.dataset_profile(labels).select("transactions", "fraud_rate")
+    per_split = split.split_profile(labels).agg(*[
+        F.coalesce(F.max(F.when(F.col("split") == n, F.col(c))), F.lit(none)).alias(f"{n}_{name}")
+        for n in split.SPLITS for c, name, none in (("transactions", "rows", 0), ("fraud_rate", "fraud_rate", None))])
+    cell = {name: F.coalesce(F.sum(F.when((F.col("actual") == a) & (F.col("predicted") == p), F.col("n"))),
+                             F.lit(0)) for name, a, p in (("true_positives", 1, 1), ("false_positives", 0, 1),
+                                                          ("false_negatives", 1, 0), ("true_negatives", 0, 0))}
+    tp, fp, fn_ = F.col("true_positives"), F.col("false_positives"), F.col("false_negatives")
+    counts = matrix.agg(*[c.alias(n) for n, c in cell.items()]).select(
+        "*", fn.rounded_ratio(tp, tp + fp, 4).alias("precision"), fn.rounded_ratio(tp, tp + fn_, 4).alias("recall"),
+        fn.rounded_ratio(2 * tp, 2 * tp + fp + fn_, 4).alias("f1"))
+    ranking = metrics.ranking_metrics(test).agg(F.max("roc_auc").alias("test_roc_auc"),
+                                                F.max("average_precision").alias("test_average_precision"))
+    chosen = F.lit(threshold)
+    # Every side has one row.
+    summary = sizes.crossJoin(per_split).withColumn("threshold", chosen) \
+        .withColumn("monitoring_mode", fn.monitoring_mode(chosen)).crossJoin(ranking).crossJoin(counts)
+    return {
+        "test_confusion_matrix": matrix,
+        "test_classification_report": exports.write_table(
+            metrics.classification_report(matrix), f"{out}/test_classification_report"),
+        "test_pr_curve": exports.write_table(metrics.pr_curve(test), f"{out}/test_pr_curve"),
+        "run_summary": exports.write_table(summary, f"{out}/run_summary"),
+    }
+
+
+def model_evaluation_run(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Train, choose the threshold on validation, and report that very model on the test split: one row."""
+    out = new_run_dir(spark, "model-evaluation")
+    scored, _, selection = _tune(train(spark, base_dir), out)
+    return evaluate(scored, float(selection.first()["threshold"]), out)["run_summary"]
+
+
+def csv_alert_run(spark: SparkSession, base_dir: str, cfg: FraudConfig = CFG) -> DataFrame:
+    """The whole job from raw CSV exports, which need no ids and no logged scores; the test split's queue.
+
+    A line is known by its file and number; their order gives it a ``txn_id``
+    for the run, so that the result does not depend on the order of the table.
+    """
+    out = new_run_dir(spark, "csv-alert")
+    order = [F.col("file_name"), F.col("line_no")]
+    rows = triage.global_rank(jobs.csv_load(spark, base_dir)[0], order, "txn_id", "long")
+    rows = exports.write_table(rows, f"{out}/transactions")
+    run = alerts_of(spark, train_on(spark, rows.drop("file_name", "line_no"), cfg), out, cfg)
+    return run.tables["alert_queue"].join(rows.select("txn_id", "file_name", "line_no"), "txn_id").drop("txn_id")
+
+
+def other_signals_run(spark: SparkSession, valid: DataFrame, cfg: FraudConfig = CFG) -> DataFrame:
+    """Train and score on a feed with signals of any number; every one is offered to the model."""
+    t = train_on(spark, valid, cfg)
+    exports.write_table(spark.createDataFrame(t.model.importances(), "feature string, importance double"),
+                        f"{t.path}/importances")
+    return _scored_all(t).select("txn_id", "split", "actual_fraud", "v", "extreme_v_count", "pca_anomaly_score",
+                                 "fraud_probability")
+
+
 def fraud_alert_run(spark: SparkSession, base_dir: str) -> DataFrame:
     """The whole job; returns the test split's alert queue."""
     return run_fraud_alerts(spark, base_dir).tables["alert_queue"]
@@ -389,8 +454,7 @@ def dashboard_feed(spark: SparkSession, base_dir: str) -> DataFrame:
     out = new_run_dir(spark, "dashboard")
     data = ProductionData.load(spark, base_dir, CFG)
     scored = exports.write_table(data.scored(), f"{out}/scored_transactions")
-    with_split = scored.join(data.split().select("txn_id", "split"), "txn_id")
-    sweeps = metrics.threshold_sweep(with_split.where(F.col("split").isin("validation", "test")),
+    sweeps = metrics.threshold_sweep(data.graded_with_split().where(F.col("split").isin("validation", "test")),
                                      CFG.thresholds, by=["split"])
     sweeps = exports.write_table(sweeps, f"{out}/sweeps")
     feeds = {
@@ -407,7 +471,7 @@ def dashboard_feed(spark: SparkSession, base_dir: str) -> DataFrame:
         path = f"{out}/feeds/{name}"
         exports.write_csv(frame, path, single_file=name != "alert_queue")
         back[name] = exports.read_csv(spark, path, schema)
-        back[name].count()
+        back[name].write.format("noop").mode("overwrite").save()  # reads every column, so types are checked
     return back["threshold_validation"]
 
 

@@ -48,11 +48,28 @@ class ProductionData:
         return triage.scored_transactions(self.features(), self.production_scores(),
                                           self.cfg.alert_threshold, self.cfg.reason_gate)
 
+    def graded(self, rows: DataFrame | None = None) -> DataFrame:
+        """Scored rows with the columns that follow from score and time alone: no cutoff is fitted.
+
+        ``rows`` is ``valid``, perhaps with columns added.
+        """
+        rows = self.valid if rows is None else rows
+        extra = [c for c in rows.columns if c not in self.valid.columns]
+        timed = features.time_features(rows.columns)
+        joined = rows.select("txn_id", "Time", "Amount", *[c.alias(n) for n, c in timed.items()],
+                             F.col("Class").alias("actual_fraud"), *extra) \
+            .join(self.production_scores(), "txn_id")
+        return joined.select("*", *triage.score_columns(F.col("fraud_probability"), self.cfg.alert_threshold))
+
     def split(self) -> DataFrame:
         return split.stratified_split(self.valid, self.cfg.seed, self.cfg.train_percent)
 
-    def scored_with_split(self) -> DataFrame:
-        return self.scored().join(self.split().select("txn_id", "split"), "txn_id")
+    def rows_with_split(self) -> DataFrame:
+        """Every column of the valid rows, and their split."""
+        return split.assign_splits(self.valid, seed=self.cfg.seed, train_percent=self.cfg.train_percent)
+
+    def graded_with_split(self) -> DataFrame:
+        return self.graded(self.rows_with_split())
 
 
 def split_rows(df: DataFrame, name: str) -> DataFrame:

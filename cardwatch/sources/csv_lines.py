@@ -51,8 +51,11 @@ def _parse_schema(width: int) -> str:
     return ", ".join(f"f{i} STRING" for i in range(width))
 
 
-def _classified(lines: DataFrame) -> DataFrame:
-    """Every data line with its failure reason (NULL when valid) and its raw target values."""
+def classified(lines: DataFrame) -> DataFrame:
+    """Every data line: whether it is ``valid``, the reason if not, and its raw target values.
+
+    Parsing is costly, so store the result before reading the two parts of it.
+    """
     cleaned = lines.select("file_name", "line_no", "line", clean_line(F.col("line")).alias("_text"))
     headers = cleaned.where(F.col("line_no") == 1).select(
         "file_name", F.col("_text").alias("_header"), field_count(F.col("_text")).alias("_hn"))
@@ -95,7 +98,7 @@ def _classified(lines: DataFrame) -> DataFrame:
         .when(~numeric_ok, F.lit(REASON_BAD_NUMBER))
         .when(~F.coalesce(value["Class"].isin("0", "1"), F.lit(False)), F.lit(REASON_BAD_LABEL))
     )
-    return data.select("file_name", "line_no", "line", reason.alias("reason"),
+    return data.select("file_name", "line_no", "line", reason.isNull().alias("valid"), reason.alias("reason"),
                        *[value[c].alias(f"_v_{c}") for c in TARGET_COLUMNS])
 
 
@@ -104,17 +107,25 @@ def _number(raw: Column) -> Column:
     return F.when(raw.isNotNull() & (raw != "NaN"), raw.try_cast("double"))
 
 
-def csv_ingest(lines: DataFrame) -> DataFrame:
-    """One typed row per valid data line, columns mapped by header name."""
-    c = _classified(lines).where(F.col("reason").isNull())
-    return c.select(
+def typed_rows(lines: DataFrame) -> DataFrame:
+    """One typed row per valid line of ``classified``, columns mapped by header name."""
+    return lines.select(
         "file_name", "line_no",
         *[_number(F.col(f"_v_{t}")).alias(t) for t in TARGET_COLUMNS if t != "Class"],
         F.col("_v_Class").cast("int").alias("Class"),
     )
 
 
+def rejected(lines: DataFrame) -> DataFrame:
+    """One row per invalid line of ``classified``: file_name, line_no, the line as stored, and why."""
+    return lines.select("file_name", "line_no", "line", "reason")
+
+
+def csv_ingest(lines: DataFrame) -> DataFrame:
+    """The typed rows of raw export lines."""
+    return typed_rows(classified(lines).where("valid"))
+
+
 def csv_quarantine(lines: DataFrame) -> DataFrame:
-    """One row per invalid data line: file_name, line_no, the line as stored, and why."""
-    return _classified(lines).where(F.col("reason").isNotNull()).select(
-        "file_name", "line_no", "line", "reason")
+    """The invalid lines among raw export lines."""
+    return rejected(classified(lines).where("not valid"))

@@ -9,7 +9,7 @@ import duckdb
 
 def duckdb_on(base_dir: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
-    for t in ("card_txns", "txn_scores", "txn_csv_lines"):
+    for t in ("card_txns", "txn_scores", "txn_csv_lines", "load_batches"):
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{base_dir}/{t}.parquet')")
     return con
 
