@@ -3,47 +3,64 @@
 from __future__ import annotations
 
 import re
+import struct
 from functools import lru_cache
 
-import numpy as np
 from tokenizers import Tokenizer
 
 #: Longest chunk, in characters, whose ids are remembered, and how many are.
 CHUNK_CHARS = 40
 CHUNKS = 1_000_000
-#: A single stop or comma after a Latin letter or digit is a token by itself.
-MARK = re.compile(r"(?<=[a-z0-9ß-öø-ÿ])([.,])(?=[ \n]|$)")
+#: Marks at the end of a word are encoded apart from it.
+MARK = re.compile(r"(?<=[a-z0-9ß-öø-ÿ])([.,:;!?#$%&*]+)(?=[ \n]|$)")
+#: Words that the tokenizer's normaliser and splitter leave as they are.
+PLAIN_WORD = re.compile("[a-zß-öø-ÿ]+")
+#: Byte-level vocabularies spell the bytes that print in Latin-1 as that character, the others from U+0100 on.
+UNPRINTED = [b for b in range(256) if not (33 <= b <= 126 or 161 <= b <= 172 or b >= 174)]
+SPELLING = {b: 256 + n for n, b in enumerate(UNPRINTED)}
+
+
+class ChunkIds(dict):
+    """Ids of chunks, each encoded when first asked for.
+
+    One call per chunk keeps the tokenizer in this thread: its batch calls start
+    threads of their own, which compete with the other tasks of the executor.
+    Plain words go straight to the tokenizer's model.
+    """
+
+    def __init__(self, path: str):
+        super().__init__()
+        self.tokenizer = Tokenizer.from_file(path)
+        self.model = self.tokenizer.model
+
+    def __missing__(self, chunk: str) -> bytes:
+        if PLAIN_WORD.fullmatch(chunk):
+            found = [t.id for t in self.model.tokenize(chunk.encode().decode("latin-1").translate(SPELLING))]
+        else:
+            found = self.tokenizer.encode(chunk, add_special_tokens=False).ids
+        ids = struct.pack(f"<{len(found)}I", *found)
+        if len(chunk) <= CHUNK_CHARS:
+            if len(self) >= CHUNKS:
+                self.clear()
+            self[chunk] = ids
+        return ids
 
 
 class WordTokenizer:
     """Ids of a word-level tokenizer, as little-endian unsigned 32-bit bytes.
 
-    For tokenizers that drop white space, fold case, and split words from
+    For byte-level tokenizers that drop white space, fold case, and split words from
     marks: they encode what stands between two spaces alone, so the ids of a
     text are those of its chunks in a row. Chunks are told apart after
-    lower-casing A-Z and splitting off a last stop or comma, which leaves fewer.
+    lower-casing A-Z and splitting off their last marks, which leaves fewer.
     """
 
     def __init__(self, path: str):
-        self.tokenizer = Tokenizer.from_file(path)
-        self.known: dict[str, bytes] = {"": b""}
+        self.known = ChunkIds(path)
 
     def encode(self, text: bytes) -> bytes:
         chunks = MARK.sub(r" \1", text.lower().decode()).replace("\n", " ").split(" ")
-        known = self.known
-        try:
-            return b"".join(map(known.__getitem__, chunks))
-        except KeyError:
-            pass
-        new = [c for c in dict.fromkeys(chunks) if c not in known]
-        found = {c: np.array(e.ids, "<u4").tobytes()
-                 for c, e in zip(new, self.tokenizer.encode_batch(new, add_special_tokens=False), strict=True)}
-        ids = b"".join([known[c] if c in known else found[c] for c in chunks])
-        if len(known) > CHUNKS:
-            known.clear()
-            known[""] = b""
-        known.update((c, x) for c, x in found.items() if len(c) <= CHUNK_CHARS)
-        return ids
+        return b"".join(map(self.known.__getitem__, chunks))
 
 
 @lru_cache(maxsize=2)

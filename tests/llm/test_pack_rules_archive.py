@@ -12,6 +12,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from cardwatch.llm import packing, text_rules, warc
+from cardwatch.llm.tokens import word_tokenizer
 
 LIMIT = 512
 
@@ -32,6 +33,16 @@ def test_pieces_equal_the_tokenizers_own_ids(packed, odd_rows):
     assert Counter((r.doc_id, r.piece, r.start, r.length, r.ids_crc32) for r in packed) == want
 
 
+def test_chunk_ids_equal_those_of_whole_texts():
+    path = packing.default_tokenizer()
+    own, plain = word_tokenizer(path), Tokenizer.from_file(path)
+    letters = [*"abcdefghijklmnopqrstuvwxyzßàäåæçèéîñóôøúüýþÿÀÉ'.,-1$&!? \n", "n\u0301", "\u212b", "\uac00"]
+    rng = np.random.default_rng(5)  # made-up strings of letters, accents and marks
+    for _ in range(3000):
+        text = "".join(rng.choice(letters, rng.integers(0, 30)))
+        assert own.encode(text.encode()) == np.array(plain.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+
+
 def test_sequences_are_gapless_and_few(packed):
     held = defaultdict(list)
     for r in packed:
