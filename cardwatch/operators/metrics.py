@@ -13,6 +13,7 @@ accumulates inside it. No window ever runs over all rows in one task.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.ml.feature import Bucketizer
@@ -160,16 +161,16 @@ def classification_report(confusion: DataFrame, digits: int = 4) -> DataFrame:
 
 # ---------------------------------------------------------------- ranking metrics
 
-def _score_buckets(df: DataFrame, score: str, buckets: int) -> DataFrame:
-    """Add ``_b``: a bucket index that never decreases with the score.
-
-    Bucket edges are approximate score quantiles, so buckets hold similar
-    numbers of rows whatever the score distribution.
-    """
+def _score_edges(df: DataFrame, score: str, buckets: int) -> list[float]:
+    """Approximate score quantiles that cut the rows into similar numbers, whatever the distribution."""
     probs = [i / buckets for i in range(1, buckets)]
     edges = df.select(F.percentile_approx(score, probs, 10 * buckets).alias("e")).collect()[0]["e"] or []
-    inner = sorted(set(float(e) for e in edges)) or [0.0]  # no scores still need one inner edge
-    splits = [float("-inf"), *inner, float("inf")]
+    return sorted(set(float(e) for e in edges)) or [0.0]  # no scores still need one inner edge
+
+
+def _score_buckets(df: DataFrame, score: str, edges: list[float]) -> DataFrame:
+    """Add ``_b``: a bucket index that never decreases with the score."""
+    splits = [float("-inf"), *edges, float("inf")]
     return Bucketizer(splits=splits, inputCol=score, outputCol="_b", handleInvalid="keep").transform(df)
 
 
@@ -182,7 +183,7 @@ def score_table(df: DataFrame, score: str = "fraud_probability", label: str = "a
     """
     base = df.where(F.col(score).isNotNull() & F.col(label).isNotNull()) \
         .select(*by, F.col(score).alias("s"), F.col(label).alias("y"))
-    base = _score_buckets(base, "s", buckets)
+    base = _score_buckets(base, "s", _score_edges(base, "s", buckets))
     g = base.groupBy(*by, "_b", "s").agg(
         F.count_if(F.col("y") == 1).alias("pos"), F.count_if(F.col("y") != 1).alias("neg"))
     totals = g.groupBy(*by, "_b").agg(F.sum("pos").alias("_bp"), F.sum("neg").alias("_bn"))
@@ -250,17 +251,20 @@ def pr_curve(df: DataFrame, score: str = "fraud_probability", label: str = "actu
 
 
 def approx_roc_auc(df: DataFrame, score: str = "fraud_probability", label: str = "actual_fraud",
-                   bins: int = 1 << 16) -> DataFrame:
-    """ROC AUC from a fixed score histogram over [0, 1] (ties within a bin count one half).
+                   bins: int = 4096) -> DataFrame:
+    """ROC AUC from a histogram over score quantiles (ties within a bin count one half).
 
-    The histogram has at most bins + 2 rows whatever the input size; its
-    error is at most sum(pos_b * neg_b) / (2 P N) over the bins.
+    Each quantile has a bin to itself, so a score that many rows share is exact;
+    the other bins hold about 1 / bins of the rows each. The histogram has at
+    most 2 * bins rows whatever the input size; its error is at most
+    sum(pos_b * neg_b) / (2 P N) over the bins.
     """
-    s = F.col(score)
-    b = F.when(s < 0, F.lit(-1)).when(s >= 1, F.lit(bins)).otherwise(F.floor(s * bins).cast("int"))
-    hist = df.where(s.isNotNull() & F.col(label).isNotNull()).groupBy(b.alias("b")).agg(
-        F.count_if(F.col(label) == 1).alias("pos"), F.count_if(F.col(label) != 1).alias("neg"))
-    # At most bins + 2 rows: one ordered window over the histogram is bounded.
+    base = df.where(F.col(score).isNotNull() & F.col(label).isNotNull()) \
+        .select(F.col(score).alias("s"), F.col(label).alias("y"))
+    edges = {x for e in _score_edges(base, "s", bins) for x in (e, math.nextafter(e, math.inf))}
+    hist = _score_buckets(base, "s", sorted(edges)).groupBy(F.col("_b").alias("b")).agg(
+        F.count_if(F.col("y") == 1).alias("pos"), F.count_if(F.col("y") != 1).alias("neg"))
+    # At most 2 * bins rows: one ordered window over the histogram is bounded.
     w = Window.orderBy(F.col("b").desc()).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     cum = hist.select("pos", "neg", F.sum("pos").over(w).alias("tp"))
     agg = cum.agg(

@@ -107,6 +107,18 @@ def test_ranking_metrics_match_brute_force(spark):
     assert abs(approx - auc) <= 1e-3 * auc
 
 
+def test_histogram_auc_keeps_its_precision_in_tiny_score_ranges(spark):
+    rng = random.Random(12)
+    for low, width in ((0.0, 1e-5), (1 - 1e-9, 1e-9)):
+        pairs = [(low + width * rng.betavariate(4 if y else 2, 3), y) for y in (int(rng.random() < 0.1) for _ in range(20000))]
+        pairs += [(low, int(i % 9 == 0)) for i in range(5000)]
+        df = spark.createDataFrame(pairs, "fraud_probability double, actual_fraud int")
+        exact = metrics.roc_auc(df).first().roc_auc
+        assert 0.5 < exact < 0.9
+        assert math.isclose(metrics.approx_roc_auc(df).first().roc_auc, exact, rel_tol=1e-3)
+    assert metrics.approx_roc_auc(df.limit(0)).first().roc_auc is None
+
+
 def test_small_ranking_case(spark):
     df = spark.createDataFrame([(0.9, 1), (0.5, 1), (0.5, 0), (0.1, 0)],
                                "fraud_probability double, actual_fraud int")
