@@ -10,8 +10,10 @@ from pyspark.sql import functions as F
 
 from cardwatch.config import FraudConfig
 from cardwatch.operators import current, model, split
+from cardwatch.plans.runs import score_with
 from cardwatch.session import new_run_dir
 from cardwatch.sources import tables
+from cardwatch.streaming import jobs as streams
 
 # A small forest keeps the test quick; the job's default is 400 trees.
 SMALL = FraudConfig(num_trees=20, max_depth=6)
@@ -88,3 +90,18 @@ def test_the_same_rows_and_seed_give_the_same_scores(spark, sf0001):
         scored = fitted.score_features(fitted.featurize(rows, keep=()), ["txn_id"])
         found.append({r.txn_id: round(r.fraud_probability, 9) for r in scored.collect()})
     assert found[0] == found[1]
+
+
+def test_streamed_scores_equal_the_batch_scores(spark, data_root, fitted):
+    path = os.path.join(data_root, "sf0.001", "card_txns.parquet")
+    feed, root = spark.read.parquet(path), new_run_dir(spark, "scoring")
+    landing = f"{root}/landing"
+    feed.coalesce(1).write.parquet(landing)
+    stream = spark.readStream.schema(feed.schema).parquet(landing)
+    query = streams.start_model_scoring(stream, root, fitted[2])
+    query.awaitTermination()
+    updated = sum(p["stateOperators"][0]["numRowsUpdated"] for p in query.recentProgress if p["numInputRows"])
+    assert updated == feed.select("txn_id").distinct().count()
+    found = streams.read_model_scoring(spark, root)
+    want = score_with(fitted[2], feed).select(*found.columns)
+    assert sorted(map(tuple, found.collect())) == sorted(map(tuple, want.collect()))
