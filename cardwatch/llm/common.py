@@ -1,4 +1,4 @@
-"""Helpers shared by the corpus operators: words, row numbers, bounded broadcasts, Arrow steps."""
+"""Helpers shared by the corpus operators: words, row names, bounded broadcasts, Arrow steps."""
 
 from __future__ import annotations
 
@@ -31,13 +31,15 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFra
 
 
 def numbered(docs: DataFrame, name: str) -> DataFrame:
-    """Number the rows of a stored table, so that repeated rows can be told apart.
+    """Name the rows of a stored table, so that repeated rows can be told apart.
 
-    The number holds the scan's partition and the place in it; it is the same
-    each time the same files are read with the same settings. ``docs`` must
-    therefore be a table scan, perhaps with columns selected or added.
+    A name is the row's file and its place in it. It is the same at each scan,
+    however the files are split among tasks, and sorts in that order. ``docs``
+    must be a scan of Parquet files, perhaps filtered or with columns selected or added.
     """
-    return docs.withColumn(name, F.monotonically_increasing_id())
+    stored = docs.metadataColumn("_metadata")
+    place = F.lpad(stored["row_index"].cast("string"), 19, "0")
+    return docs.withColumn(name, F.concat_ws("#", stored["file_path"], place))
 
 
 def unused_name(df: DataFrame, name: str) -> str:
@@ -49,10 +51,10 @@ def unused_name(df: DataFrame, name: str) -> str:
 
 
 def drop_rows(docs: DataFrame, dropped: DataFrame, row: str) -> DataFrame:
-    """The rows of the scan ``docs`` whose number is not in column ``row`` of ``dropped``.
+    """The rows of the scan ``docs`` whose name is not in column ``row`` of ``dropped``.
 
-    Adaptive execution broadcasts the dropped numbers only when they measure
-    below the session's threshold; else both sides are shuffled by row number.
+    Adaptive execution broadcasts the dropped names only when they measure
+    below the session's threshold; else both sides are shuffled by row name.
     """
     name = unused_name(docs, row)
     gone = dropped.select(F.col(row).alias(name))

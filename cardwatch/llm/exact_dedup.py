@@ -26,7 +26,7 @@ MAX_DEPTH = 16
 #: Distinct keys that a bucket holds before it splits.
 BUCKET_KEYS = 2000
 
-ENTRY = "bucket long, key long, digest binary, last_id long, last_row long, copies long"
+ENTRY = "bucket long, key long, digest binary, last_id long, last_row string, copies long"
 
 
 def digest_of(text: bytes) -> bytes:
@@ -47,7 +47,7 @@ def with_keys(docs: DataFrame, key_bits: int) -> DataFrame:
         return pa.RecordBatch.from_arrays(
             [batch.column("id"), batch.column("row"), pa.array(keys, pa.int64()), pa.array(digests, pa.binary())],
             ["id", "row", "key", "digest"])
-    return docs.mapInArrow(per_batch(step), "id long, row long, key long, digest binary")
+    return docs.mapInArrow(per_batch(step), "id long, row string, key long, digest binary")
 
 
 def split_directory(cells: dict[int, int], capacity: int) -> tuple[int, list[int]]:
@@ -93,7 +93,7 @@ def merge_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([
             pa.array(digests, pa.binary()), pa.array(list(found), pa.binary()),
             pa.array([last[1] for last, _ in found.values()], pa.int64()),
-            pa.array([last[2] for last, _ in found.values()], pa.int64()),
+            pa.array([last[2] for last, _ in found.values()], pa.string()),
             pa.array([n for _, n in found.values()], pa.int64())], ["digest", "text", "last_id", "last_row", "copies"])
 
 
@@ -106,7 +106,7 @@ def own_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
     def entries() -> Iterator[pa.RecordBatch]:
         names = ["bucket", "key", "digest", "last_id", "last_row", "copies"]
-        kinds = [pa.int64(), pa.int64(), pa.binary(), pa.int64(), pa.int64(), pa.int64()]
+        kinds = [pa.int64(), pa.int64(), pa.binary(), pa.int64(), pa.string(), pa.int64()]
         yield pa.RecordBatch.from_arrays(
             [pa.array(list(x), k) for x, k in zip(zip(*out, strict=True), kinds, strict=True)], names)
 
@@ -140,7 +140,7 @@ def build_index(docs: DataFrame, keys: DataFrame, key_bits: int, bucket_keys: in
     spark.createDataFrame(list(enumerate(slots)), "slot long, bucket long").coalesce(1).write.parquet(f"{path}/directory")
     directory = spark.read.parquet(f"{path}/directory")
 
-    merged = docs.mapInArrow(merge_copies, "digest binary, text binary, last_id long, last_row long, copies long")
+    merged = docs.mapInArrow(merge_copies, "digest binary, text binary, last_id long, last_row string, copies long")
     kept_bits = F.lit(-1 << (64 - key_bits) if key_bits < 64 else -1)
     key = F.conv(F.hex(F.substring("digest", 1, 8)), 16, -10).cast("long").bitwiseAND(kept_bits)
     slot = F.shiftrightunsigned("key", 64 - depth) if depth else F.lit(0).cast("long")

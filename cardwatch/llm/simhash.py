@@ -51,7 +51,7 @@ def with_fingerprints(docs: DataFrame, width: int = SHINGLE_WORDS) -> DataFrame:
         return pa.RecordBatch.from_arrays(
             [batch.column("doc_id"), batch.column("row"), pa.array(prints, pa.int64())], ["doc_id", "row", "fingerprint"])
     rows = numbered(docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text"), "row")
-    return rows.mapInArrow(per_batch(step), "doc_id long, row long, fingerprint long")
+    return rows.mapInArrow(per_batch(step), "doc_id long, row string, fingerprint long")
 
 
 def signed(bits: int) -> int:

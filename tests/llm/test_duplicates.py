@@ -10,6 +10,7 @@ import pytest
 import xxhash
 
 from cardwatch.llm import exact_dedup, simhash
+from cardwatch.llm.common import numbered
 from cardwatch.llm.components import components
 
 
@@ -38,6 +39,18 @@ def test_one_unchanged_row_of_each_text_stays(odd_docs, odd_rows):
     assert {tuple(r) for r in kept} <= set(odd_rows)
 
 
+def test_row_names_do_not_depend_on_how_files_are_split(spark, odd_docs, odd_rows):
+    cost, names = "spark.sql.files.openCostInBytes", []
+    before = spark.conf.get(cost)
+    try:
+        for size in ("1", "1g"):  # files cut among many tasks, then each read by one
+            spark.conf.set(cost, size)
+            names.append(sorted((str(r.doc_id), r.text or "", r.name) for r in numbered(odd_docs.select("doc_id", "text"), "name").collect()))
+    finally:
+        spark.conf.set(cost, before)
+    assert names[0] == names[1] and len({n for *_, n in names[0]}) == len(odd_rows)
+
+
 def test_directory_doubles_until_buckets_fit():
     cells = {i * 37 % 65536: 1 + i % 3 for i in range(5000)}
     depth, slots = exact_dedup.split_directory(cells, 100)
