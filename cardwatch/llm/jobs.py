@@ -11,7 +11,7 @@ from . import exact_dedup, licences, mixing, packing, rule_ensemble, sharding, s
 
 def packed_sequences(spark: SparkSession, base_dir: str) -> DataFrame:
     """Where every piece of every document lies in training sequences of 4096 tokens."""
-    return packing.pack(read_table(spark, base_dir, "documents"))
+    return packing.pack(read_table(spark, base_dir, "documents")).drop("ids")
 
 
 def archived_pages(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -4,9 +4,9 @@ A sequence has three capacities: tokens, documents and attention cost (the sum
 of squared piece lengths). Pieces are taken from long to short, and each goes
 to an open sequence with room in every dimension: the one whose room is nearest
 to the piece (``residual``), or whose room points most along it (``dot``).
-Only ids and lengths are packed. They are dealt at random into groups of
-bounded size, each packed by one task, which costs at most about one part-filled
-sequence per group.
+Only lengths are packed; the tokens join their places afterwards. Pieces are
+dealt at random into groups of bounded size, each packed by one task, which costs
+at most about one part-filled sequence per group.
 """
 
 from __future__ import annotations
@@ -20,6 +20,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cardwatch.session import new_run_dir
+
 from .common import per_batch, text_bytes
 from .tokens import word_tokenizer
 
@@ -34,12 +36,12 @@ def default_tokenizer() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
 
-def pieces(docs: DataFrame, tokenizer: str, max_tokens: int = TOKENS, end_id: int = END_ID, ids: bool = False) -> DataFrame:
-    """Encode whole texts and cut them: ``doc_id``, ``piece``, ``start``, ``length``, ``ids_crc32``.
+def pieces(docs: DataFrame, tokenizer: str, max_tokens: int = TOKENS, end_id: int = END_ID) -> DataFrame:
+    """Encode whole texts and cut them: ``doc_id``, ``piece``, ``start``, ``length``, ``ids_crc32``, ``ids``.
 
     A document's ids are its tokens and then ``end_id``; a null or empty text
-    has that id alone. Only documents above ``max_tokens`` are cut. With
-    ``ids``, the ids follow as little-endian unsigned 32-bit numbers.
+    has that id alone. Only documents above ``max_tokens`` are cut.
+    ``ids`` holds little-endian unsigned 32-bit numbers.
     """
     width, end = 4 * max_tokens, np.array([end_id], "<u4").tobytes()
 
@@ -55,13 +57,10 @@ def pieces(docs: DataFrame, tokenizer: str, max_tokens: int = TOKENS, end_id: in
         number = np.array(number, np.int32)
         columns = [batch.column("doc_id").take(pa.array(of, pa.int64())), pa.array(number),
                    pa.array(number.astype(np.int64) * max_tokens), pa.array([len(p) // 4 for p in parts], pa.int64()),
-                   pa.array([zlib.crc32(p) for p in parts], pa.int64())]
-        names = ["doc_id", "piece", "start", "length", "ids_crc32"]
-        if ids:
-            columns, names = [*columns, pa.array(parts, pa.binary())], [*names, "ids"]
-        return pa.RecordBatch.from_arrays(columns, names)
+                   pa.array([zlib.crc32(p) for p in parts], pa.int64()), pa.array(parts, pa.binary())]
+        return pa.RecordBatch.from_arrays(columns, ["doc_id", "piece", "start", "length", "ids_crc32", "ids"])
 
-    schema = "doc_id long, piece int, start long, length long, ids_crc32 long" + ", ids binary" * ids
+    schema = "doc_id long, piece int, start long, length long, ids_crc32 long, ids binary"
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(per_batch(step), schema)
 
 
@@ -106,17 +105,18 @@ def pack(docs: DataFrame, tokenizer: str | None = None, max_tokens: int = TOKENS
     or ``dot``. Repeated rows are packed as often as they occur, null ids like
     others; an empty table gives no rows.
     """
+    spark, path = docs.sparkSession, new_run_dir(docs.sparkSession, "pieces")
     cut = pieces(docs, tokenizer or default_tokenizer(), max_tokens, end_id)
-    cut = cut.withColumn("n", F.monotonically_increasing_id()).checkpoint()
+    cut.withColumn("n", F.monotonically_increasing_id()).write.parquet(path)
+    cut = spark.read.parquet(path)
     groups = max(1, round(cut.count() / GROUP_PIECES))
-    cut = cut.withColumn("grp", F.pmod(F.xxhash64("n"), F.lit(groups)))
 
     def place(table: pa.Table) -> pa.Table:
         table = table.sort_by("n")
         group = table.column("grp")[0].as_py()
         bins, offsets = best_fit(table.column("length").to_numpy(), (max_tokens, max_documents, max_attention), rule)
-        return (table.drop_columns(["n", "grp"]).append_column("sequence_id", pa.array((group << 32) + bins))
-                .append_column("offset", pa.array(offsets)))
+        return pa.table({"n": table.column("n"), "sequence_id": pa.array((group << 32) + bins), "offset": pa.array(offsets)})
 
-    return cut.groupBy("grp").applyInArrow(
-        place, "doc_id long, piece int, start long, length long, ids_crc32 long, sequence_id long, offset long")
+    places = (cut.select("n", "length", F.pmod(F.xxhash64("n"), F.lit(groups)).alias("grp"))
+              .groupBy("grp").applyInArrow(place, "n long, sequence_id long, offset long"))
+    return cut.join(places, "n").select("doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset", "ids")

@@ -93,7 +93,7 @@ def shard_of(cells: list[tuple[int, int]], shards: int, cell: Column) -> Column:
 
 
 def shard_documents(docs: DataFrame, shards: int = 40) -> DataFrame:
-    """Place every document: ``doc_id``, ``size``, ``text_crc32``, ``shard`` and ``slot``.
+    """Place every document: ``doc_id``, ``text``, ``size``, ``text_crc32``, ``shard`` and ``slot``.
 
     Size is the text's UTF-8 bytes plus a fixed row cost; null counts as empty.
     Equal texts share a shard. Slots number the rows of a shard from 0 without
@@ -102,8 +102,8 @@ def shard_documents(docs: DataFrame, shards: int = 40) -> DataFrame:
     """
     text = whole_text()
     rows = docs.select(
-        "doc_id", (F.octet_length(text) + ROW_BYTES).cast("long").alias("size"), F.crc32(text).alias("text_crc32"),
-        F.shiftrightunsigned(F.xxhash64(text), 64 - CELL_BITS).alias("cell")).checkpoint()
+        "doc_id", "text", (F.octet_length(text) + ROW_BYTES).cast("long").alias("size"), F.crc32(text).alias("text_crc32"),
+        F.shiftrightunsigned(F.xxhash64(text), 64 - CELL_BITS).alias("cell"))
     cells = [tuple(x) for x in rows.groupBy("cell").agg(F.sum("size")).collect()]
     placed = rows.withColumn("shard", shard_of(cells, shards, F.col("cell"))).withColumn(
         "part", F.pmod(F.xxhash64("doc_id", "text_crc32"), F.lit(PARTS)).cast("int"))
@@ -114,7 +114,7 @@ def shard_documents(docs: DataFrame, shards: int = 40) -> DataFrame:
     # At most shards * PARTS rows.
     return (placed.withColumn("place", F.row_number().over(within) - 1)
             .join(F.broadcast(firsts), ["shard", "part"])
-            .select("doc_id", "size", "text_crc32", "shard", (F.col("first") + F.col("place")).alias("slot")))
+            .select("doc_id", "text", "size", "text_crc32", "shard", (F.col("first") + F.col("place")).alias("slot")))
 
 
 def byte_shards(docs: DataFrame) -> DataFrame:

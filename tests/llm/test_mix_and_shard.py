@@ -87,6 +87,10 @@ def test_documents_have_gapless_slots_and_equal_texts_one_shard(odd_docs, odd_ro
     assert all(len(x) == 1 for x in of.values())
 
 
+def test_shards_hold_the_texts(odd_docs, odd_rows):
+    assert Counter((r.doc_id, r.text) for r in sharding.shard_documents(odd_docs).collect()) == Counter(r[:2] for r in odd_rows)
+
+
 def test_shards_are_near_equal_beside_a_very_large_group(spark):
     docs = spark.createDataFrame([(i, "copied text " * 20 if i % 3 == 0 else f"text {i} " * 20) for i in range(12_000)],
                                  "doc_id long, text string")

@@ -33,6 +33,10 @@ def test_pieces_equal_the_tokenizers_own_ids(packed, odd_rows):
     assert Counter((r.doc_id, r.piece, r.start, r.length, r.ids_crc32) for r in packed) == want
 
 
+def test_sequences_hold_the_token_ids(packed):
+    assert all(len(r.ids) == 4 * r.length and zlib.crc32(r.ids) == r.ids_crc32 for r in packed)
+
+
 def test_chunk_ids_equal_those_of_whole_texts():
     path = packing.default_tokenizer()
     own, plain = word_tokenizer(path), Tokenizer.from_file(path)
