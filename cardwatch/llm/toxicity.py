@@ -28,15 +28,32 @@ WINDOW, STRIDE = 48, 36
 TRAINING_TEXTS, TRAINING_BYTES = 4000, 20_000
 #: Hashed words and n-grams, and the n-grams' length in characters.
 SLOTS, GRAM = 1 << 18, 5
+#: Characters above which a word is read in parts.
+PART = 60
 #: Texts of both classes, in their usual shares, that every word is taken to occur in beforehand.
 PRIOR = 2.0
 #: Words remembered by a worker, and windows scored at once.
 WORDS, WINDOWS = 700_000, 4096
 
 
+def words_of(text: bytes) -> list[bytes]:
+    """What stands between ASCII white space, long words in parts that overlap so that no n-gram is cut."""
+    words = text.split()
+    if max(map(len, words), default=0) <= PART:
+        return words
+    out, step = [], PART - GRAM + 1
+    for word in words:
+        if len(word) <= PART:
+            out.append(word)
+        else:
+            chars = word.decode("utf-8", "replace")
+            out += [chars[i:i + PART].encode() for i in range(0, max(1, len(chars) - GRAM + 1), step)]
+    return out
+
+
 def slots_of(word: bytes) -> list[int]:
     """Slots of the word and then of its n-grams, ends marked, in lower case and without outer marks."""
-    text = word.decode("utf-8", "replace").lower().strip(".,;:!?\"'()|*#$%&")[:60]
+    text = word.decode("utf-8", "replace").lower().strip(".,;:!?\"'()|*#$%&")
     marked = f"<{text}>"
     parts = [marked, *("+" + marked[i:i + GRAM] for i in range(max(1, len(marked) - GRAM + 1)))]
     return [zlib.crc32(x.encode()) % SLOTS for x in parts]
@@ -45,9 +62,10 @@ def slots_of(word: bytes) -> list[int]:
 def slot_sets(texts: list[bytes]) -> list[np.ndarray]:
     """The distinct slots of each text's words and n-grams."""
     known: dict[bytes, np.ndarray] = {}
-    for word in {w for text in texts for w in text.split()}:
+    split = [set(words_of(text)) for text in texts]
+    for word in set().union(*split):
         known[word] = np.array(slots_of(word), np.int32)
-    return [np.unique(np.concatenate([known[w] for w in set(t.split())] or [np.zeros(0, np.int32)])) for t in texts]
+    return [np.unique(np.concatenate([known[w] for w in words] or [np.zeros(0, np.int32)])) for words in split]
 
 
 def odds(slots: list[np.ndarray], label: np.ndarray) -> np.ndarray:
@@ -118,7 +136,7 @@ class Model:
             if len(inputs.known) > WORDS:
                 flush()
                 inputs.known.clear()
-            own = windows_of(inputs.numbers(text.split()))
+            own = windows_of(inputs.numbers(words_of(text)))
             held.append(own)
             starts.append(size)
             size += len(own)
@@ -153,7 +171,7 @@ def fit(texts: list[bytes], label: np.ndarray, weight: np.ndarray) -> Model:
     for k in (0, 1):
         own = np.flatnonzero(fold == k)
         inputs.append(WordInputs(odds([slots[i] for i in np.flatnonzero(fold != k)], label[fold != k])))
-        sides.append((own, [windows_of(inputs[k].numbers(texts[i].split())) for i in own]))
+        sides.append((own, [windows_of(inputs[k].numbers(words_of(texts[i]))) for i in own]))
     x, order = [], []
     for (own, windows), words in zip(sides, inputs, strict=True):
         for i, w in zip(own, windows, strict=True):

@@ -83,6 +83,22 @@ def test_windows_cover_every_word():
         assert set(windows.ravel()) - {0} == set(range(1, n + 1)) and (n == 0 or windows.any(1).all())
 
 
+def test_insults_late_in_text_without_spaces_count(corpus, spark):
+    docs, labels = corpus
+    plain = docs.filter("doc_id = 4").first().text.replace(" ", "_")  # made-up texts whose words are joined
+    rows = [(20_000, plain), (20_001, plain + "_blockhead_nitwit_dunce" * 3)]
+    joined = docs.select("doc_id", "text").union(spark.createDataFrame(rows, "doc_id long, text string"))
+    score = {r.doc_id: r.score for r in toxicity.score_toxicity(joined, labels).filter("doc_id >= 20000").collect()}
+    assert score[20_001] > score[20_000]
+
+
+def test_long_words_are_read_whole():
+    word = "".join(chr(0x4E00 + i) for i in range(1000))
+    parts = [p.decode() for p in toxicity.words_of(f"a {word} b".encode())]
+    assert max(map(len, parts)) <= toxicity.PART and (parts[0], parts[-1]) == ("a", "b")
+    assert all(any(word[i:i + toxicity.GRAM] in p for p in parts) for i in range(len(word) - toxicity.GRAM + 1))
+
+
 def test_notices_are_found_and_other_texts_left(spark):
     notices = {0: "Licensed under the Apache License, Version 2.0.", 1: "some words Released under the MIT License.",
                2: "LICENSED UNDER CC BY-NC 4.0", 3: "This work is licensed under the GNU General Public License, version 3."}
