@@ -79,7 +79,9 @@ def within_bands(text: bytes) -> bool:
     _, least, most = max(b for b in BANDS if b[0] <= len(text))
     if not least <= ratio(text) <= most:
         return False
-    starts = range(0, len(text) - CHUNK + 1, CHUNK)
+    starts = [*range(0, len(text) - CHUNK + 1, CHUNK)]
+    if starts and len(text) % CHUNK:
+        starts.append(len(text) - CHUNK)  # the end, overlapping the chunk before
     odd = sum(not CHUNK_BAND[0] <= ratio(text[i:i + CHUNK]) <= CHUNK_BAND[1] for i in starts)
     return odd <= ODD_CHUNKS * len(starts)
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import base64
 import hashlib
 import re
 import zlib
@@ -14,6 +15,8 @@ from tokenizers import Tokenizer
 from cardwatch.llm import packing, text_rules, warc
 from cardwatch.llm.tokens import word_tokenizer
 
+from .conftest import words
+
 LIMIT = 512
 
 
@@ -96,6 +99,12 @@ def test_prose_stays_and_repetitive_or_random_text_goes(odd_docs, odd_rows):
     assert not text_rules.within_bands(noise) and not text_rules.within_bands(b"all the same words " * 400)
 
 
+def test_junk_at_the_end_of_a_text_counts():
+    prose = words(3, 2000).encode()
+    junk = base64.b64encode(np.random.default_rng(4).bytes(3003))  # made-up random characters
+    assert text_rules.within_bands(prose[:8100]) and not text_rules.within_bands(prose[:4096] + junk)
+
+
 @pytest.fixture(scope="module")
 def pages():
     """Made-up pages: equal payloads, short ones, line ends and blank lines inside, no url, no html, no id."""
