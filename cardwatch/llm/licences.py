@@ -47,8 +47,10 @@ OTHERS = ["A driving licence is required for this post", "The city issued a fish
           "The permission of the owner is needed", "Copyright law was reformed that year", "The bar lost its licence to sell alcohol",
           "The public domain is discussed in chapter two", "Their license was revoked by the court", "He granted permission to enter",
           "The licence fee rose by four percent", "Modern copyright protects authors for decades", "Redistribution of wealth is debated"]
-#: Every template holds one of these words, and so must a paragraph.
-LICENCE_WORD = r"(?i)licen[cs]|permission|redistribut|public domain|copyright"
+#: A paragraph without any of these, in lower case, holds too few word pairs of any template to be confirmed.
+LICENCE_WORD = (r"licen[cs]|permission|redistribut|domain|copyright|gpl|gnu|apache|creative|unencumbered|software|source"
+                r"|hereby|modif|binary|compliance|obtain|mozilla|waived"
+                r"|(?<![\p{L}\p{N}])(?:cc|mpl|mit|bsd|isc)(?![\p{L}\p{N}])")
 
 NONE = "none"
 FEATURES = 1 << 14
@@ -58,6 +60,11 @@ CORPUS_PARAGRAPHS = 4000
 SIMILARITY = 0.7
 
 
+def may_hold_licence(text: Column) -> Column:
+    """Whether the text has a licence word."""
+    return F.lower(text).rlike(LICENCE_WORD)
+
+
 def words_of(text: Column) -> Column:
     """Lower-case words and numbers."""
     return F.filter(F.split(F.lower(text), r"[^\p{L}\p{N}]+"), lambda w: w != "")
@@ -121,9 +128,9 @@ def find_licences(docs: DataFrame) -> DataFrame:
     repeated rows give repeated notices.
     """
     lines = paragraphs(docs.select("doc_id", "text"))
-    plain = lines.filter(~F.col("paragraph").rlike(LICENCE_WORD) & (F.length("paragraph") > 0))
+    plain = lines.filter(~may_hold_licence(F.col("paragraph")) & (F.length("paragraph") > 0))
     model, classes, bound = fit(plain.select(F.substring("paragraph", 1, 2000).alias("paragraph")).limit(CORPUS_PARAGRAPHS).checkpoint())
-    found = model.transform(with_grams(lines.filter(F.col("paragraph").rlike(LICENCE_WORD))))
+    found = model.transform(with_grams(lines.filter(may_hold_licence(F.col("paragraph")))))
     odds = vector_to_array("probability")
     best = F.array_max(F.slice(odds, 2, len(TEMPLATES)))
     named = found.select("doc_id", "place", pairs_of(F.col("words")).alias("pairs"), best.alias("probability"),

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import re
 import zlib
 
 import numpy as np
@@ -108,3 +109,19 @@ def test_notices_are_found_and_other_texts_left(spark):
     found = licences.find_licences(spark.createDataFrame(rows, "doc_id long, text string")).filter("confirmed").collect()
     assert {(r.doc_id, r.place, r.family) for r in found} == {(0, 1, "apache"), (1, 1, "mit"), (2, 1, "cc-by-nc"), (3, 1, "gpl")}
     assert licences.find_licences(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_no_confirmable_notice_lacks_a_licence_word():
+    pattern = re.compile(licences.LICENCE_WORD.replace(r"[\p{L}\p{N}]", r"[^\W_]"))
+    for text in (t for ts in licences.TEMPLATES.values() for t in ts):
+        found = re.findall(r"[^\W_]+", text.lower())
+        pairs = set(zip(found, found[1:], strict=False))
+        without = sum(not any(map(pattern.search, pair)) for pair in pairs)
+        assert without < licences.SIMILARITY * len(pairs), text
+
+
+def test_notices_in_other_words_are_found(spark):
+    rows = [(0, "Distributed under the GPL version 2 or later"), (1, "Available under CC BY-SA 4.0")]
+    rows += [(100 + i, f"plain paragraph {i} on {i * 7} other things") for i in range(300)]
+    found = licences.find_licences(spark.createDataFrame(rows, "doc_id long, text string")).filter("confirmed").collect()
+    assert {(r.doc_id, r.family) for r in found} == {(0, "gpl"), (1, "cc-by-sa")}
