@@ -1,6 +1,7 @@
 """Find licence notices: a trained paragraph classifier, confirmed against notice templates.
 
-Paragraphs that hold a licence word are classified by sparse logistic
+A paragraph is a line, or a line and the words after it where a notice begins
+that is wrapped over several lines. Paragraphs that hold a licence word are classified by sparse logistic
 regression over word n-grams into licence families or none. A family counts
 only above a probability that no calibration paragraph without a licence
 reaches. The paragraph is then compared with that family's templates, which
@@ -9,6 +10,8 @@ confirms the prediction. Everything runs in DataFrame and MLlib operations.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import HashingTF
@@ -58,6 +61,8 @@ FEATURES = 1 << 14
 CORPUS_PARAGRAPHS = 4000
 #: Share of a template's word pairs that a paragraph must hold.
 SIMILARITY = 0.7
+#: Words of the longest template: a wrapped notice ends within as many after its first line.
+REACH = max(len(re.findall(r"[^\W_]+", t)) for ts in TEMPLATES.values() for t in ts)
 
 
 def may_hold_licence(text: Column) -> Column:
@@ -87,6 +92,40 @@ def paragraphs(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", F.posexplode(F.split(whole_text(), r"\n")).alias("place", "paragraph"))
 
 
+def template_pairs() -> Column:
+    """The word pairs of each template, as an array of arrays."""
+    found = [re.findall(r"[^\W_]+", t.lower()) for ts in TEMPLATES.values() for t in ts]
+    return F.array(*[F.array(*[F.lit(f"{a} {b}") for a, b in dict.fromkeys(zip(w, w[1:], strict=False))]) for w in found])
+
+
+def joined_paragraphs(docs: DataFrame) -> DataFrame:
+    """``paragraphs`` of texts with a licence word; a line where a wrapped notice begins has the words after it too.
+
+    A notice begins in the line without which less of its template is left,
+    and before which there is no more of it. It ends at a blank line.
+    """
+    around = F.transform("lines", lambda line, i: F.struct(
+        F.when(i > 0, F.get("lines", i - 1)).otherwise("").alias("before"), line.alias("paragraph"),
+        F.array_join(F.slice("lines", i + 2, REACH), "\n").alias("after")))
+    lines = (docs.filter(may_hold_licence(F.col("text"))).select("doc_id", F.split("text", r"\n").alias("lines"))
+             .select("doc_id", F.posexplode(around).alias("place", "at")).select("doc_id", "place", "at.*"))
+    after = F.slice(words_of(F.split(F.concat(F.lit("\n"), "after"), r"\n\s*\n", 2)[0]), 1, REACH)
+    lines = lines.withColumn("after", after).withColumn("own", words_of(F.col("paragraph")))
+    lines = lines.withColumn("run", F.concat("own", "after"))
+    held = F.when(may_hold_licence(F.array_join("run", " ")), F.struct(
+        pairs_of(F.col("own")).alias("own"), pairs_of(F.col("run")).alias("run"), pairs_of(F.col("after")).alias("after"),
+        pairs_of(F.concat(words_of(F.col("before")), "run")).alias("longer")))
+
+    def begins(template: Column) -> Column:
+        own, run, after, longer = (F.size(F.array_intersect(template, F.col(f"held.{c}"))) for c in ("own", "run", "after", "longer"))
+        least = SIMILARITY * F.size(template)
+        return (run >= least) & (own < least) & (after < run) & (longer <= run)
+
+    wrapped = F.col("held").isNotNull() & F.exists(template_pairs(), begins)
+    return lines.withColumn("held", held).select(
+        "doc_id", "place", F.when(wrapped, F.array_join("run", " ")).otherwise(F.col("paragraph")).alias("paragraph"))
+
+
 def templates(spark: SparkSession) -> DataFrame:
     """``family`` and ``paragraph`` of each template, and the other sentences under no family."""
     rows = [F.struct(F.lit(f).alias("family"), F.lit(t).alias("paragraph")) for f, ts in (TEMPLATES | {NONE: OTHERS}).items() for t in ts]
@@ -122,7 +161,7 @@ def fit(lines: DataFrame) -> tuple[PipelineModel, list[str], float]:
 def find_licences(docs: DataFrame) -> DataFrame:
     """Every licence notice: ``doc_id``, ``place``, ``family``, ``probability``, ``similarity``, ``confirmed``.
 
-    ``place`` is the paragraph's number in its text. ``family`` is the likeliest
+    ``place`` is the number of the line in which the notice begins. ``family`` is the likeliest
     one; notices whose probability is too low, or that no template of the
     family matches, are given as unconfirmed. Null and empty texts have none;
     repeated rows give repeated notices.
@@ -130,7 +169,7 @@ def find_licences(docs: DataFrame) -> DataFrame:
     lines = paragraphs(docs.select("doc_id", "text"))
     plain = lines.filter(~may_hold_licence(F.col("paragraph")) & (F.length("paragraph") > 0))
     model, classes, bound = fit(plain.select(F.substring("paragraph", 1, 2000).alias("paragraph")).limit(CORPUS_PARAGRAPHS).checkpoint())
-    found = model.transform(with_grams(lines.filter(may_hold_licence(F.col("paragraph")))))
+    found = model.transform(with_grams(joined_paragraphs(docs).filter(may_hold_licence(F.col("paragraph")))))
     odds = vector_to_array("probability")
     best = F.array_max(F.slice(odds, 2, len(TEMPLATES)))
     named = found.select("doc_id", "place", pairs_of(F.col("words")).alias("pairs"), best.alias("probability"),

@@ -125,3 +125,17 @@ def test_notices_in_other_words_are_found(spark):
     rows += [(100 + i, f"plain paragraph {i} on {i * 7} other things") for i in range(300)]
     found = licences.find_licences(spark.createDataFrame(rows, "doc_id long, text string")).filter("confirmed").collect()
     assert {(r.doc_id, r.family) for r in found} == {(0, "gpl"), (1, "cc-by-sa")}
+
+
+def test_wrapped_notices_are_found_once(spark):
+    mit = ("Permission is hereby granted, free of charge, to any person obtaining a copy\nof this software and associated documentation "
+           "files (the \"Software\"), to deal\nin the Software without restriction, including without limitation the rights\n"
+           "to use, copy, modify, merge, publish, distribute, sublicense, and/or sell")
+    bsd = ("Redistribution and use in source and binary forms, with or without\n"
+           "modification, are permitted provided that the following conditions are met:")
+    gpl = ("# This program is free software: you can redistribute it and/or modify\n# it under the terms of the GNU General Public License as "
+           "published by\n# the Free Software Foundation, either version 3 of the License, or\n# (at your option) any later version.")
+    rows = [(i, f"first line {i}\n\n{t}\n\nlast") for i, t in enumerate((mit, bsd, gpl))]
+    rows += [(100 + i, f"plain paragraph {i} on {i * 7} other things") for i in range(300)]
+    found = licences.find_licences(spark.createDataFrame(rows, "doc_id long, text string")).filter("confirmed").collect()
+    assert sorted((r.doc_id, r.place, r.family) for r in found) == [(0, 2, "mit"), (1, 2, "bsd"), (2, 2, "gpl")]
