@@ -57,7 +57,7 @@ LICENCE_WORD = (r"licen[cs]|permission|redistribut|domain|copyright|gpl|gnu|apac
 
 NONE = "none"
 FEATURES = 1 << 14
-#: Corpus paragraphs that teach what is no licence; at most this many.
+#: Corpus paragraphs drawn to teach what is no licence; about this many.
 CORPUS_PARAGRAPHS = 4000
 #: Share of a template's word pairs that a paragraph must hold.
 SIMILARITY = 0.7
@@ -132,29 +132,31 @@ def templates(spark: SparkSession) -> DataFrame:
     return spark.range(1).select(F.inline(F.array(*rows)))
 
 
-def fit(lines: DataFrame) -> tuple[PipelineModel, list[str], float]:
-    """Fit the classifier; give it with its classes and the least probability that counts.
+def fit(lines: DataFrame, share: float) -> tuple[PipelineModel, list[str], float]:
+    """Fit the classifier on a ``share`` of ``lines``; give it with its classes and the least probability that counts.
 
-    ``lines`` are corpus paragraphs without a licence. They stand alone as
-    examples of none, and before and after each template as examples of its
-    family. A third of them is kept back: the bound is the greatest probability
-    of any family among those, and at least one half.
+    ``lines`` are all corpus paragraphs without a licence word. Some, drawn by
+    hash, stand alone as examples of none, and before and after each template as
+    examples of its family. A third of all is kept back: the bound is the greatest
+    probability of any family among those, and at least one half.
     """
     classes = [NONE, *TEMPLATES]
     notices = templates(lines.sparkSession)
-    drawn = lines.withColumn("part", F.pmod(F.xxhash64("paragraph"), F.lit(3)))
+    part = F.pmod(F.xxhash64("paragraph"), F.lit(3))
+    draw = F.shiftrightunsigned(F.xxhash64("doc_id", "place", "paragraph"), 11) / float(1 << 53)
+    drawn = lines.filter((draw < share) & (part < 2)).select(F.substring("paragraph", 1, 2000).alias("paragraph")).checkpoint()
     some = F.slice(F.split(F.first("paragraph"), " "), 1, 12)
-    around = drawn.filter("part < 2").groupBy(F.pmod(F.xxhash64("paragraph"), F.lit(8)).alias("n")).agg(F.array_join(some, " ").alias("near"))
+    around = drawn.groupBy(F.pmod(F.xxhash64("paragraph"), F.lit(8)).alias("n")).agg(F.array_join(some, " ").alias("near"))
     wrapped = notices.join(F.broadcast(around)).select("family", F.explode(F.array(
         F.concat_ws(" ", "near", "paragraph"), F.concat_ws(" ", "paragraph", "near"))).alias("paragraph"))
-    rows = notices.union(wrapped).union(drawn.filter("part < 2").select(F.lit(NONE), "paragraph"))
+    rows = notices.union(wrapped).union(drawn.select(F.lit(NONE), "paragraph"))
     label = F.array_position(F.array(*map(F.lit, classes)), F.col("family")) - 1
     model = Pipeline(stages=[
         HashingTF(inputCol="grams", outputCol="features", numFeatures=FEATURES, binary=True),
         LogisticRegression(family="multinomial", elasticNetParam=0.5, regParam=0.0005, maxIter=60),
     ]).fit(with_grams(rows).withColumn("label", label.cast("double")).repartition(4).checkpoint())
     highest = F.array_max(F.slice(vector_to_array("probability"), 2, len(TEMPLATES)))
-    bound = model.transform(with_grams(drawn.filter("part = 2"))).agg(F.max(highest)).first()[0]
+    bound = model.transform(with_grams(lines.filter(part == 2).select("paragraph"))).agg(F.max(highest)).first()[0]
     return model, classes, max(0.5, bound or 0.0)
 
 
@@ -168,7 +170,8 @@ def find_licences(docs: DataFrame) -> DataFrame:
     """
     lines = paragraphs(docs.select("doc_id", "text"))
     plain = lines.filter(~may_hold_licence(F.col("paragraph")) & (F.length("paragraph") > 0))
-    model, classes, bound = fit(plain.select(F.substring("paragraph", 1, 2000).alias("paragraph")).limit(CORPUS_PARAGRAPHS).checkpoint())
+    count = docs.agg(F.sum(F.length(whole_text()) - F.length(F.replace(whole_text(), F.lit("\n"), F.lit(""))) + 1)).first()[0]
+    model, classes, bound = fit(plain, CORPUS_PARAGRAPHS / max(1, count or 0))
     found = model.transform(with_grams(joined_paragraphs(docs).filter(may_hold_licence(F.col("paragraph")))))
     odds = vector_to_array("probability")
     best = F.array_max(F.slice(odds, 2, len(TEMPLATES)))

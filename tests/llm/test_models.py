@@ -139,3 +139,13 @@ def test_wrapped_notices_are_found_once(spark):
     rows += [(100 + i, f"plain paragraph {i} on {i * 7} other things") for i in range(300)]
     found = licences.find_licences(spark.createDataFrame(rows, "doc_id long, text string")).filter("confirmed").collect()
     assert sorted((r.doc_id, r.place, r.family) for r in found) == [(0, 2, "mit"), (1, 2, "bsd"), (2, 2, "gpl")]
+
+
+def test_bound_covers_all_paragraphs_kept_back(spark):
+    text = "this program is free software published by the foundation under the terms of version 3"
+    rows = [(i, 0, f"plain paragraph {i} on {i * 7} other things") for i in range(300)] + [(1000 + i, 0, f"{text} {i}") for i in range(9)]
+    lines = spark.createDataFrame(rows, "doc_id long, place int, paragraph string")
+    model, _, bound = licences.fit(lines.orderBy("doc_id"), 100 / len(rows))
+    kept_back = lines.filter("pmod(xxhash64(paragraph), 3) = 2")
+    highest = max(max(r.probability[1:]) for r in model.transform(licences.with_grams(kept_back)).collect())
+    assert bound == max(0.5, highest)
