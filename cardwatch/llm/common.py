@@ -67,6 +67,15 @@ def text_bytes(column: pa.Array | pa.ChunkedArray) -> Iterator[bytes]:
         yield value.as_py() or b""
 
 
+#: Bytes between words turned into spaces, and A-Z into lower case. Letters and digits stay, as do all characters beyond ASCII.
+_PLAIN = bytes(b if b > 127 or chr(b).isalnum() else 32 for b in range(256)).lower()
+
+
+def plain_words(text: bytes) -> list[bytes]:
+    """Words of a UTF-8 text: runs of letters, digits and characters beyond ASCII, with A-Z lower-cased."""
+    return text.translate(_PLAIN).split()
+
+
 def per_batch(step: Callable[[pa.RecordBatch], pa.RecordBatch]) -> Callable:
     """Turn a function of one Arrow batch into one that ``mapInArrow`` takes."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -1,4 +1,4 @@
-"""Corpus jobs over a folder of tables: ``documents``, ``pages`` and ``labels``."""
+"""Corpus jobs over a folder of tables: ``documents``, ``pages``, ``labels`` and ``benchmark``."""
 
 from __future__ import annotations
 
@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cardwatch.sources.tables import read_table
 
-from . import exact_dedup, licences, mixing, packing, rule_ensemble, sharding, simhash, text_rules, toxicity, warc
+from . import (exact_dedup, lexical_search, licences, mixing, ngram_join, packing, resampling, rule_ensemble, sharding, simhash,
+               text_rules, toxicity, warc)
 
 
 def packed_sequences(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -57,3 +58,18 @@ def licence_notices(spark: SparkSession, base_dir: str) -> DataFrame:
 def toxicity_scores(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each document's probability of being toxic, learnt from the labelled ones."""
     return toxicity.score_toxicity(read_table(spark, base_dir, "documents"), read_table(spark, base_dir, "labels"))
+
+
+def similar_texts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each document's number of 3-word shingles, and its group of documents alike in at least 90% of them."""
+    return ngram_join.similar_documents(read_table(spark, base_dir, "documents"))
+
+
+def resampled_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How much each document looks like the benchmark texts, and the 5% drawn by that weight."""
+    return resampling.resample(read_table(spark, base_dir, "documents"), read_table(spark, base_dir, "benchmark"))
+
+
+def ranked_matches(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The 20 documents that match each benchmark item best."""
+    return lexical_search.search(read_table(spark, base_dir, "documents"), read_table(spark, base_dir, "benchmark"))
