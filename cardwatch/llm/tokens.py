@@ -2,15 +2,24 @@
 
 from __future__ import annotations
 
+import json
 import re
 import struct
+import sys
 from functools import lru_cache
 
 from tokenizers import Tokenizer
 
-#: Longest chunk, in characters, whose ids are remembered, and how many are.
+#: Longest chunk, in characters, whose ids are remembered, and the memory that a worker may use for them.
 CHUNK_CHARS = 40
-CHUNKS = 1_000_000
+CHUNK_BYTES = 20_000_000
+#: Bytes of a dictionary entry beside the chunk and its ids.
+ENTRY_BYTES = 100
+#: Start of special tokens, which count only as they are written. Texts that have it are encoded whole.
+SPECIAL = b"<|"
+#: How a tokenizer must prepare texts for chunks to be encoded alone.
+NORMALIZERS = ["NFC", "Replace", "Lowercase"]
+SPLITTER = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 #: Marks at the end of a word are encoded apart from it.
 MARK = re.compile(r"(?<=[a-z0-9ß-öø-ÿ])([.,:;!?#$%&*]+)(?=[ \n]|$)")
 #: Words that the tokenizer's normaliser and splitter leave as they are.
@@ -32,6 +41,7 @@ class ChunkIds(dict):
         super().__init__()
         self.tokenizer = Tokenizer.from_file(path)
         self.model = self.tokenizer.model
+        self.used = 0
 
     def __missing__(self, chunk: str) -> bytes:
         if PLAIN_WORD.fullmatch(chunk):
@@ -40,25 +50,41 @@ class ChunkIds(dict):
             found = self.tokenizer.encode(chunk, add_special_tokens=False).ids
         ids = struct.pack(f"<{len(found)}I", *found)
         if len(chunk) <= CHUNK_CHARS:
-            if len(self) >= CHUNKS:
+            size = sys.getsizeof(chunk) + sys.getsizeof(ids) + ENTRY_BYTES
+            if self.used + size > CHUNK_BYTES:
                 self.clear()
+                self.used = 0
+            self.used += size
             self[chunk] = ids
         return ids
 
 
+def splits_words(tokenizer: Tokenizer) -> bool:
+    """Whether the tokenizer drops white space, folds case and splits words from marks, as chunks need."""
+    settings = json.loads(tokenizer.to_str())
+    folds = [n["type"] for n in (settings["normalizer"] or {}).get("normalizers", [])]
+    splits = (settings["pre_tokenizer"] or {}).get("pretokenizers", [{}])
+    return folds == NORMALIZERS and splits[0].get("pattern") == {"Regex": SPLITTER}
+
+
 class WordTokenizer:
-    """Ids of a word-level tokenizer, as little-endian unsigned 32-bit bytes.
+    """Ids of a tokenizer, as little-endian unsigned 32-bit bytes.
 
-    For byte-level tokenizers that drop white space, fold case, and split words from
-    marks: they encode what stands between two spaces alone, so the ids of a
+    Byte-level tokenizers that drop white space, fold case, and split words from
+    marks encode what stands between two spaces alone, so the ids of a
     text are those of its chunks in a row. Chunks are told apart after
     lower-casing A-Z and splitting off their last marks, which leaves fewer.
+    Other tokenizers encode each text whole.
     """
 
     def __init__(self, path: str):
         self.known = ChunkIds(path)
+        self.by_chunk = splits_words(self.known.tokenizer)
 
     def encode(self, text: bytes) -> bytes:
+        if SPECIAL in text or not self.by_chunk:
+            ids = self.known.tokenizer.encode(text.decode(), add_special_tokens=False).ids
+            return struct.pack(f"<{len(ids)}I", *ids)
         chunks = MARK.sub(r" \1", text.lower().decode()).replace("\n", " ").split(" ")
         return b"".join(map(self.known.__getitem__, chunks))
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import base64
 import hashlib
+import os
 import re
 import zlib
 from collections import Counter, defaultdict
@@ -12,7 +13,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from cardwatch.llm import packing, text_rules, warc
+from cardwatch.llm import packing, text_rules, tokens, warc
 from cardwatch.llm.tokens import word_tokenizer
 
 from .conftest import words
@@ -50,6 +51,22 @@ def test_chunk_ids_equal_those_of_whole_texts():
         assert own.encode(text.encode()) == np.array(plain.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
 
+@pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
+def test_special_tokens_count_only_as_written(name):
+    path = os.path.join(os.path.dirname(packing.default_tokenizer()), name)
+    own, plain = word_tokenizer(path), Tokenizer.from_file(path)
+    for text in ("a <|endoftext|> b", "A <|ENDOFTEXT|>\nb <|StartOfText|>", "<|", "Two  Words\n"):
+        assert own.encode(text.encode()) == np.array(plain.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+
+
+def test_remembered_chunks_stay_in_bounds(monkeypatch):
+    monkeypatch.setattr(tokens, "CHUNK_BYTES", 10_000)
+    own, rng = tokens.WordTokenizer(packing.default_tokenizer()), np.random.default_rng(6)
+    for _ in range(500):
+        own.encode("".join(rng.choice([*"abcdefgh"], 7)).encode())
+        assert own.known.used <= 10_000 and len(own.known) <= 100
+
+
 def test_sequences_are_gapless_and_few(packed):
     held = defaultdict(list)
     for r in packed:
