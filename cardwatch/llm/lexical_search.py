@@ -69,7 +69,10 @@ class Ball:
 
 
 def ball_tree(docs: np.ndarray, vectors: Vectors, terms: int) -> Ball:
-    """Build the tree: split by which of two far-apart documents is nearer, until a leaf is small."""
+    """Build the tree: halve by how much nearer one of two far-apart documents is, until a leaf is small.
+
+    Halves of equal size keep the tree shallow, also where some documents lie far from all others.
+    """
     floats = Vectors(vectors.start, vectors.term, vectors.value.astype(float))
     squares = np.add.reduceat(floats.value ** 2, floats.start[:-1])
     centre = np.bincount(floats.term, floats.value, terms) / docs.size
@@ -82,10 +85,8 @@ def ball_tree(docs: np.ndarray, vectors: Vectors, terms: int) -> Ball:
             pivot = np.bincount(floats.term[own], floats.value[own], terms)
             return squares - 2 * floats.dot(pivot)
         first = distances(int(away.argmax()))
-        nearer = first < distances(int(first.argmax()))
-        if not nearer.any() or nearer.all():  # copies of one text
-            nearer = np.arange(docs.size) < docs.size // 2
-        for side in (np.flatnonzero(nearer), np.flatnonzero(~nearer)):
+        order = np.argsort(first - distances(int(first.argmax())), kind="stable")
+        for side in np.array_split(order, 2):
             ball.parts.append(ball_tree(docs[side], vectors.take(side), terms))
     else:
         ball.docs, ball.vectors = docs, vectors
