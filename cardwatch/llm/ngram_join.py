@@ -1,10 +1,10 @@
 """Similarity join of documents on their word n-grams, with prefix trees.
 
 Two documents are linked if the Jaccard similarity of their n-gram sets reaches
-a limit. Sets are ordered by one global order of n-grams, by how common they
-are. Linked sets share one of their rarest n-grams, so sets meet in groups by
-these. A group stores its sets in a prefix tree, common n-grams first, so that
-alike sets share long paths. A set is matched against all paths at once: each
+a limit. The range of hashes is cut into so many blocks that linked sets agree
+in one of them at least, and sets that agree in a block meet in a group. A group
+stores its sets in a prefix tree, all in one order with common n-grams first, so
+that alike sets share long paths. A set is matched against all paths at once: each
 node adds its part to the overlap, and a subtree is left when what remains of
 the sets is too short to reach the limit, or when all of it is already in the
 same class. First each set goes to two groups only, which finds most links;
@@ -13,8 +13,6 @@ then groups that still hold several classes are joined in full.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
 import xxhash
@@ -28,8 +26,6 @@ from .components import components
 
 SHINGLE_WORDS = 3
 MIN_PERCENT = 90
-#: Counters that estimate how common n-grams are. They set the order only, never a result.
-COUNTERS = 1 << 18
 #: N-grams that one part of a group holds; a task joins two parts.
 PART_SHINGLES = 1_000_000
 MIXER = np.uint64(0x9E3779B97F4A7C15)
@@ -45,30 +41,32 @@ def shingles(text: bytes, width: int = SHINGLE_WORDS) -> np.ndarray:
     return np.unique(runs ^ (runs >> np.uint64(32)))
 
 
-def needed(size: int, percent: int) -> int:
-    """N-grams that a set of ``size`` shares at least with any set linked to it."""
-    return -(-size * percent // 100)
-
-
-def commonness(docs: DataFrame, width: int) -> np.ndarray:
-    """For each counter of n-gram hashes, the size class of its count over all documents."""
-    def step(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(COUNTERS, np.int64)
-        for batch in batches:
-            for text in text_bytes(batch.column("text")):
-                np.add.at(total, shingles(text, width) & np.uint64(COUNTERS - 1), 1)
-        used = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], ["counter", "n"])
+def bands(percent: int) -> np.ndarray:
+    """First sizes of the size bands: linked sets lie in the same band or in neighbouring ones."""
+    first = [1]
+    while first[-1] < 1 << 32:
+        first.append(first[-1] * 100 // percent + 1)
+    return np.array(first)
 
-    sums = docs.select("text").mapInArrow(step, "counter long, n long").groupBy("counter").agg(F.sum("n").alias("n")).toArrow()
-    counts = np.zeros(COUNTERS)
-    counts[sums.column("counter").to_numpy()] = sums.column("n").to_numpy()
-    return (4 * np.log2(1 + counts)).astype(np.uint8)
 
+def block_keys(found: np.ndarray, first: np.ndarray, percent: int) -> np.ndarray:
+    """Keys of the blocks of a set, of which it shares at least one with every set linked to it.
 
-def rare_first(hashes: np.ndarray, common: np.ndarray) -> np.ndarray:
-    """The positions of ``hashes`` in the global order."""
-    return np.lexsort((hashes, common[hashes & np.uint64(COUNTERS - 1)]))
+    For each band the range of hashes is cut into one block more than linked sets
+    up to its sizes can differ in n-grams, so one block at least is the same in both.
+    A set is cut for its own band and for the next.
+    """
+    if not found.size:
+        return found
+    sums = np.r_[np.uint64(0), np.cumsum((found ^ (found >> np.uint64(29))) * MIXER)]
+    own, keys = int(np.searchsorted(first, found.size, "right")) - 1, []
+    for band in (own, own + 1):
+        blocks = int(2 * (first[band + 1] - 1) * (100 - percent) // (100 + percent)) + 1
+        number = np.arange(blocks, dtype=np.uint64)
+        cuts = np.r_[np.searchsorted(found, number * np.uint64((2**64 - 1) // blocks)), found.size]
+        content = sums[cuts[1:]] - sums[cuts[:-1]]
+        keys.append((content ^ (content >> np.uint64(31))) * MIXER + number * np.uint64(1 << 10) + np.uint64(band))
+    return np.concatenate(keys)
 
 
 def lists(arrays: list[np.ndarray]) -> pa.ListArray:
@@ -78,20 +76,22 @@ def lists(arrays: list[np.ndarray]) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(sizes, pa.int32()), pa.array(values.view(np.int64)))
 
 
-def with_signatures(docs: DataFrame, common: np.ndarray, width: int, percent: int) -> DataFrame:
-    """``doc_id``, ``row``, set size ``n``, a digest of the set as ``node``, and its rarest n-grams."""
+def with_signatures(docs: DataFrame, width: int, percent: int) -> DataFrame:
+    """``doc_id``, ``row``, set size ``n``, a ``digest`` of the set, and the keys of its ``blocks``."""
+    first = bands(percent)
+
     def step(batch: pa.RecordBatch) -> pa.RecordBatch:
-        sizes, nodes, rarest = [], [], []
+        sizes, digests, keys = [], [], []
         for text in text_bytes(batch.column("text")):
             found = shingles(text, width)
             sizes.append(found.size)
-            nodes.append(xxhash.xxh3_128_digest(found.tobytes()))
-            rarest.append(found[rare_first(found, common)[:found.size - needed(found.size, percent) + 1]])
+            digests.append(xxhash.xxh3_128_digest(found.tobytes()))
+            keys.append(block_keys(found, first, percent))
         return pa.RecordBatch.from_arrays(
-            [batch.column("doc_id"), batch.column("row"), pa.array(sizes, pa.int64()), pa.array(nodes, pa.binary()), lists(rarest)],
-            ["doc_id", "row", "n", "node", "rarest"])
+            [batch.column("doc_id"), batch.column("row"), pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()), lists(keys)],
+            ["doc_id", "row", "n", "digest", "blocks"])
     rows = numbered(docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text"), "row")
-    return rows.mapInArrow(per_batch(step), "doc_id long, row string, n long, node binary, rarest array<long>")
+    return rows.mapInArrow(per_batch(step), "doc_id long, row string, n long, digest binary, blocks array<long>")
 
 
 def with_sets(docs: DataFrame, wanted: DataFrame, width: int) -> DataFrame:
@@ -100,7 +100,7 @@ def with_sets(docs: DataFrame, wanted: DataFrame, width: int) -> DataFrame:
         found = [shingles(text, width) for text in text_bytes(batch.column("text"))]
         return pa.RecordBatch.from_arrays([batch.column("node"), lists(found)], ["node", "shingles"])
     rows = numbered(docs.select("text"), "row").join(wanted, "row").select("node", "text")
-    return rows.mapInArrow(per_batch(step), "node binary, shingles array<long>")
+    return rows.mapInArrow(per_batch(step), "node long, shingles array<long>")
 
 
 class Classes(list):
@@ -177,70 +177,68 @@ class PrefixTree:
         path.ends = x
 
 
-def join_group(common: np.ndarray, percent: int):
+def join_group(percent: int):
     """Find links among the sets of one group that join its classes."""
     def run(group: pa.Table) -> pa.Table:
         group = group.sort_by("node")
         nodes, column = group.column("node").to_pylist(), group.column("shingles").combine_chunks()
-        hashes, at = np.unique(column.flatten().to_numpy().view(np.uint64), return_inverse=True)
-        order = np.empty(hashes.size, np.int64)
-        order[rare_first(hashes, common)[::-1]] = np.arange(hashes.size)
+        _, at, counts = np.unique(column.flatten().to_numpy(), return_inverse=True, return_counts=True)
+        order = np.empty(counts.size, np.int64)
+        order[np.argsort(-counts, kind="stable")] = np.arange(counts.size)  # common n-grams first
         items, ends = order[at], column.offsets.to_numpy()
         ends = ends - ends[0]
-        first: dict[bytes, int] = {}
+        first: dict[int, int] = {}
         classes = Classes(first.setdefault(c, i) for i, c in enumerate(group.column("class").to_pylist()))
-        tree, links = PrefixTree(percent, classes, hashes.size), []
+        tree, links = PrefixTree(percent, classes, counts.size), []
         for x in range(len(nodes)):
             own = np.sort(items[ends[x]:ends[x + 1]])
             links += [(nodes[x], nodes[y]) for y in tree.links(x, own)]
             tree.add(x, own)
-        return pa.table({"a": pa.array([a for a, _ in links], pa.binary()), "b": pa.array([b for _, b in links], pa.binary())})
+        return pa.table({"a": pa.array([a for a, _ in links], pa.int64()), "b": pa.array([b for _, b in links], pa.int64())})
     return run
 
 
 def parts(members: DataFrame) -> DataFrame:
-    """Number bounded ``part`` s of each group ``shingle``, sets of one class next to each other."""
-    before = Window.partitionBy("shingle").orderBy("class", "node")
+    """Number bounded ``part`` s of the sets that share a ``block``, those of one class next to each other."""
+    before = Window.partitionBy("block").orderBy("class", "node")
     return members.withColumn("part", F.floor(F.sum("n").over(before) / PART_SHINGLES).cast("int"))
 
 
-def linked_sets(docs: DataFrame, signatures: DataFrame, common: np.ndarray, width: int, percent: int) -> DataFrame:
-    """Enough links between different sets to join all that are linked: columns ``a`` and ``b``."""
+def linked_sets(docs: DataFrame, sets: DataFrame, width: int, percent: int) -> DataFrame:
+    """Enough links between the different ``sets`` of ``docs`` to join all that are linked: columns ``a`` and ``b``."""
     folder, spark = new_run_dir(docs.sparkSession, "ngram-join"), docs.sparkSession
-    sets = signatures.filter("n > 0").groupBy("node").agg(
-        F.min("row").alias("row"), F.first("n").alias("n"), F.first("rarest").alias("rarest"))
-    by_shingle = Window.partitionBy("shingle")
-    sets.select("node", "row", "n", F.posexplode("rarest").alias("place", "shingle")) \
-        .withColumn("sharing", F.count(F.lit(1)).over(by_shingle)).filter("sharing > 1").drop("sharing") \
-        .write.parquet(f"{folder}/shared")
+    by_block = Window.partitionBy("block")
+    sets.select("node", F.posexplode("blocks").alias("place", "block")) \
+        .withColumn("sharing", F.count(F.lit(1)).over(by_block)).filter("sharing > 1").drop("sharing") \
+        .join(sets.select("node", "n", "row"), "node").write.parquet(f"{folder}/shared")
     shared = spark.read.parquet(f"{folder}/shared")
     with_sets(docs, shared.select("row", "node").distinct(), width).write.parquet(f"{folder}/sets")
     full = spark.read.parquet(f"{folder}/sets")
-    join = join_group(common, percent)
+    join = join_group(percent)
 
-    # Each set goes to the groups of its rarest and its most common shared n-gram.
-    ends = shared.groupBy("node", "n").agg(F.min_by("shingle", "place").alias("x"), F.max_by("shingle", "place").alias("y"))
-    picked = ends.select("node", "n", F.col("node").alias("class"), F.explode(F.array_distinct(F.array("x", "y"))).alias("shingle"))
-    parts(picked).join(full, "node").groupBy("shingle", "part").applyInArrow(join, "a binary, b binary") \
+    # Each set goes to the groups of its first and its last shared block.
+    ends = shared.groupBy("node", "n").agg(F.min_by("block", "place").alias("x"), F.max_by("block", "place").alias("y"))
+    picked = ends.select("node", "n", F.col("node").alias("class"), F.explode(F.array_distinct(F.array("x", "y"))).alias("block"))
+    parts(picked).join(full, "node").groupBy("block", "part").applyInArrow(join, "a long, b long") \
         .write.parquet(f"{folder}/first")
     first = spark.read.parquet(f"{folder}/first")
 
     # All groups that still hold several classes, but for those whose sets all met in the group before.
-    roots = components(first)
-    earlier = F.lag("shingle").over(Window.partitionBy("node").orderBy("place"))
-    classed = shared.withColumn("earlier", earlier).join(roots, "node", "left").withColumn("class", F.coalesce("root", "node"))
-    several = F.min("class").over(by_shingle) != F.max("class").over(by_shingle)
-    met = (F.count("earlier").over(by_shingle) == F.count(F.lit(1)).over(by_shingle)) \
-        & (F.min("earlier").over(by_shingle) == F.max("earlier").over(by_shingle))
-    mixed = classed.withColumn("open", several & ~F.coalesce(met, F.lit(False))).filter("open").select("node", "n", "class", "shingle")
+    earlier = F.lag("block").over(Window.partitionBy("node").orderBy("place"))
+    classed = shared.withColumn("earlier", earlier).join(components(first), "node", "left") \
+        .withColumn("class", F.coalesce("root", "node"))
+    several = F.min("class").over(by_block) != F.max("class").over(by_block)
+    met = (F.count("earlier").over(by_block) == F.count(F.lit(1)).over(by_block)) \
+        & (F.min("earlier").over(by_block) == F.max("earlier").over(by_block))
+    mixed = classed.withColumn("open", several & ~F.coalesce(met, F.lit(False))).filter("open").select("node", "n", "class", "block")
     # Every two parts of a group meet in one cell; cells of one class need no join.
-    dealt = parts(mixed).withColumn("last", F.max("part").over(by_shingle)) \
+    dealt = parts(mixed).withColumn("last", F.max("part").over(by_block)) \
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("last"))))
-    cell = ["shingle", "low", "high"]
+    cell = ["block", "low", "high"]
     dealt = dealt.withColumn("low", F.least("part", "other")).withColumn("high", F.greatest("part", "other"))
     by_cell = Window.partitionBy(*cell)
     dealt = dealt.withColumn("open", F.min("class").over(by_cell) != F.max("class").over(by_cell)).filter("open")
-    dealt.select("node", "class", *cell).join(full, "node").groupBy(*cell).applyInArrow(join, "a binary, b binary") \
+    dealt.select("node", "class", *cell).join(full, "node").groupBy(*cell).applyInArrow(join, "a long, b long") \
         .write.parquet(f"{folder}/rest")
     return first.union(spark.read.parquet(f"{folder}/rest"))
 
@@ -254,15 +252,17 @@ def similar_documents(docs: DataFrame, width: int = SHINGLE_WORDS, percent: int
     texts have no n-grams and no links. Repeated rows are linked like any
     copies. An empty table gives no rows.
     """
-    path, spark = new_run_dir(docs.sparkSession, "signatures"), docs.sparkSession
-    common = commonness(docs, width)
-    with_signatures(docs, common, width, percent).write.parquet(path)
-    signatures = spark.read.parquet(path)
-    roots = components(linked_sets(docs, signatures, common, width, percent))
-    firsts = signatures.filter("n > 0").groupBy("node").agg(F.min(F.struct("doc_id")).alias("least")).join(roots, "node", "left") \
+    folder, spark = new_run_dir(docs.sparkSession, "signatures"), docs.sparkSession
+    with_signatures(docs, width, percent).write.parquet(f"{folder}/rows")
+    rows = spark.read.parquet(f"{folder}/rows")
+    rows.filter("n > 0").groupBy("digest").agg(
+        F.min(F.struct("doc_id")).alias("least"), F.min("row").alias("row"), F.first("n").alias("n"), F.first("blocks").alias("blocks")) \
+        .withColumn("node", F.monotonically_increasing_id()).write.parquet(f"{folder}/sets")
+    sets = spark.read.parquet(f"{folder}/sets")
+    classed = sets.select("node", "digest", "least").join(components(linked_sets(docs, sets, width, percent)), "node", "left") \
         .withColumn("root", F.coalesce("root", "node"))
-    least = firsts.groupBy("root").agg(F.min("least").alias("of_class"))
-    named = firsts.join(least, "root").select("node", "of_class")
-    found = signatures.select("doc_id", "n", F.when(F.col("n") > 0, F.col("node")).alias("node")).join(named, "node", "left")
+    least = classed.groupBy("root").agg(F.min("least").alias("of_class"))
+    named = classed.join(least, "root").select("digest", "of_class")
+    found = rows.select("doc_id", "n", F.when(F.col("n") > 0, F.col("digest")).alias("digest")).join(named, "digest", "left")
     return found.select("doc_id", F.col("n").alias("n_shingles"),
                         F.when(F.col("of_class").isNull(), F.col("doc_id")).otherwise(F.col("of_class.doc_id")).alias("component_id"))
