@@ -54,7 +54,8 @@ def block_keys(found: np.ndarray, first: np.ndarray, percent: int) -> np.ndarray
 
     For each band the range of hashes is cut into one block more than linked sets
     up to its sizes can differ in n-grams, so one block at least is the same in both.
-    A set is cut for its own band and for the next.
+    A set is cut for its own band and for the next, where it meets larger sets. Keys
+    of a set's own band are even.
     """
     if not found.size:
         return found
@@ -65,7 +66,8 @@ def block_keys(found: np.ndarray, first: np.ndarray, percent: int) -> np.ndarray
         number = np.arange(blocks, dtype=np.uint64)
         cuts = np.r_[np.searchsorted(found, number * np.uint64((2**64 - 1) // blocks)), found.size]
         content = sums[cuts[1:]] - sums[cuts[:-1]]
-        keys.append((content ^ (content >> np.uint64(31))) * MIXER + number * np.uint64(1 << 10) + np.uint64(band))
+        mixed = (content ^ (content >> np.uint64(31))) * MIXER + number * np.uint64(1 << 10) + np.uint64(band)
+        keys.append(mixed << np.uint64(1) | np.uint64(band > own))
     return np.concatenate(keys)
 
 
@@ -208,9 +210,16 @@ def linked_sets(docs: DataFrame, sets: DataFrame, width: int, percent: int) -> D
     """Enough links between the different ``sets`` of ``docs`` to join all that are linked: columns ``a`` and ``b``."""
     folder, spark = new_run_dir(docs.sparkSession, "ngram-join"), docs.sparkSession
     by_block = Window.partitionBy("block")
-    sets.select("node", F.posexplode("blocks").alias("place", "block")) \
-        .withColumn("sharing", F.count(F.lit(1)).over(by_block)).filter("sharing > 1").drop("sharing") \
-        .join(sets.select("node", "n", "row"), "node").write.parquet(f"{folder}/shared")
+    # Smaller sets come to a block for the larger ones only: among themselves they meet in their own band.
+    meeting = sets.select("node", F.posexplode("blocks").alias("place", "key")) \
+        .select("node", "place", F.shiftright("key", 1).alias("block"), F.col("key").bitwiseAND(1).alias("smaller")) \
+        .withColumn("sharing", F.count(F.lit(1)).over(by_block)).withColumn("all_smaller", F.min("smaller").over(by_block)) \
+        .filter("sharing > 1 and all_smaller = 0").drop("smaller", "all_smaller")
+    # Of blocks that the same sets share, one will do. Two hashes of all members tell them.
+    members = [F.bit_xor(F.xxhash64("node", F.lit(seed))).over(by_block).alias(f"members_{seed}") for seed in (1, 2)]
+    alike = Window.partitionBy("sharing", "members_1", "members_2")
+    meeting.select("*", *members).withColumn("one", F.min("block").over(alike)).filter("block = one") \
+        .select("node", "place", "block").join(sets.select("node", "n", "row"), "node").write.parquet(f"{folder}/shared")
     shared = spark.read.parquet(f"{folder}/shared")
     with_sets(docs, shared.select("row", "node").distinct(), width).write.parquet(f"{folder}/sets")
     full = spark.read.parquet(f"{folder}/sets")
