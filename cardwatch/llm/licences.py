@@ -3,7 +3,7 @@
 A paragraph is a line, or a line and the words after it where a notice begins
 that is wrapped over several lines. Paragraphs that hold a licence word are classified by sparse logistic
 regression over word n-grams into licence families or none. A family counts
-only above a probability that no calibration paragraph without a licence
+only above a probability that hardly any calibration paragraph without a licence
 reaches. The paragraph is then compared with that family's templates, which
 confirms the prediction. Everything runs in DataFrame and MLlib operations.
 """
@@ -16,7 +16,7 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from .common import whole_text
@@ -59,6 +59,8 @@ NONE = "none"
 FEATURES = 1 << 14
 #: Corpus paragraphs drawn to teach what is no licence; about this many.
 CORPUS_PARAGRAPHS = 4000
+#: Share of paragraphs without a licence that may pass for one, before they are compared with templates.
+FALSE_SHARE = 1e-4
 #: Share of a template's word pairs that a paragraph must hold.
 SIMILARITY = 0.7
 #: Words of the longest template: a wrapped notice ends within as many after its first line.
@@ -92,38 +94,60 @@ def paragraphs(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", F.posexplode(F.split(whole_text(), r"\n")).alias("place", "paragraph"))
 
 
-def template_pairs() -> Column:
-    """The word pairs of each template, as an array of arrays."""
-    found = [re.findall(r"[^\W_]+", t.lower()) for ts in TEMPLATES.values() for t in ts]
-    return F.array(*[F.array(*[F.lit(f"{a} {b}") for a, b in dict.fromkeys(zip(w, w[1:], strict=False))]) for w in found])
+def template_pairs(spark: SparkSession) -> DataFrame:
+    """Each template's distinct word pairs: ``template``, its ``length`` in words, ``least`` pairs that confirm it, ``pair``."""
+    rows = []
+    for i, text in enumerate(t for ts in TEMPLATES.values() for t in ts):
+        words = re.findall(r"[^\W_]+", text.lower())
+        pairs = dict.fromkeys(zip(words, words[1:], strict=False))
+        rows += [F.struct(F.lit(i).alias("template"), F.lit(len(words)).alias("length"), F.lit(SIMILARITY * len(pairs)).alias("least"),
+                          F.lit(" ".join(pair)).alias("pair")) for pair in pairs]
+    return spark.range(1).select(F.inline(F.array(*rows)))
 
 
-def joined_paragraphs(docs: DataFrame) -> DataFrame:
-    """``paragraphs`` of texts with a licence word; a line where a wrapped notice begins has the words after it too.
+def words_by_line(text: Column) -> Column:
+    """All words with the number of their ``line``. A blank line has one empty word."""
+    def of_line(line: Column, i: Column) -> Column:
+        words = words_of(line)
+        return F.transform(F.when(F.size(words) > 0, words).otherwise(F.array(F.lit(""))), lambda w: F.struct(w.alias("word"), i.alias("line")))
+    return F.flatten(F.transform(F.split(text, r"\n"), of_line))
+
+
+def wrapped_notices(texts: DataFrame) -> DataFrame:
+    """``text_id``, ``place`` and ``run``, the words of each notice that begins in a line and goes on in later ones.
 
-    A notice begins in the line without which less of its template is left,
-    and before which there is no more of it. It ends at a blank line.
+    The texts' word pairs are joined with those of the templates, so the work
+    follows the matches. A notice begins at the match after which most of a
+    template lies within its length, and less from the next match on. It ends at a blank line.
     """
-    around = F.transform("lines", lambda line, i: F.struct(
-        F.when(i > 0, F.get("lines", i - 1)).otherwise("").alias("before"), line.alias("paragraph"),
-        F.array_join(F.slice("lines", i + 2, REACH), "\n").alias("after")))
-    lines = (docs.filter(may_hold_licence(F.col("text"))).select("doc_id", F.split("text", r"\n").alias("lines"))
-             .select("doc_id", F.posexplode(around).alias("place", "at")).select("doc_id", "place", "at.*"))
-    after = F.slice(words_of(F.split(F.concat(F.lit("\n"), "after"), r"\n\s*\n", 2)[0]), 1, REACH)
-    lines = lines.withColumn("after", after).withColumn("own", words_of(F.col("paragraph")))
-    lines = lines.withColumn("run", F.concat("own", "after"))
-    held = F.when(may_hold_licence(F.array_join("run", " ")), F.struct(
-        pairs_of(F.col("own")).alias("own"), pairs_of(F.col("run")).alias("run"), pairs_of(F.col("after")).alias("after"),
-        pairs_of(F.concat(words_of(F.col("before")), "run")).alias("longer")))
-
-    def begins(template: Column) -> Column:
-        own, run, after, longer = (F.size(F.array_intersect(template, F.col(f"held.{c}"))) for c in ("own", "run", "after", "longer"))
-        least = SIMILARITY * F.size(template)
-        return (run >= least) & (own < least) & (after < run) & (longer <= run)
-
-    wrapped = F.col("held").isNotNull() & F.exists(template_pairs(), begins)
-    return lines.withColumn("held", held).select(
-        "doc_id", "place", F.when(wrapped, F.array_join("run", " ")).otherwise(F.col("paragraph")).alias("paragraph"))
+    words = texts.select("text_id", words_by_line(F.col("text")).alias("words"))
+    pairs = F.zip_with("words", F.slice("words", 2, 1 << 30), lambda a, b: F.struct(
+        F.concat_ws(" ", a["word"], b["word"]).alias("pair"), a["line"].alias("place")))
+    hits = words.select("text_id", F.posexplode(pairs).alias("at", "hit")).select("text_id", "at", "hit.*") \
+        .join(F.broadcast(template_pairs(texts.sparkSession)), "pair")
+    of_text = Window.partitionBy("text_id", "template")
+    hits = hits.withColumn("held", F.size(F.collect_set("pair").over(of_text))).filter(F.col("held") >= F.col("least"))
+    # Places in thousandths of the template's length, so that one frame fits all templates.
+    hits = hits.withColumn("mark", (F.col("at") * 1000 / F.col("length")).cast("long"))
+    ahead = F.size(F.collect_set("pair").over(of_text.orderBy("mark").rangeBetween(0, 1000)))
+    own = F.size(F.collect_set("pair").over(Window.partitionBy("text_id", "template", "place").orderBy("mark").rangeBetween(0, 1000)))
+    in_order = of_text.orderBy("at")
+    hits = hits.withColumn("ahead", ahead).withColumn("own", own) \
+        .withColumn("later", F.coalesce(F.lead("ahead").over(in_order), F.lit(0))) \
+        .withColumn("earlier", F.coalesce(F.lag("ahead").over(in_order), F.lit(0)))
+    begins = hits.filter("ahead >= least and own < least and later < ahead and earlier <= ahead") \
+        .groupBy("text_id", "place").agg(F.min("at").alias("at"))
+    run = F.array_join(F.transform(F.slice("words", F.col("at") + 1, REACH), lambda w: w["word"]), " ")
+    return begins.join(words, "text_id").select("text_id", "place", F.split(run, "  ")[0].alias("run"))
+
+
+def joined_paragraphs(docs: DataFrame) -> DataFrame:
+    """``paragraphs`` of texts with a licence word; a line where a wrapped notice begins gives that notice instead."""
+    texts = docs.filter(may_hold_licence(F.col("text"))).select("doc_id", "text") \
+        .withColumn("text_id", F.monotonically_increasing_id()).checkpoint()
+    lines = texts.select("text_id", "doc_id", F.posexplode(F.split("text", r"\n")).alias("place", "paragraph"))
+    return lines.join(wrapped_notices(texts), ["text_id", "place"], "left") \
+        .select("doc_id", "place", F.coalesce("run", "paragraph").alias("paragraph"))
 
 
 def templates(spark: SparkSession) -> DataFrame:
@@ -137,15 +161,15 @@ def fit(lines: DataFrame, share: float) -> tuple[PipelineModel, list[str], float
 
     ``lines`` are all corpus paragraphs without a licence word. Some, drawn by
     hash, stand alone as examples of none, and before and after each template as
-    examples of its family. A third of all is kept back: the bound is the greatest
-    probability of any family among those, and at least one half.
+    examples of its family. A third of all is kept back: the bound is the
+    probability of any family that at most ``FALSE_SHARE`` of those exceed, and at least one half.
     """
     classes = [NONE, *TEMPLATES]
     notices = templates(lines.sparkSession)
     part = F.pmod(F.xxhash64("paragraph"), F.lit(3))
     draw = F.shiftrightunsigned(F.xxhash64("doc_id", "place", "paragraph"), 11) / float(1 << 53)
     drawn = lines.filter((draw < share) & (part < 2)).select(F.substring("paragraph", 1, 2000).alias("paragraph")).checkpoint()
-    some = F.slice(F.split(F.first("paragraph"), " "), 1, 12)
+    some = F.slice(F.split(F.min("paragraph"), " "), 1, 12)
     around = drawn.groupBy(F.pmod(F.xxhash64("paragraph"), F.lit(8)).alias("n")).agg(F.array_join(some, " ").alias("near"))
     wrapped = notices.join(F.broadcast(around)).select("family", F.explode(F.array(
         F.concat_ws(" ", "near", "paragraph"), F.concat_ws(" ", "paragraph", "near"))).alias("paragraph"))
@@ -156,7 +180,8 @@ def fit(lines: DataFrame, share: float) -> tuple[PipelineModel, list[str], float
         LogisticRegression(family="multinomial", elasticNetParam=0.5, regParam=0.0005, maxIter=60),
     ]).fit(with_grams(rows).withColumn("label", label.cast("double")).repartition(4).checkpoint())
     highest = F.array_max(F.slice(vector_to_array("probability"), 2, len(TEMPLATES)))
-    bound = model.transform(with_grams(lines.filter(part == 2).select("paragraph"))).agg(F.max(highest)).first()[0]
+    bound = model.transform(with_grams(lines.filter(part == 2).select("paragraph"))).agg(
+        F.percentile_approx(highest, 1 - FALSE_SHARE, int(10 / FALSE_SHARE))).first()[0]
     return model, classes, max(0.5, bound or 0.0)
 
 
@@ -165,7 +190,8 @@ def find_licences(docs: DataFrame) -> DataFrame:
 
     ``place`` is the number of the line in which the notice begins. ``family`` is the likeliest
     one; notices whose probability is too low, or that no template of the
-    family matches, are given as unconfirmed. Null and empty texts have none;
+    family matches, are given as unconfirmed. Of equally likely families the first
+    in alphabetical order counts. Null and empty texts and empty tables have none;
     repeated rows give repeated notices.
     """
     lines = paragraphs(docs.select("doc_id", "text"))
