@@ -27,7 +27,7 @@ from .components import components
 SHINGLE_WORDS = 3
 MIN_PERCENT = 90
 #: N-grams that one part of a group holds; a task joins two parts.
-PART_SHINGLES = 1_000_000
+PART_SHINGLES = 2_000_000
 MIXER = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -206,6 +206,16 @@ def parts(members: DataFrame) -> DataFrame:
     return members.withColumn("part", F.floor(F.sum("n").over(before) / PART_SHINGLES).cast("int"))
 
 
+def by_family(members: DataFrame) -> DataFrame:
+    """Let sets that chains of shared blocks join meet once, in place of once a block, where one part holds them all."""
+    links = members.select("node", F.min("node").over(Window.partitionBy("block")).alias("first"))
+    families = members.join(components(links), "node", "left").withColumn("family", F.coalesce("root", "node"))
+    sizes = families.dropDuplicates(["node"]).groupBy("family").agg(F.sum("n").alias("held"))
+    fits = F.col("held") < PART_SHINGLES
+    group = F.struct(fits.alias("whole"), F.when(fits, F.col("family")).otherwise(F.col("block")).alias("key"))
+    return families.join(sizes, "family").select("node", "n", "class", group.alias("block")).distinct()
+
+
 def linked_sets(docs: DataFrame, sets: DataFrame, width: int, percent: int) -> DataFrame:
     """Enough links between the different ``sets`` of ``docs`` to join all that are linked: columns ``a`` and ``b``."""
     folder, spark = new_run_dir(docs.sparkSession, "ngram-join"), docs.sparkSession
@@ -241,7 +251,7 @@ def linked_sets(docs: DataFrame, sets: DataFrame, width: int, percent: int) -> D
         & (F.min("earlier").over(by_block) == F.max("earlier").over(by_block))
     mixed = classed.withColumn("open", several & ~F.coalesce(met, F.lit(False))).filter("open").select("node", "n", "class", "block")
     # Every two parts of a group meet in one cell; cells of one class need no join.
-    dealt = parts(mixed).withColumn("last", F.max("part").over(by_block)) \
+    dealt = parts(by_family(mixed.checkpoint())).withColumn("last", F.max("part").over(by_block)) \
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("last"))))
     cell = ["block", "low", "high"]
     dealt = dealt.withColumn("low", F.least("part", "other")).withColumn("high", F.greatest("part", "other"))
