@@ -28,6 +28,8 @@ SHINGLE_WORDS = 3
 MIN_PERCENT = 90
 #: N-grams that one part of a group holds; a task joins two parts.
 PART_SHINGLES = 2_000_000
+#: Most bits of the filter that picks documents to compare: 16 MB.
+FILTER_BITS = 1 << 27
 MIXER = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -96,13 +98,31 @@ def with_signatures(docs: DataFrame, width: int, percent: int) -> DataFrame:
     return rows.mapInArrow(per_batch(step), "doc_id long, row string, n long, digest binary, blocks array<long>")
 
 
+def row_filter(wanted: DataFrame) -> np.ndarray:
+    """Bits that are set for the hashes of all wanted rows and for few others, unless these are very many."""
+    bits = min(1 << max(10, (16 * wanted.count()).bit_length()), FILTER_BITS)
+    words = wanted.select(F.pmod(F.xxhash64("row"), F.lit(bits)).alias("place")) \
+        .groupBy(F.shiftright("place", 3).alias("byte")).agg(F.expr("bit_or(shiftleft(1, cast(place & 7 as int)))").alias("bits")).toArrow()
+    found = np.zeros(bits // 8, np.uint8)
+    found[words.column("byte").to_numpy()] = words.column("bits").to_numpy()
+    return found
+
+
 def with_sets(docs: DataFrame, wanted: DataFrame, width: int) -> DataFrame:
-    """``node`` and all n-grams of the documents whose row is in ``wanted``."""
+    """``node`` and all n-grams of the documents whose row is in ``wanted``.
+
+    A filter of bounded size picks them while texts are read, so that few other sets and no texts are shuffled.
+    """
+    bits = row_filter(wanted)
+
     def step(batch: pa.RecordBatch) -> pa.RecordBatch:
+        place = batch.column("place").to_numpy()
+        batch = batch.filter(pa.array((bits[place >> 3] >> (place & 7) & 1).astype(bool)))
         found = [shingles(text, width) for text in text_bytes(batch.column("text"))]
-        return pa.RecordBatch.from_arrays([batch.column("node"), lists(found)], ["node", "shingles"])
-    rows = numbered(docs.select("text"), "row").join(wanted, "row").select("node", "text")
-    return rows.mapInArrow(per_batch(step), "node long, shingles array<long>")
+        return pa.RecordBatch.from_arrays([batch.column("row"), lists(found)], ["row", "shingles"])
+
+    rows = numbered(docs.select("text"), "row").withColumn("place", F.pmod(F.xxhash64("row"), F.lit(8 * bits.size)))
+    return rows.mapInArrow(per_batch(step), "row string, shingles array<long>").join(wanted, "row").select("node", "shingles")
 
 
 class Classes(list):
