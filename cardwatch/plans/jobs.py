@@ -82,14 +82,14 @@ def _one_row(spark: SparkSession, schema: str, values: tuple) -> DataFrame:
 
 def amount_cutoffs(spark: SparkSession, base_dir: str) -> DataFrame:
     """The three amount cutoffs fitted exactly on all valid transactions."""
-    cut = features.fit_cutoffs(_data(spark, base_dir).valid)
+    cut = features.fit_cutoffs(_data(spark, base_dir).valid.select("Amount"))
     return _one_row(spark, "amount_micro double, amount_high double, amount_very_high double",
                     (cut.amount_micro, cut.amount_high, cut.amount_very_high))
 
 
 def approx_amount_cutoffs(spark: SparkSession, base_dir: str) -> DataFrame:
     """The three amount cutoffs in bounded memory (within 0.001 of the quantile level)."""
-    cut = features.fit_cutoffs(_data(spark, base_dir).valid, approximate=True)
+    cut = features.fit_cutoffs(_data(spark, base_dir).valid.select("Amount"), approximate=True)
     return _one_row(spark, "amount_micro double, amount_high double, amount_very_high double",
                     (cut.amount_micro, cut.amount_high, cut.amount_very_high))
 
@@ -122,8 +122,9 @@ def feature_table(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def amount_features(spark: SparkSession, base_dir: str) -> DataFrame:
     """log amount and the micro, high and very-high amount flags."""
-    return _data(spark, base_dir).features().select(
-        "txn_id", "Amount", "log_amount", "is_high_amount", "is_very_high_amount", "is_micro_amount")
+    amounts = _data(spark, base_dir).valid.select("txn_id", "Amount")
+    flags = features.amount_features(F.col("Amount"), features.fit_cutoffs(amounts))
+    return amounts.select("txn_id", "Amount", *[c.alias(n) for n, c in flags.items()])
 
 
 def time_features(spark: SparkSession, base_dir: str) -> DataFrame:
