@@ -118,7 +118,7 @@ def batch_load_audit(card_txns: DataFrame) -> DataFrame:
     Three aggregations, each partially aggregated before its shuffle, so the
     backfill batch (a tenth of all rows) and large groups of copies stay cheap:
     per batch directly; per (batch, txn) joined to each txn's first load time;
-    and per distinct whole row.
+    and per distinct delivery, as rows equal in transaction and load time are copies.
     """
     t = F.col("Time")
     clean_time = F.when(~F.isnan(t), t)
@@ -135,7 +135,7 @@ def batch_load_audit(card_txns: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("distinct_txns"),
         F.count_if(F.col("_at") > F.col("_first")).alias("redelivered"),
     )
-    distinct_rows = card_txns.distinct().groupBy("batch_id").agg(F.count(F.lit(1)).alias("_distinct_rows"))
+    distinct_rows = card_txns.select("batch_id", "txn_id", "ingested_at").distinct().groupBy("batch_id").agg(F.count(F.lit(1)).alias("_distinct_rows"))
     return (
         direct.join(per_txn, "batch_id").join(distinct_rows, "batch_id")
         .select("batch_id", "ingested_at", "rows", "distinct_txns",
