@@ -1,10 +1,11 @@
 """Cut a corpus into shards of near-equal bytes, keeping equal texts together.
 
-Texts are ordered by hash, and the hash's leading bits cut that order into
-cells. Equal texts share a cell, so a cell is an atomic group. The smallest
-feasible shard capacity over the ordered cells is found by binary search with a
-greedy check, and the order is cut there. The number of cells is fixed: more
-data makes cells fuller, never the plan larger.
+The leading bits of a text's hash name its cell. Equal texts share a cell, so a
+cell is an atomic group. Cells are ordered by size, the largest first. The
+smallest feasible shard capacity over that order is found by binary search with
+a greedy check, and the order is cut there: every shard is a run of neighbouring
+cells. The number of cells is fixed: more data makes cells fuller, never the
+plan larger.
 """
 
 from __future__ import annotations
@@ -59,36 +60,28 @@ def cut(sizes: list[int], shards: int) -> list[int]:
         near = min(bisect_right(ends, share) - 1, last)
         if near < last and ends[near + 1] - share < share - ends[near]:
             near += 1
+        near = max(near, min(place + 1, n))  # no shard stays empty while groups are left
         while needed[near] > left:
             near += 1
-        place = max(near, place)
+        place = near
         starts.append(place)
     return starts
 
 
-def shard_of(cells: list[tuple[int, int]], shards: int, cell: Column) -> Column:
-    """The shard of a cell, as one expression over (cell, size) pairs planned on the driver.
+def shard_of(cells: list[tuple[int, int]], shards: int, cell: Column, size: Column) -> Column:
+    """The shard of a cell of a given size, as one expression planned over all (cell, size) pairs.
 
-    A cell above an equal share of what is left has a shard to itself, so that
-    one text with very many copies doesn't leave other shards empty. Such
-    cells are fewer than the shards.
+    The order runs from the largest cell to the smallest, equal ones by number.
+    Cells too large to share a shard so come first, and smaller ones fill up the rest evenly.
     """
-    alone, rest = [], sum(size for _, size in cells)
-    for number, size in sorted(cells, key=lambda x: (-x[1], x[0])):
-        if len(alone) == shards - 1 or size * (shards - len(alone)) <= rest:
-            break
-        alone.append(number)
-        rest -= size
-    others = sorted(x for x in cells if x[0] not in set(alone))
+    ordered = sorted((-size, number) for number, size in cells)
     shard = F.lit(shards - 1)
-    starts = cut([size for _, size in others], shards - len(alone))
-    for i, start in reversed(list(enumerate(starts))):
-        if start < len(others):
-            shard = F.when(cell < others[start][0], len(alone) + i).otherwise(shard)
+    for i, start in reversed(list(enumerate(cut([-size for size, _ in ordered], shards)))):
+        if start < len(ordered):
+            less, number = ordered[start]
+            shard = F.when((size > -less) | ((size == -less) & (cell < number)), i).otherwise(shard)
         else:
-            shard = F.lit(len(alone) + i)
-    for i, number in enumerate(alone):
-        shard = F.when(cell == number, i).otherwise(shard)
+            shard = F.lit(i)
     return shard.cast("int")
 
 
@@ -104,8 +97,10 @@ def shard_documents(docs: DataFrame, shards: int = 40) -> DataFrame:
     rows = docs.select(
         "doc_id", "text", (F.octet_length(text) + ROW_BYTES).cast("long").alias("size"), F.crc32(text).alias("text_crc32"),
         F.shiftrightunsigned(F.xxhash64(text), 64 - CELL_BITS).alias("cell"))
-    cells = [tuple(x) for x in rows.groupBy("cell").agg(F.sum("size")).collect()]
-    placed = rows.withColumn("shard", shard_of(cells, shards, F.col("cell"))).withColumn(
+    cells = rows.groupBy("cell").agg(F.sum("size").alias("cell_size")).checkpoint()
+    shard = shard_of([tuple(x) for x in cells.collect()], shards, F.col("cell"), F.col("cell_size"))
+    # At most 2**CELL_BITS rows.
+    placed = rows.join(F.broadcast(cells.select("cell", shard.alias("shard"))), "cell").withColumn(
         "part", F.pmod(F.xxhash64("doc_id", "text_crc32"), F.lit(PARTS)).cast("int"))
     up_to = Window.partitionBy("shard").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     firsts = placed.groupBy("shard", "part").count().select(

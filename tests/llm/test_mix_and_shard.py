@@ -98,6 +98,18 @@ def test_shards_are_near_equal_beside_a_very_large_group(spark):
     assert len(sizes) == 12 and sizes[-2] < 1.03 * sizes[0]
 
 
+def test_every_shard_is_a_run_of_the_ordered_cells(spark):
+    sizes = {i: 5000 if i == 7 else 900 if i in (3, 11) else 10 + i % 5 for i in range(400)}
+    cells = spark.createDataFrame(list(sizes.items()), "cell long, size long")
+    placed = dict(cells.select("cell", sharding.shard_of(list(sizes.items()), 12, cells["cell"], cells["size"])).collect())
+    order = sorted(sizes, key=lambda c: (-sizes[c], c))
+    assert [placed[c] for c in order] == sorted(placed.values()) and set(placed.values()) == set(range(12))
+    held = Counter()
+    for cell, shard in placed.items():
+        held[shard] += sizes[cell]
+    assert max(held.values()) == 5000 == sharding.smallest_capacity([sizes[c] for c in order], 12)
+
+
 def test_empty_tables(no_docs):
     assert mixing.mixture(no_docs).count() == 0 and mixing.mix(no_docs).count() == 0
     assert sharding.byte_shards(no_docs).count() == 0
