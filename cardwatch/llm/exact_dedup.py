@@ -2,7 +2,8 @@
 
 The index maps a text's 64-bit key to a chain of distinct texts. A directory of
 leading key bits names the buckets; it doubles, and overfull buckets split,
-until each holds few enough keys. A bucket is a range of keys with one owner
+until each holds few enough keys. Where its deepest slots are still overfull,
+further key bits split them. A bucket is a range of keys with one owner
 task, which walks its keys in order, chains texts that share a key, and compares
 their bytes. Tasks merge the copies that they read themselves before anything
 is shuffled, so that a text with very many copies stays cheap.
@@ -14,14 +15,14 @@ import hashlib
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardwatch.session import new_run_dir
 
 from .common import drop_rows, numbered, per_batch, text_bytes
 
-#: Leading key bits up to which the directory doubles.
+#: Leading key bits up to which the directory doubles. Fuller slots split by further bits, so it stays small.
 MAX_DEPTH = 16
 #: Distinct keys that a bucket holds before it splits.
 BUCKET_KEYS = 2000
@@ -77,6 +78,22 @@ def split_directory(cells: dict[int, int], capacity: int) -> tuple[int, list[int
     return depth, slots
 
 
+def further_bits(keys: DataFrame, capacity: int) -> DataFrame:
+    """For each ``cell`` of distinct ``key``s, the leading bits by which it splits into buckets within ``capacity``.
+
+    ``capacity`` + 1 neighbours in the order of keys never share that many
+    bits. Cells within capacity get null.
+    """
+    before = F.lag("key", capacity).over(Window.partitionBy("cell").orderBy("key"))
+    shared = 64 - F.length(F.bin(F.col("key").bitwiseXOR(before)))
+    return keys.withColumn("shared", shared).groupBy("cell").agg((F.max("shared") + 1).alias("bits"))
+
+
+def first_key(slot: int) -> int:
+    """The least key of a slot at full depth, as a signed 64-bit number."""
+    return int.from_bytes((slot << (64 - MAX_DEPTH)).to_bytes(8, "big"), "big", signed=True)
+
+
 def merge_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """One row for each distinct text of a batch: its last id and row, and its number of copies."""
     for batch in batches:
@@ -132,19 +149,27 @@ def own_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def build_index(docs: DataFrame, keys: DataFrame, key_bits: int, bucket_keys: int) -> DataFrame:
     """Write the index of ``docs`` (``id``, ``row``, ``text``) below the shared folder and read it back."""
     spark = docs.sparkSession
-    cell = F.shiftrightunsigned("key", 64 - MAX_DEPTH)
-    cells = keys.select("key").distinct().groupBy(cell.alias("cell")).count()
+    distinct = keys.select("key", F.shiftrightunsigned("key", 64 - MAX_DEPTH).alias("cell")).distinct()
     # At most 2**MAX_DEPTH cells reach the driver, and as many slots go back.
-    depth, slots = split_directory({c: n for c, n in cells.collect()}, bucket_keys)
+    cells = {r["cell"]: r["count"] for r in distinct.groupBy("cell").count().collect()}
+    depth, slots = split_directory(cells, bucket_keys)
+    full = [(cell,) for cell, n in cells.items() if n > bucket_keys]  # each of these is a slot of its own
+    bits = {}
+    if full:
+        crowded = distinct.join(F.broadcast(spark.createDataFrame(full, "cell long")), "cell")
+        bits = dict(further_bits(crowded, bucket_keys).collect())
+    # A bucket is named by its first key: that of its slot, with the further bits of its own keys.
+    rows = [(slot, first_key(start), -1 << (64 - bits[slot]) if slot in bits else 0) for slot, start in enumerate(slots)]
     path = new_run_dir(spark, "exact-index")
-    spark.createDataFrame(list(enumerate(slots)), "slot long, bucket long").coalesce(1).write.parquet(f"{path}/directory")
+    spark.createDataFrame(rows, "slot long, start long, further long").coalesce(1).write.parquet(f"{path}/directory")
     directory = spark.read.parquet(f"{path}/directory")
 
     merged = docs.mapInArrow(merge_copies, "digest binary, text binary, last_id long, last_row string, copies long")
     kept_bits = F.lit(-1 << (64 - key_bits) if key_bits < 64 else -1)
     key = F.conv(F.hex(F.substring("digest", 1, 8)), 16, -10).cast("long").bitwiseAND(kept_bits)
     slot = F.shiftrightunsigned("key", 64 - depth) if depth else F.lit(0).cast("long")
-    routed = merged.withColumn("key", key).withColumn("slot", slot).join(F.broadcast(directory), "slot").drop("slot")
+    routed = merged.withColumn("key", key).withColumn("slot", slot).join(F.broadcast(directory), "slot").withColumn(
+        "bucket", F.col("start").bitwiseOR(F.col("key").bitwiseAND(F.col("further")))).drop("slot", "start", "further")
     (routed.repartition("bucket").sortWithinPartitions("bucket", "key")
      .mapInArrow(own_buckets, ENTRY).write.parquet(f"{path}/buckets"))
     return spark.read.parquet(f"{path}/buckets")

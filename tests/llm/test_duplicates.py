@@ -62,6 +62,20 @@ def test_directory_doubles_until_buckets_fit():
     assert exact_dedup.split_directory({5: 99}, 10)[0] == 16  # one cell can't be split
 
 
+def test_slots_too_full_at_full_depth_split_by_further_bits(spark, odd_docs, monkeypatch):
+    monkeypatch.setattr(exact_dedup, "MAX_DEPTH", 2)
+    docs = numbered(odd_docs.selectExpr("doc_id as id", "text"), "row")
+    keys = exact_dedup.with_keys(docs, 64)
+    index = exact_dedup.build_index(docs, keys, 64, bucket_keys=3).collect()
+    buckets = defaultdict(set)
+    for r in index:
+        buckets[r.bucket].add(r.key)
+    assert len({r.key for r in index}) == keys.select("key").distinct().count() > 4 * 3
+    assert max(map(len, buckets.values())) <= 3
+    ranges = sorted((min(k), max(k)) for k in buckets.values())
+    assert all(a[1] < b[0] for a, b in zip(ranges, ranges[1:], strict=False))
+
+
 def plain_fingerprint(text: str | None) -> int:
     words = lowered(text).encode().split()
     if not words:
