@@ -36,8 +36,9 @@ def near_copies(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def text_quality_rules(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Text figures and the verdict of the compression rules on each document."""
-    return text_rules.judge(read_table(spark, base_dir, "documents"))
+    """Text figures and the verdict on each document, by compression bands learnt from those labelled good."""
+    docs = read_table(spark, base_dir, "documents")
+    return text_rules.judge(docs, text_rules.learn_bands(docs, read_table(spark, base_dir, "labels")))
 
 
 def corpus_shards(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -11,6 +11,7 @@ only files that finished tasks wrote, so lost tasks leave nothing that is read.
 from __future__ import annotations
 
 import gzip
+import hashlib
 import re
 import uuid
 from collections.abc import Iterator
@@ -102,16 +103,18 @@ def write(pages: DataFrame, folder: str, min_revisit_bytes: int = REVISIT_BYTES,
 
 
 def parse(data: bytes) -> dict:
-    """A record's fields, from its gzip member."""
+    """A record's fields, from its gzip member. A stored payload that is not what its headers say raises an error."""
     head, _, block = gzip.decompress(data).partition(b"\r\n\r\n")
     fields = dict(x.split(": ", 1) for x in head.decode().split("\r\n")[1:])
     http, _, payload = block[:int(fields["Content-Length"])].partition(b"\r\n\r\n")
     number = lambda x: int(x[10:-1]) if len(x) > 11 else None
+    size, digest = int(re.search(rb"Content-Length: (\d+)", http)[1]), fields["WARC-Payload-Digest"].removeprefix("sha1:")
+    stored = fields["WARC-Type"] == "response"
+    if stored and (len(payload), hashlib.sha1(payload).hexdigest()) != (size, digest):
+        raise ValueError(f"damaged record {fields['WARC-Record-ID']}: its payload does not match its length and digest")
     return {"page_id": number(fields["WARC-Record-ID"]), "url": fields.get("WARC-Target-URI"), "record_type": fields["WARC-Type"],
-            "refers_to": number(fields.get("WARC-Refers-To", "")),
-            "payload_bytes": int(re.search(rb"Content-Length: (\d+)", http)[1]),
-            "payload_digest": fields["WARC-Payload-Digest"].removeprefix("sha1:"),
-            "payload": payload if fields["WARC-Type"] == "response" else None}
+            "refers_to": number(fields.get("WARC-Refers-To", "")), "payload_bytes": size, "payload_digest": digest,
+            "payload": payload if stored else None}
 
 
 def read(wanted: DataFrame, folder: str, payload: bool = True) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import base64
+import gzip
 import hashlib
 import os
 import re
@@ -11,6 +12,7 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from cardwatch.llm import packing, text_rules, tokens, warc
@@ -122,6 +124,20 @@ def test_junk_at_the_end_of_a_text_counts():
     assert text_rules.within_bands(prose[:8100]) and not text_rules.within_bands(prose[:4096] + junk)
 
 
+def test_learnt_bands_reject_junk_and_keep_held_out_good_texts(spark, data_root):
+    docs = spark.read.parquet(f"{data_root}/sf0.1/documents.parquet")
+    labels = spark.read.parquet(f"{data_root}/sf0.1/labels.parquet")
+    learnt = text_rules.learn_bands(docs, labels.filter("doc_id % 2 = 0"))
+    held_out = labels.filter("doc_id % 2 = 1").select("doc_id", "quality")
+    judged = text_rules.judge(docs, learnt).filter("not base_failed").join(held_out, "doc_id")
+    share = {r.quality: r.kept for r in judged.groupBy("quality").agg(F.avg(F.col("kept").cast("int")).alias("kept")).collect()}
+    assert share[1] >= 0.985 and share[0] <= 0.35
+
+
+def test_without_good_texts_no_band_is_learnt(odd_docs):
+    assert text_rules.learn_bands(odd_docs, odd_docs.selectExpr("doc_id", "0 as quality")) == {}
+
+
 @pytest.fixture(scope="module")
 def pages():
     """Made-up pages: equal payloads, short ones, line ends and blank lines inside, no url, no html, no id."""
@@ -145,6 +161,14 @@ def test_archives_give_back_every_page(spark, pages, tmp_path):
     assert [len(r.payload) for r in one] == [300_000]
 
 
+def test_a_damaged_payload_is_an_error():
+    digest = hashlib.sha1(b"payload").hexdigest()
+    sound = warc.record(1, "http://a/", b"payload", digest, None)
+    assert warc.parse(gzip.compress(sound))["payload"] == b"payload"
+    with pytest.raises(ValueError, match="damaged"):
+        warc.parse(gzip.compress(sound.replace(b"payload\r\n\r\n", b"paylaod\r\n\r\n")))
+
+
 def test_empty_tables(no_docs, spark, tmp_path):
     assert packing.pack(no_docs).count() == 0
     assert text_rules.judge(no_docs).count() == 0 and text_rules.keep_good(no_docs).count() == 0
