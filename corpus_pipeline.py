@@ -10,8 +10,8 @@ from cardwatch.sources.tables import read_table
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Drop documents that are too short, repetitive or unlike prose."""
-    return text_rules.keep_good(docs)
+    """Drop documents that are too short, repetitive, or compress unlike those labelled good."""
+    return text_rules.keep_good(docs, text_rules.learn_bands(docs, read_table(spark, base_dir, "labels")))
 
 
 def exact_duplicates(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
