@@ -53,6 +53,22 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
 
 
+def live_model(spark: SparkSession, base_dir: str, cfg: FraudConfig = CFG) -> str | None:
+    """Folder of the model that scores new transactions: the one promoted last, else the feed's first one, if any."""
+    first = model_dir(spark, base_dir, cfg)
+    if _exists(spark, f"{first}-promoted"):
+        log = spark.read.schema("promoted_at timestamp, path string").parquet(f"{first}-promoted")
+        if last := log.orderBy(F.desc("promoted_at"), "path").first():
+            return last["path"]
+    return first if _exists(spark, f"{first}/params") else None
+
+
+def promote_model(spark: SparkSession, base_dir: str, path: str, cfg: FraudConfig = CFG) -> None:
+    """Let the model saved at ``path`` score new transactions from now on. Earlier promotions stay on record."""
+    entry = spark.range(1).select(F.current_timestamp().alias("promoted_at"), F.lit(path).alias("path"))
+    entry.write.mode("append").parquet(f"{model_dir(spark, base_dir, cfg)}-promoted")
+
+
 @dataclass
 class Training:
     """Valid rows with their split, and the model fitted on the train rows."""
@@ -65,8 +81,8 @@ class Training:
 def train(spark: SparkSession, base_dir: str, cfg: FraudConfig = CFG) -> Training:
     """Fit the model on the train split of the feed below ``base_dir`` and save it.
 
-    The first model of a feed is saved where batch and stream scoring look for
-    it; later ones go to folders of their own, named in the result.
+    The first model of a feed scores new transactions at once; later ones go to
+    folders of their own, named in the result, and do so when promoted.
     """
     path = model_dir(spark, base_dir, cfg)
     if _exists(spark, path):
@@ -127,11 +143,8 @@ def model_save_reload(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def score_new_transactions(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Score and triage every transaction's current version, labelled or not, with the saved model; write it."""
-    path = model_dir(spark, base_dir)
-    if not _exists(spark, f"{path}/params"):
-        path = train(spark, base_dir).path
-    saved = model.FraudModel.load(spark, path)
+    """Score and triage every transaction's current version, labelled or not, with the live model; write it."""
+    saved = model.FraudModel.load(spark, live_model(spark, base_dir) or train(spark, base_dir).path)
     return exports.write_table(score_with(saved, tables.card_txns(spark, base_dir)),
                                f"{new_run_dir(spark, 'batch-scores')}/scored")
 
@@ -311,6 +324,25 @@ def model_evaluation_run(spark: SparkSession, base_dir: str) -> DataFrame:
     return evaluate(scored, float(selection.first()["threshold"]), out)["run_summary"]
 
 
+def model_promotion_run(spark: SparkSession, base_dir: str, cfg: FraudConfig = CFG) -> DataFrame:
+    """Train a model, and promote it if it ranks validation frauds no worse than the live one: one row."""
+    live = live_model(spark, base_dir, cfg)
+    t = train(spark, base_dir, cfg)
+    validation = split_rows(t.rows, "validation").drop("split")
+
+    def average_precision(m: model.FraudModel) -> float | None:
+        scored = m.score_features(m.featurize(validation, keep=("Class",)), ["Class"]).withColumnRenamed("Class", "actual_fraud")
+        return metrics.ranking_metrics(scored).agg(F.max("average_precision")).first()[0]
+
+    new = average_precision(t.model)
+    old = average_precision(model.FraudModel.load(spark, live)) if live else None
+    promoted = old is None or (new is not None and new >= old)
+    if promoted:
+        promote_model(spark, base_dir, t.path, cfg)
+    return spark.createDataFrame([(new, old, promoted)],
+                                 "new_average_precision double, live_average_precision double, promoted boolean")
+
+
 def csv_alert_run(spark: SparkSession, base_dir: str, cfg: FraudConfig = CFG) -> DataFrame:
     """The whole job from raw CSV exports, which need no ids and no logged scores; the test split's queue.
 
@@ -394,18 +426,22 @@ _SMALL_EXPORTS = {"feature_importance", "threshold_analysis_validation", "dashbo
 
 
 def write_exports(spark: SparkSession, run: AlertRun, folder: str) -> DataFrame:
-    """Write the 13 CSV exports of a run; (export_name, rows re-read, header columns)."""
+    """Write the 13 CSV exports of a run; (export_name, rows re-read, header columns).
+
+    Readers find each export as the catalog table ``report_<export_name>``,
+    which shows the newest run's rows only.
+    """
     out = []
     for export, table in EXPORTS:
         path = f"{folder}/{export}"
         exports.write_csv(run.tables[table], path, single_file=export in _SMALL_EXPORTS)
-        back = exports.read_csv(spark, path)
+        back = exports.publish_csv(spark, path, f"report_{export}")
         out.append((export, back.count(), len(back.columns)))
     return spark.createDataFrame(out, "export_name string, rows bigint, columns int")
 
 
 def report_exports(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Run the whole job and write its 13 exports as header CSV folders."""
+    """Run the whole job and write its 13 exports as header CSV folders, in place of an earlier run's."""
     run = run_fraud_alerts(spark, base_dir)
     return write_exports(spark, run, f"{run.out}/exports")
 

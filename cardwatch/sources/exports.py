@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StructType
+from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
 from cardwatch import config as C
 
@@ -54,3 +54,24 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | str | None = N
     else:
         reader = reader.option("inferSchema", False)
     return reader.csv(path)
+
+
+def publish_csv(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """Let the catalog table ``name`` show the header CSV folder ``path`` instead of an earlier one.
+
+    Only the table's definition changes; files of the earlier folder stay where
+    they are. A table whose files the catalog owns is refused, as replacing it
+    would delete them.
+    """
+    columns = read_csv(spark, path).columns
+    if spark.catalog.tableExists(name):
+        if spark.catalog.getTable(name).tableType != "EXTERNAL":
+            raise ValueError(f"{name} is not a table over exported files")
+        if spark.table(name).columns == columns:
+            location = path.replace("\\", "\\\\").replace("'", "\\'")
+            spark.sql(f"ALTER TABLE {name} SET LOCATION '{location}'")
+            spark.catalog.refreshTable(name)
+            return spark.table(name)
+        spark.sql(f"DROP TABLE {name}")
+    schema = StructType([StructField(c, StringType()) for c in columns])
+    return spark.catalog.createTable(name, path, "csv", schema, header="true")
