@@ -102,3 +102,16 @@ def test_quantiles_between_large_groups_of_equal_values(spark):
         specs = [("x", q) for q in (0.0, 0.4999, 0.5, 0.50001, 1.0)]
         got = exact_quantiles(df, {"x": F.col("x")}, specs)
         assert [got[s] for s in specs] == [_brute(xs, q) for _, q in specs]
+
+
+def test_exact_quantiles_of_any_range_without_sketches(spark, monkeypatch):
+    rng = random.Random(5)
+    xs = [rng.choice((-1, 1)) * 10.0 ** rng.uniform(-320, 308) for _ in range(3000)] + [0.0, -0.0, 5e-324, -5e-324, 1.7e308]
+    df = spark.createDataFrame([(x,) for x in xs] + [(float("inf"),), (None,)], "x double")
+    monkeypatch.delattr(F, "percentile_approx")
+    specs = [("x", k / 3005) for k in (0, 1, 700, 1500, 1501, 1502, 1503, 1504, 1505, 2900, 3004, 3005)]
+    got = exact_quantiles(df, {"x": F.col("x")}, specs)
+    ordered = sorted([*xs, math.inf])
+    for _, q in specs:
+        h = 3005 * q
+        assert ordered[math.floor(h)] <= got[("x", q)] <= ordered[math.ceil(h)], q
