@@ -105,3 +105,9 @@ def test_streamed_scores_equal_the_batch_scores(spark, data_root, fitted):
     found = streams.read_model_scoring(spark, root)
     want = score_with(fitted[2], feed).select(*found.columns)
     assert sorted(map(tuple, found.collect())) == sorted(map(tuple, want.collect()))
+
+
+def test_a_training_task_reads_a_bounded_part():
+    # A forest of 400 trees keeps up to 6 KB for each row.
+    for rows in (10_000, 180_000, 1_799_000, 10_800_000, 10**9):
+        assert rows / model.training_parts(rows) * 6_000 < 400e6
