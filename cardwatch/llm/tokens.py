@@ -5,16 +5,15 @@ from __future__ import annotations
 import json
 import re
 import struct
-import sys
 from functools import lru_cache
 
 from tokenizers import Tokenizer
 
 #: Longest chunk, in characters, whose ids are remembered, and the memory that a worker may use for them.
 CHUNK_CHARS = 40
-CHUNK_BYTES = 20_000_000
-#: Bytes of a dictionary entry beside the chunk and its ids.
-ENTRY_BYTES = 100
+CHUNK_BYTES = 40_000_000
+#: Bytes of a dictionary entry beside the characters of the chunk and its ids.
+ENTRY_BYTES = 200
 #: Start of special tokens, which count only as they are written. Texts that have it are encoded whole.
 SPECIAL = b"<|"
 #: How a tokenizer must prepare texts for chunks to be encoded alone.
@@ -34,27 +33,33 @@ class ChunkIds(dict):
 
     One call per chunk keeps the tokenizer in this thread: its batch calls start
     threads of their own, which compete with the other tasks of the executor.
-    Plain words go straight to the tokenizer's model.
+    Plain words go straight to the tokenizer's model. When half of the memory is
+    full, its chunks are set aside; those asked for again come back, and the
+    others are forgotten at the next such time.
     """
 
     def __init__(self, path: str):
         super().__init__()
         self.tokenizer = Tokenizer.from_file(path)
         self.model = self.tokenizer.model
+        self.aside: dict[str, bytes] = {}
         self.used = 0
 
     def __missing__(self, chunk: str) -> bytes:
-        if PLAIN_WORD.fullmatch(chunk):
-            found = [t.id for t in self.model.tokenize(chunk.encode().decode("latin-1").translate(SPELLING))]
-        else:
-            found = self.tokenizer.encode(chunk, add_special_tokens=False).ids
-        ids = struct.pack(f"<{len(found)}I", *found)
+        ids = self.aside.get(chunk)
+        if ids is None:
+            if PLAIN_WORD.fullmatch(chunk):
+                spelt = chunk if chunk.isascii() else chunk.encode().decode("latin-1").translate(SPELLING)
+                found = [t.id for t in self.model.tokenize(spelt)]
+            else:
+                found = self.tokenizer.encode(chunk, add_special_tokens=False).ids
+            ids = struct.pack(f"<{len(found)}I", *found)
         if len(chunk) <= CHUNK_CHARS:
-            size = sys.getsizeof(chunk) + sys.getsizeof(ids) + ENTRY_BYTES
-            if self.used + size > CHUNK_BYTES:
+            self.used += len(chunk) + len(ids) + ENTRY_BYTES
+            if self.used > CHUNK_BYTES // 2:
+                self.aside = dict(self)
                 self.clear()
                 self.used = 0
-            self.used += size
             self[chunk] = ids
         return ids
 

@@ -69,6 +69,14 @@ def test_remembered_chunks_stay_in_bounds(monkeypatch):
         assert own.known.used <= 10_000 and len(own.known) <= 100
 
 
+def test_recurring_chunks_are_encoded_once(monkeypatch):
+    monkeypatch.setattr(tokens, "CHUNK_BYTES", 10_000)
+    known = tokens.ChunkIds(packing.default_tokenizer())
+    ids = known["often"]
+    for n in range(500):
+        assert known[f"once{n}"] and known["often"] is ids
+
+
 def test_sequences_are_gapless_and_few(packed):
     held = defaultdict(list)
     for r in packed:
