@@ -156,19 +156,21 @@ def templates(spark: SparkSession) -> DataFrame:
     return spark.range(1).select(F.inline(F.array(*rows)))
 
 
-def fit(lines: DataFrame, share: float) -> tuple[PipelineModel, list[str], float]:
+def fit(lines: DataFrame, share: float, plain: Column | None = None) -> tuple[PipelineModel, list[str], float]:
     """Fit the classifier on a ``share`` of ``lines``; give it with its classes and the least probability that counts.
 
-    ``lines`` are all corpus paragraphs without a licence word. Some, drawn by
+    Of all corpus paragraphs, ``lines``, those count that are ``plain``, without a licence
+    word (all, if not given). Only drawn ones are searched for words. Some, drawn by
     hash, stand alone as examples of none, and before and after each template as
     examples of its family. A third of all is kept back: the bound is the
     probability of any family that at most ``FALSE_SHARE`` of those exceed, and at least one half.
     """
+    plain = F.lit(True) if plain is None else plain
     classes = [NONE, *TEMPLATES]
     notices = templates(lines.sparkSession)
     part = F.pmod(F.xxhash64("paragraph"), F.lit(3))
     draw = F.shiftrightunsigned(F.xxhash64("doc_id", "place", "paragraph"), 11) / float(1 << 53)
-    drawn = lines.filter((draw < share) & (part < 2)).select(F.substring("paragraph", 1, 2000).alias("paragraph")).checkpoint()
+    drawn = lines.filter((draw < share) & (part < 2) & plain).select(F.substring("paragraph", 1, 2000).alias("paragraph")).checkpoint()
     some = F.slice(F.split(F.min("paragraph"), " "), 1, 12)
     around = drawn.groupBy(F.pmod(F.xxhash64("paragraph"), F.lit(8)).alias("n")).agg(F.array_join(some, " ").alias("near"))
     wrapped = notices.join(F.broadcast(around)).select("family", F.explode(F.array(
@@ -180,7 +182,7 @@ def fit(lines: DataFrame, share: float) -> tuple[PipelineModel, list[str], float
         LogisticRegression(family="multinomial", elasticNetParam=0.5, regParam=0.0005, maxIter=60),
     ]).fit(with_grams(rows).withColumn("label", label.cast("double")).repartition(4).checkpoint())
     highest = F.array_max(F.slice(vector_to_array("probability"), 2, len(TEMPLATES)))
-    bound = model.transform(with_grams(lines.filter(part == 2).select("paragraph"))).agg(
+    bound = model.transform(with_grams(lines.filter((part == 2) & plain).select("paragraph"))).agg(
         F.percentile_approx(highest, 1 - FALSE_SHARE, int(10 / FALSE_SHARE))).first()[0]
     return model, classes, max(0.5, bound or 0.0)
 
@@ -195,9 +197,9 @@ def find_licences(docs: DataFrame) -> DataFrame:
     repeated rows give repeated notices.
     """
     lines = paragraphs(docs.select("doc_id", "text"))
-    plain = lines.filter(~may_hold_licence(F.col("paragraph")) & (F.length("paragraph") > 0))
+    plain = (F.length("paragraph") > 0) & ~may_hold_licence(F.col("paragraph"))
     count = docs.agg(F.sum(F.length(whole_text()) - F.length(F.replace(whole_text(), F.lit("\n"), F.lit(""))) + 1)).first()[0]
-    model, classes, bound = fit(plain, CORPUS_PARAGRAPHS / max(1, count or 0))
+    model, classes, bound = fit(lines, CORPUS_PARAGRAPHS / max(1, count or 0), plain)
     found = model.transform(with_grams(joined_paragraphs(docs).filter(may_hold_licence(F.col("paragraph")))))
     odds = vector_to_array("probability")
     best = F.array_max(F.slice(odds, 2, len(TEMPLATES)))

@@ -8,6 +8,7 @@ import zlib
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from cardwatch.llm import licences, recurrent, rule_ensemble, toxicity
 
@@ -149,3 +150,13 @@ def test_bound_covers_all_paragraphs_kept_back(spark):
     kept_back = lines.filter("pmod(xxhash64(paragraph), 3) = 2")
     highest = max(max(r.probability[1:]) for r in model.transform(licences.with_grams(kept_back)).collect())
     assert bound == max(0.5, highest)
+
+
+def test_only_drawn_paragraphs_are_searched_for_licence_words(spark):
+    rows = [(i, 0, f"plain paragraph {i} on {i * 7} other things") for i in range(300)]
+    lines = spark.createDataFrame(rows, "doc_id long, place int, paragraph string")
+    share = 0.1
+    draw = F.shiftrightunsigned(F.xxhash64("doc_id", "place", "paragraph"), 11) / float(1 << 53)
+    wanted = (F.pmod(F.xxhash64("paragraph"), F.lit(3)) == 2) | (draw < share)
+    plain = F.assert_true(wanted, "searched without need").isNull()
+    assert licences.fit(lines, share, plain)[2] == licences.fit(lines, share)[2]
