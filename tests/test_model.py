@@ -6,6 +6,7 @@ import math
 import os
 
 import pytest
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
 from cardwatch.config import FraudConfig
@@ -111,3 +112,18 @@ def test_a_training_task_reads_a_bounded_part():
     # A forest of 400 trees keeps up to 6 KB for each row.
     for rows in (10_000, 180_000, 1_799_000, 10_800_000, 10**9):
         assert rows / model.training_parts(rows) * 6_000 < 400e6
+
+
+def test_scores_are_those_of_the_forest_itself(spark, fitted):
+    valid, _, fit = fitted
+    feats = fit.featurize(valid, keep=())
+    own = fit.forest.transform(fit.model_inputs(feats, ["txn_id"]))
+    want = {r.txn_id: r.p for r in own.select("txn_id", vector_to_array("probability")[1].alias("p")).collect()}
+    assert {r.txn_id: r.fraud_probability for r in fit.score_features(feats, ["txn_id"]).collect()} == want
+
+
+def test_streamed_scoring_keeps_only_the_score_and_what_triage_reads(spark, sf0001, fitted):
+    feed = tables.card_txns(spark, sf0001)
+    kept = streams.scored_stream(feed, fitted[2])
+    assert set(kept.columns) == {"txn_id", "ingested_at", "fraud_probability", *streams.TRIAGE_INPUTS} - {"Class"}
+    assert kept.count() == feed.select("txn_id").distinct().count()
