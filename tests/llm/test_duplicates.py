@@ -143,3 +143,15 @@ def test_components_of_a_long_chain_and_a_star(spark):
 def test_empty_tables(no_docs):
     assert exact_dedup.copy_groups(no_docs).count() == 0 and exact_dedup.drop_copies(no_docs).columns == no_docs.columns
     assert simhash.near_copy_groups(no_docs).count() == 0 and simhash.drop_near_copies(no_docs).count() == 0
+
+
+def test_few_links_are_not_dealt_out_anew_at_each_step(spark):
+    name = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "false")
+    try:
+        found = components(spark.createDataFrame([(n, n + 1) for n in range(40)], "x long, y long"))
+        assert found.rdd.getNumPartitions() == 1
+        assert {tuple(r) for r in found.collect()} == {(n, 0) for n in range(1, 41)}
+    finally:
+        spark.conf.set(name, before)
